@@ -181,14 +181,23 @@ def classification_report(scored: DataFrame, by: list[str]) -> DataFrame:
     def wavg(a, b):
         return _safe_div(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("rows"))
 
+    def entry(name, precision, recall, f1_score, support):
+        return F.struct(
+            F.lit(name).alias("entry"),
+            precision.cast("double").alias("precision"),
+            recall.cast("double").alias("recall"),
+            f1_score.cast("double").alias("f1_score"),
+            support.cast("long").alias("support"),
+        )
+
+    no_value = F.lit(None).cast("double")
     entries = F.array(
-        F.struct(F.lit("0").alias("entry"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1_score"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"), F.col("rows")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("rows")),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("rows")),
+        entry("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        entry("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        entry("accuracy", no_value, no_value, F.col("acc"), F.col("rows")),
+        entry("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+              (F.col("f0") + F.col("f1")) / 2, F.col("rows")),
+        entry("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("rows")),
     )
     return per.select(*by, F.explode(entries).alias("e")).select(
         *by, "e.entry", "e.precision", "e.recall", "e.f1_score", F.col("e.support").cast("long").alias("support")
