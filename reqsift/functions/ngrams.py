@@ -28,25 +28,31 @@ def let(value: str, name: str, body: str) -> str:
     return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
 
+def all_substrings(s: str, n: int) -> str:
+    """SQL for every length-``n`` substring of ``s`` (in code points), in no particular order.
+
+    Offset ``i`` (0 <= i < n) contributes the non-overlapping chunks starting at
+    i, i + n, i + 2n, ...; together they start at every position exactly once.
+    Each chunk list is one linear regex scan, so a long text costs O(n * length)
+    instead of one string copy per gram.
+    """
+    pattern = sql_string("(?s).{" + str(int(n)) + "}")
+    parts = [f"regexp_extract_all(substring({s}, {i + 1}), {pattern}, 0)" for i in range(n)]
+    return parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
+
+
 def char_wb_grams(t: str, min_n: int = 3, max_n: int = 5) -> str:
     words = split_words(f"lower({t})")
-    substrings = (
-        f"flatten(transform(sequence({min_n}, least({max_n}, greatest(pl, {min_n}))), "
-        f"n -> transform(sequence(1, greatest(pl - n + 1, 1)), i -> substring(p, i, n))))"
-    )
-    padded = "concat(' ', w, ' ')"
-    per_word = "w -> " + let(padded, "p", let("char_length(p)", "pl", substrings))
+    per_n = ", ".join(all_substrings("p", n) for n in range(min_n, max_n + 1))
+    body = f"IF(char_length(p) < {min_n}, array(p), concat({per_n}))"
+    per_word = "w -> " + let("concat(' ', w, ' ')", "p", body)
     return f"flatten(transform({words}, {per_word}))"
 
 
 def char_grams(t: str, min_n: int = 3, max_n: int = 5) -> str:
     collapsed = f"regexp_replace(lower({t}), {sql_string(whitespace_class() + '{2,}')}, ' ')"
-    body = (
-        f"flatten(transform(sequence({min_n}, {max_n}), n -> "
-        f"IF(sl >= n, transform(sequence(1, sl - n + 1), i -> substring(s, i, n)), "
-        f"CAST(array() AS ARRAY<STRING>))))"
-    )
-    return let(collapsed, "s", let("char_length(s)", "sl", body))
+    per_n = ", ".join(all_substrings("s", n) for n in range(min_n, max_n + 1))
+    return let(collapsed, "s", f"concat({per_n})")
 
 
 def word_grams(t: str, min_n: int = 3, max_n: int = 5) -> str:
