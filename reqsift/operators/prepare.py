@@ -55,13 +55,18 @@ def quarantine(labelled: DataFrame, label_column: str = "classification") -> Dat
     )
 
 
+def normalized_method_sql(method: str = "method") -> str:
+    """SQL for the prepared method: null gives 'UNKNOWN', else upper-cased then stripped."""
+    return f"CASE WHEN `{method}` IS NULL THEN 'UNKNOWN' ELSE {py_strip(f'upper(`{method}`)')} END"
+
+
 def prepared_columns(df: DataFrame, method="method", url="url", content="content") -> DataFrame:
     """Project a request row to ``method, url, body, raw_request`` (plus ``request_id`` and ``y``).
 
     method: null gives 'UNKNOWN', else Unicode upper-case then Python strip;
     url and body: null gives ''; raw_request: strip(url + ' ' + body).
     """
-    method_sql = f"CASE WHEN `{method}` IS NULL THEN 'UNKNOWN' ELSE {py_strip(f'upper(`{method}`)')} END"
+    method_sql = normalized_method_sql(method)
     url_sql = f"coalesce(`{url}`, '')"
     body_sql = f"coalesce(`{content}`, '')" if content in df.columns else "''"
     raw_sql = py_strip(f"concat({url_sql}, ' ', {body_sql})")
