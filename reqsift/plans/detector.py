@@ -23,7 +23,7 @@ from reqsift.operators import evaluation as ev
 from reqsift.operators import profiling as pr
 from reqsift.operators.explain import coefficient_table, top_coefficients, top_coefficients_by_direction
 from reqsift.operators.features import with_features
-from reqsift.operators.prepare import label_and_split, prepared_columns
+from reqsift.operators.prepare import label_and_split, prepared_columns, quarantine
 from reqsift.operators.sampling import sample_rows, split_summary, stratified_kfold, stratified_subsample, train_test_split
 from reqsift.operators.training import (
     ALL_TRAIN,
@@ -48,12 +48,22 @@ def prepared_and_rejected(raw: DataFrame, cfg: RunConfig, order=("received_at",
     return prepared, rejected
 
 
+def write_prepared(raw: DataFrame, cfg: RunConfig, out: str, order=("received_at", "request_id")) -> DataFrame:
+    """Write the quarantine and prepared tables under ``out``; returns the prepared table.
+
+    The labelled dedup survivors are materialised once and both tables are
+    cut from them.
+    """
+    labelled, _ = label_and_split(raw, cfg.data.duplicate_subset, order, cfg.data.drop_duplicates)
+    labelled = cut_lineage(labelled)
+    write_table(quarantine(labelled), os.path.join(out, "quarantine"))
+    return write_table(prepared_columns(labelled.filter(F.col("y").isNotNull())), os.path.join(out, "prepared"))
+
+
 def profile_requests(raw: DataFrame, cfg: RunConfig, out: str) -> DataFrame:
     """Clean and profile the log; writes quarantine, prepared table, statistics JSON,
     distribution and histogram tables and the raw sample CSV. Returns the statistics row."""
-    prepared, rejected = prepared_and_rejected(raw, cfg)
-    write_table(rejected, os.path.join(out, "quarantine"))
-    prepared = write_table(prepared, os.path.join(out, "prepared"))
+    prepared = write_prepared(raw, cfg, out)
     stats = pr.basic_statistics(prepared)
     write_json_document(stats, os.path.join(out, "statistics.json"))
     write_table(pr.class_distribution(prepared), os.path.join(out, "class_distribution"))

@@ -67,9 +67,7 @@ def validate_labels(spark: SparkSession, folder: str, strict: bool = False) -> D
 def prepare_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The clean request table, written as Parquet next to its quarantine table."""
     out = run_folder(spark, "prepare_requests")
-    prepared, rejected = det.prepared_and_rejected(_raw(spark, folder), DEFAULT)
-    write_table(rejected, os.path.join(out, "quarantine"))
-    return write_table(prepared, os.path.join(out, "prepared"))
+    return det.write_prepared(_raw(spark, folder), DEFAULT, out)
 
 
 def label_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +303,7 @@ def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def _vocabulary(spark, folder, max_features):
     counts = _grams(spark, folder, "char_wb")
-    vocab = vz.select_vocabulary(vz.gram_stats(counts), 10, max_features)
+    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats(counts), 10, max_features))
     if vocab.limit(1).count() == 0:
         raise ValueError("the n-gram vocabulary is empty")
     return vocab
