@@ -17,6 +17,10 @@ from reqsift.functions.text import py_strip
 
 PREPARED_COLUMNS = ("request_id", "method", "url", "body", "raw_request", "y")
 
+# Raw columns the prepared table is built from; the rest of a request row is
+# projected away before dedup so the scan reads only these.
+PREPARE_INPUT = ("request_id", "method", "url", "content", "classification")
+
 
 def dedup_requests(df: DataFrame, key=DEDUP_KEY, order=("received_at", "request_id")) -> DataFrame:
     """Keep the first row per ``key``, compared on raw values (null equals null).
@@ -82,11 +86,18 @@ def prepared_columns(df: DataFrame, method="method", url="url", content="content
     return df.select(*cols)
 
 
-def label_and_split(df: DataFrame, key=DEDUP_KEY, order=("received_at", "request_id"), dedup: bool = True):
-    """Dedup then parse labels; returns ``(labelled, quarantined)``."""
+def label_and_split(df: DataFrame, key=DEDUP_KEY, order=("received_at", "request_id"), dedup: bool = True, keep=PREPARE_INPUT):
+    """Dedup then parse labels; returns ``(labelled, quarantined)``.
+
+    Only ``keep``, the key and the order columns are carried (``keep=None``
+    carries every column).
+    """
     for c in key:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
+    if keep is not None:
+        wanted = list(dict.fromkeys([*keep, *key, *order]))
+        df = df.select(*[c for c in wanted if c in df.columns])
     kept = dedup_requests(df, key, order) if dedup else df
     labelled = with_label(kept)
     return labelled, quarantine(labelled)

@@ -60,23 +60,32 @@ def _weight_col(weights: dict):
 
 
 def fit_logistic(
-    vectors: DataFrame, c: float, weights: dict, cfg: ModelConfig, features: str = "features", beta0=None
+    vectors: DataFrame, c: float, weights: dict, cfg: ModelConfig, features: str = "features", beta0=None, design=None
 ):
     """Fit the penalised objective on ``vectors`` (``y``, ``features``; last position the bias).
 
-    Returns the MLlib model and the coefficient array.
+    ``design`` may pass the cached output of :func:`logistic_design` to reuse
+    it across several C values. Returns the MLlib model and the coefficients.
     """
     if cfg.penalty != "l2":
         raise ValueError(f"only the l2 penalty is supported, not {cfg.penalty!r}")
-    design = design_arrays(vectors, _weight_col(weights), features)
+    own = design is None
+    if own:
+        design = logistic_design(vectors, weights, features)
     try:
         size = len(design.first()["x"])
         beta, _ = newton_logistic(design, c, size, beta0, max_iter=cfg.max_iter, tol=cfg.tol)
     finally:
-        design.unpersist()
+        if own:
+            design.unpersist()
     return as_mllib_model(beta, features), beta
 
 
+def logistic_design(vectors: DataFrame, weights: dict, features: str = "features") -> DataFrame:
+    """Dense ``x, y, w`` rows for the Newton passes, cached."""
+    return design_arrays(vectors, _weight_col(weights), features)
+
+
 def _counts(df: DataFrame) -> dict:
     return {r["y"]: r["n"] for r in df.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
 
@@ -205,9 +214,10 @@ def grid_search(rows: DataFrame, fcfg: FeatureConfig, mcfg: ModelConfig) -> Grid
         parts = []
         fold_times = []
         beta = None
+        design = logistic_design(fit_rows, fits[f].weights)
         for c in mcfg.c_values:
             t0 = time.perf_counter()
-            model, beta = fit_logistic(fit_rows, c, fits[f].weights, mcfg, beta0=beta)
+            model, beta = fit_logistic(fit_rows, c, fits[f].weights, mcfg, beta0=beta, design=design)
             fold_times.append((float(c), f, time.perf_counter() - t0))
             for part, frame in (("test", val_rows), ("train", fit_rows)):
                 parts.append(
@@ -215,6 +225,7 @@ def grid_search(rows: DataFrame, fcfg: FeatureConfig, mcfg: ModelConfig) -> Grid
                         F.lit(float(c)).alias("c"), F.lit(f).alias("fold"), F.lit(part).alias("part"), "y", "score", "pred"
                     )
                 )
+        design.unpersist()
         scored = parts[0]
         for other in parts[1:]:
             scored = scored.unionByName(other)

@@ -112,7 +112,8 @@ def one_hot_long(df: DataFrame, categories: list[str], offset: int = 0) -> DataF
     table = spark.createDataFrame(
         [(m, i) for i, m in enumerate(categories)], "method string, index int"
     )
-    return df.join(F.broadcast(table), "method").select(
+    small = F.broadcast(table) if len(categories) <= 100_000 else table
+    return df.join(small, "method").select(
         "request_id", (F.col("index") + offset).cast("int").alias("index"),
         F.concat(F.lit("categorical__method_"), F.col("method")).alias("feature"),
     )

@@ -237,7 +237,7 @@ def false_negatives(spark: SparkSession, folder: str) -> DataFrame:
 def misclassified_review(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of every model version with their cleaned request text; written as two CSVs."""
     raw = _raw(spark, folder)
-    requests = prep.prepared_columns(raw.dropDuplicates(["request_id"]))
+    requests = prep.prepared_columns(raw.select(*prep.PREPARE_INPUT).dropDuplicates(["request_id"]))
     review = det.misclassified(ev.scored_set(read_table(spark, folder, "request_scores"), raw), requests)
     review = cut_lineage(review)
     det.write_error_csvs(review, run_folder(spark, "misclassified_review"))
@@ -487,7 +487,8 @@ def detection_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_requests_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct live requests with method, url, body and raw_request normalised."""
-    live = read_requests(spark, folder, "live_requests").dropDuplicates(["request_id"])
+    live = read_requests(spark, folder, "live_requests").select("request_id", "method", "url", "content")
+    live = live.dropDuplicates(["request_id"])
     return prep.prepared_columns(live)
 
 

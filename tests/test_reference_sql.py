@@ -27,11 +27,19 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+# sf0.01, and the copy with nulls, repeated rows and repeated keys when it is there.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def duck(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(os.path.normpath(data_dir)), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    folder = os.path.join(data_dir, "sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con, folder
