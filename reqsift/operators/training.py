@@ -1,7 +1,7 @@
 """Training the detector: class weights, the logistic fit, the grid search and scoring.
 
-The objective is the one of a liblinear-style L2 logistic regression with a
-penalised intercept::
+The objective is an L2-penalised, class-weighted logistic regression whose
+intercept is penalised like every other coefficient::
 
     0.5 * (|w|^2 + b^2) + C * sum_i s_i * log(1 + exp(-z_i * (w . x_i + b)))
 
@@ -36,8 +36,7 @@ from reqsift.session import cut_lineage
 from reqsift.operators.vectorize import (
     FittedFeatures,
     feature_pipeline,
-    gram_counts,
-    gram_stats,
+    gram_stats_from_arrays,
     grams_column,
     select_vocabulary,
 )
@@ -116,8 +115,7 @@ def fold_fits(rows: DataFrame, folds: list[int], fcfg: FeatureConfig, balanced:
     fits = folds + [ALL_TRAIN]
     fit_lit = F.array(*[F.lit(f) for f in fits])
 
-    counts = gram_counts(rows.withColumnRenamed("_grams", "grams"), extra=("fold",))
-    own = gram_stats(counts, by=("fold",))
+    own = gram_stats_from_arrays(rows, "_grams", by=("fold",))
     totals = own.groupBy("gram").agg(F.sum("df").alias("t_df"), F.sum("tf").alias("t_tf"))
     per_fit = totals.select("*", F.explode(fit_lit).alias("fit"))
     stats = per_fit.join(

@@ -63,6 +63,21 @@ def gram_stats(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def gram_stats_from_arrays(df: DataFrame, grams: str = "grams", by: tuple[str, ...] = ()) -> DataFrame:
+    """Per gram (and ``by``): ``df`` and ``tf`` straight from per-request gram arrays.
+
+    ``tf`` counts every emitted gram and ``df`` the grams of each request's
+    distinct array, so both are aggregations keyed by gram alone, combined
+    map-side; no (request, gram) table is built. Cache ``df`` first when its
+    arrays are expensive, since they are read twice.
+    """
+    tf = df.select(*by, F.explode(grams).alias("gram")).groupBy(*by, "gram").agg(F.count(F.lit(1)).alias("tf"))
+    dfs = df.select(*by, F.explode(F.array_distinct(grams)).alias("gram")).groupBy(*by, "gram").agg(
+        F.count(F.lit(1)).alias("df")
+    )
+    return dfs.join(tf, [*by, "gram"]).select(*by, "gram", "df", F.col("tf").cast("long"))
+
+
 def first_code_points(col: str) -> F.Column:
     """A bucket monotone in code-point order: the first two code points of the string."""
     second = F.coalesce(F.ascii(F.substring(col, 2, 1)), F.lit(0)).cast("long")

@@ -302,8 +302,9 @@ def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vocabulary(spark, folder, max_features):
-    counts = _grams(spark, folder, "char_wb")
-    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats(counts), 10, max_features))
+    arrays = vz.with_grams(_prepared(spark, folder).select("request_id", "raw_request")).cache()
+    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats_from_arrays(arrays), 10, max_features))
+    arrays.unpersist()
     if vocab.limit(1).count() == 0:
         raise ValueError("the n-gram vocabulary is empty")
     return vocab
@@ -319,8 +320,9 @@ def ngram_vocabulary_uncapped(spark: SparkSession, folder: str) -> DataFrame:
 
 def _vocab_idf(spark, folder, prepared=None):
     prepared = prepared if prepared is not None else cut_lineage(_prepared(spark, folder))
-    counts = vz.gram_counts(prepared.select("request_id", "raw_request"))
-    vocab = vz.select_vocabulary(vz.gram_stats(counts), 10, 300)
+    arrays = vz.with_grams(prepared.select("request_id", "raw_request")).cache()
+    counts = vz.gram_counts(arrays)
+    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats_from_arrays(arrays), 10, 300))
     n = prepared.count()
     return prepared, counts, vocab.withColumn("idf", vz.idf_value(n, F.col("df")))
 
@@ -370,8 +372,7 @@ def fold_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
             continue
         rows += [(f, g, i) for i, g in enumerate(fit.features.vocabulary)]
     vocab = spark.createDataFrame(rows, "fold int, gram string, index int")
-    counts = vz.gram_counts(run.rows.withColumnRenamed("_grams", "grams"), extra=("fold",))
-    own = vz.gram_stats(counts, by=("fold",))
+    own = vz.gram_stats_from_arrays(run.rows, "_grams", by=("fold",))
     totals = own.groupBy("gram").agg(F.sum("df").alias("t_df"), F.sum("tf").alias("t_tf"))
     joined = vocab.join(totals, "gram").join(own, ["fold", "gram"], "left")
     return joined.select(
