@@ -68,7 +68,9 @@ def profile_requests(raw: DataFrame, cfg: RunConfig, out: str) -> DataFrame:
     write_json_document(stats, os.path.join(out, "statistics.json"))
     write_table(pr.class_distribution(prepared), os.path.join(out, "class_distribution"))
     write_table(pr.method_distribution(prepared), os.path.join(out, "method_distribution"))
-    features = with_features(prepared, cfg.features.special_characters, cfg.features.suspicious_keywords, cfg.features.max_entropy_length)
+    features = cut_lineage(
+        with_features(prepared, cfg.features.special_characters, cfg.features.suspicious_keywords, cfg.features.max_entropy_length)
+    )
     write_table(pr.feature_histograms(features), os.path.join(out, "feature_histograms"))
     write_table(pr.feature_class_means(features), os.path.join(out, "feature_class_means"))
     write_csv(sample_rows(raw, cfg.data.export_sample_size, cfg.data.random_state), os.path.join(out, "sample.csv"), single_file=True)

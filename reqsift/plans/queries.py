@@ -144,7 +144,8 @@ def method_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.feature_histograms(_featured(spark, folder))
+    """Histograms read the features twice (ranges, then bins), so they are materialised once."""
+    return pr.feature_histograms(cut_lineage(_featured(spark, folder)))
 
 
 def feature_class_means(spark: SparkSession, folder: str) -> DataFrame:

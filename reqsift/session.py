@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,14 @@ def broadcast_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, so that recovery re-reads it."""
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    The frame is persisted first, because checkpointing an unpersisted frame
+    runs its plan twice; the partitioning is kept, and a lost executor
+    re-reads the checkpoint instead of recomputing the lineage.
+    """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
