@@ -5,14 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsift.llm.fingerprints import as_text, fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
+from reqsift.llm.neighbours import with_next
 from reqsift.llm.packing import pack_documents
 from reqsift.llm.token_files import read_token_files, write_token_files
 from reqsift.llm.token_ids import tokenizer_path
+from reqsift.llm.url_filter import Rule, judge_urls
 from reqsift.session import run_folder
 from reqsift.sources.tables import read_table
 
 END_ID = 2
+URL_RULES = [
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose second half comes from the next document.
+
+    ``near_edited`` shows what the fingerprint makes of a half-kept text, ``near_next`` of an unrelated one.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = docs.withColumn("fingerprint", fingerprint(F.col("text")))
+    pairs = with_next(printed, "doc_id", {"next_text": "text", "next_fingerprint": "fingerprint"}, tie="text")
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), n - half), F.substr("next_text", F.lit(1), half))
+    pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
+    pairs = pairs.select("*", fingerprint(F.col("edited")).alias("edited_fingerprint"))
+    return pairs.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("fingerprint")).alias("fingerprint"),
+        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crawled URL with its host, path and rule, and whether it is let in."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Token ids of whole texts with a tokenizer file, each distinct word encoded once per worker.
 
-The tokenizers used here never merge across the gap between two words: a piece
-is at most one space with the word that follows, or a run of white space. So the
-ids of a text are the ids of its pieces in a row, and natural text repeats its
+The tokenizers used here never merge across the gap between two words, nor between
+a word and the punctuation after it: a piece is at most one space with the word that
+follows, or a run of white space. So the ids of a text are the ids of its pieces in a row, and natural text repeats its
 pieces. Ids are held as little-endian unsigned 32-bit integers in ``bytes``.
 """
 
@@ -19,7 +19,9 @@ CACHED_PIECES = 1_000_000
 
 # Unicode's white space, which the tokenizers' own patterns split on.
 _WHITE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+# A run of letters before white space or plain punctuation is a piece of its own in every tokenizer here.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PIECES = re.compile(f" ?[{_LETTERS}]+(?=[.,!?;:{_WHITE}])| ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
 
 class TokenEncoder:
