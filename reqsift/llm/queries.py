@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsift.llm.fingerprints import as_text, fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
+from reqsift.llm.mixing import mix_sources
+from reqsift.llm.near_duplicates import near_duplicates
+from reqsift.llm.near_vectors import near_vectors
 from reqsift.llm.neighbours import with_next
 from reqsift.llm.packing import pack_documents
+from reqsift.llm.sharding import shard_documents
 from reqsift.llm.token_files import read_token_files, write_token_files
 from reqsift.llm.token_ids import tokenizer_path
 from reqsift.llm.url_filter import Rule, judge_urls
@@ -16,6 +20,8 @@ from reqsift.session import run_folder
 from reqsift.sources.tables import read_table
 
 END_ID = 2
+SHARDS = 40
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 URL_RULES = [
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -75,3 +81,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     trees = fit_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), trees).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and the one of each group that is kept."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every embedding has, and the one of each group that is kept."""
+    return near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training shard of every document, equal texts together and all shards with equally many rows."""
+    sharded = shard_documents(read_table(spark, folder, "documents"), SHARDS)
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_family(source: Column) -> Column:
+    """The domain of a source: its name up to its first digit ("src12" belongs to "src1")."""
+    return F.coalesce(F.nullif(F.regexp_extract(source, r"^\D*\d?", 0), F.lit("")), F.lit("none"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A training mix of half the corpus's size: domains and sources in equal parts, languages by target weight."""
+    docs = read_table(spark, folder, "documents").withColumn("domain", source_family(F.col("source")))
+    mixed = mix_sources(docs, ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}, share=0.5, most_epochs=4)
+    return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")

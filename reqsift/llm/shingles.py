@@ -7,6 +7,7 @@ whole word sequence as its one shingle; a text without words has an empty set.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +31,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
+
+@functools.lru_cache(maxsize=4)
+def _power_table(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """base ** 0 to base ** (n - 1), modulo 2**64."""
+    return _power_table(int(base), 1 << max(18, n.bit_length()))[:n]
+
+
 def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """(start byte, hash) of every word of ``raw``.
 
@@ -50,12 +60,11 @@ def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         return start, np.zeros(0, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    value = (sums[end] - sums[start]) * _powers(inverse, len(data))[start]
+    value = (sums[end] - sums[start]) * _powers(_INVERSE, len(data))[start]
     return start, mix(value ^ (end - start).astype(np.uint64))
 
 
-def shingle_sets(texts: list[str | None], block_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
+def shingle_sets(texts: list[str | None], block_bytes: int = 1 << 17) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order; null is an empty text."""
     block: list[bytes] = []
     size = 0
@@ -73,28 +82,16 @@ def shingle_sets(texts: list[str | None], block_bytes: int = 1 << 21) -> Iterato
 def _block_sets(block: list[bytes]) -> Iterator[np.ndarray]:
     start, words = word_hashes(b" ".join(block))
     bounds = np.searchsorted(start, np.cumsum([0] + [len(b) + 1 for b in block]))
-    runs = words.copy()
+    runs = mix(words)
     for k in range(1, SHINGLE_WORDS):
         runs[:-k] = mix(runs[:-k] + words[k:]) if len(words) > k else runs[:-k]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         if hi - lo >= SHINGLE_WORDS:
             yield np.unique(runs[lo : hi - SHINGLE_WORDS + 1])
         elif hi > lo:
-            whole = np.uint64(hi - lo)
-            for w in words[lo:hi]:
-                whole = mix(np.array([whole + w], dtype=np.uint64))[0]
-            yield np.array([whole], dtype=np.uint64)
+            whole = np.array([hi - lo], dtype=np.uint64)
+            for at in range(lo, hi):
+                whole = mix(whole + words[at])
+            yield whole
         else:
             yield np.zeros(0, dtype=np.uint64)
-
-
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two shingle sets reach the similarity, exactly; empty sets never do."""
-    if not len(a) or not len(b):
-        return False
-    small, large = (a, b) if len(a) <= len(b) else (b, a)
-    at = np.searchsorted(large, small)
-    at[at == len(large)] = 0
-    both = int(np.count_nonzero(large[at] == small))
-    part, whole = SIMILARITY
-    return whole * both >= part * (len(a) + len(b) - both)
