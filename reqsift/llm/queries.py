@@ -12,6 +12,7 @@ from reqsift.llm.near_duplicates import near_duplicates
 from reqsift.llm.near_vectors import near_vectors
 from reqsift.llm.neighbours import with_next
 from reqsift.llm.packing import pack_documents
+from reqsift.llm.personal_data import KINDS, fit_field, personal_spans
 from reqsift.llm.sharding import shard_documents
 from reqsift.llm.token_files import read_token_files, write_token_files
 from reqsift.llm.token_ids import tokenizer_path
@@ -111,3 +112,17 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("domain", source_family(F.col("source")))
     mixed = mix_sources(docs, ["domain", "lang", "source"], {"lang": LANGUAGE_WEIGHTS}, share=0.5, most_epochs=4)
     return mixed.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """What personal data every document holds: counts and a digest of the patterns' finds, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_spans(F.col("text"), fit_field(docs)).alias("spans"))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(by_pattern, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
