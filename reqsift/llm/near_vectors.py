@@ -2,8 +2,9 @@
 
 A normalised vector is projected on random directions; each projection, shifted
 at random, is cut into steps of ``STEP``. ``PROJECTIONS`` steps together name a
-bucket, in each of ``TABLES`` tables. Vectors that share a bucket are compared in
-double precision, and a pair counts in the first table where it meets.
+bucket, in each of ``TABLES`` tables. Vectors that share a bucket are compared by
+exact cosines in double precision, which gives the components; links are then
+counted inside each component.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from reqsift.llm.tables import written
 
 COSINE = 0.95
 STEP = 2.0
-PROJECTIONS = 10
-TABLES = 48  # a pair at the threshold meets in none with a probability of 5 in 10 million
+PROJECTIONS = 18
+TABLES = 150  # a pair at the threshold meets in none with a probability of 1 in a million
 SEED = 20
 
 
@@ -65,24 +66,26 @@ def _prepared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _linked(group: Members) -> pd.DataFrame:
-    """Each member's links that count in this bucket, and the member that its component hangs on."""
+def _components(group: Members) -> pd.DataFrame:
+    """Members of a bucket that links connect, hung on one of them."""
     vectors = np.stack([np.frombuffer(v, dtype=np.float64) for v in group["vector"]])
-    buckets = np.stack(group["buckets"])
-    table = int(np.flatnonzero(buckets[0] == group["bucket"][0])[0])
-    own, n = group["block"], len(vectors)
-    home = own.min(), own.max()
-    links = np.zeros(n, dtype=np.int64)
-    for i in range(n):
-        near = np.flatnonzero(vectors @ vectors[i] >= COSINE)
-        near = near[near != i]
-        # Two members of one block meet in the calls of all its pairs; the block's own call counts them.
-        if home[0] != home[1]:
-            near = near[own[near] != own[i]]
-        first = (buckets[near] == buckets[i]).argmax(axis=1) == table
-        links[i] = group["copies"][near[first]].sum()
-    root = components_by(n, lambda i, others: vectors[others] @ vectors[i] >= COSINE)
-    return pd.DataFrame({"node": group["node"], "links": links, "root": group["node"][root]})
+    root = components_by(len(vectors), lambda i, others: vectors[others] @ vectors[i] >= COSINE)
+    hung = root != np.arange(len(root))
+    return pd.DataFrame({"a": group["node"][hung], "b": group["node"][root[hung]]})
+
+
+def _counts(group: Members) -> pd.DataFrame:
+    """The rows that each member of a component is linked with in this call."""
+    vectors = np.stack([np.frombuffer(v, dtype=np.float64) for v in group["vector"]])
+    block, copies = group["block"], group["copies"]
+    links = np.zeros(len(vectors), dtype=np.int64)
+    for at in range(0, len(vectors), 256):
+        near = vectors[at : at + 256] @ vectors.T >= COSINE
+        near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+        if block.min() != block.max():  # members of one block are counted in the block's own call
+            near &= block[at : at + 256, None] != block[None, :]
+        links[at : at + 256] = near @ copies
+    return pd.DataFrame({"node": group["node"], "links": links})
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -101,10 +104,13 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         _prepared, "node long, copies long, vector binary, buckets array<bigint>"
     )
     prepared = written(prepared, "unit-vectors")
-    met = prepared.withColumn("bucket", F.explode("buckets"))
-    found = written(compare_groups(met, "bucket", "node", _linked, "node long, links long, root long"), "vector-links")
-    roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), "near-vectors")
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    met = prepared.select("node", F.explode("buckets").alias("bucket"))
+    held = prepared.select("node", "vector", "copies")
+    found = compare_groups(met, "bucket", held.select("node", "vector"), _components, "a long, b long")
+    roots = connected_components(found, "near-vectors")
+    members = roots.union(roots.select("root", "root").distinct())
+    counts = compare_groups(members, "root", held, _counts, "node long, links long")
+    links = counts.groupBy("node").agg(F.sum("links").alias("links"))
 
     sets = copies.select("node", "copies", "first_id").join(prepared.select("node", F.lit(True).alias("sound")), "node", "left")
     sets = sets.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
