@@ -15,45 +15,52 @@ Members = dict[str, np.ndarray]
 
 
 def compare_groups(
-    rows: DataFrame, group: str, node: str, compare: Callable[[Members], pd.DataFrame], schema: str, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    group: str,
+    held: DataFrame,
+    compare: Callable[[Members], pd.DataFrame],
+    schema: str,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Call ``compare`` so that any two members of a ``group`` meet in at least one call, and collect what it returns.
 
-    Groups of one are left out. A group of more than ``block_rows`` is dealt out to
-    blocks by ``node``, and each pair of blocks is a call of its own; ``compare``
-    finds the members' block in column ``block`` (0 in a group of one block).
+    ``rows`` names the members: the group and a ``node``; ``held`` has what is to
+    be compared, by ``node``, and is only sent where a node has company. A group
+    of more than ``block_rows`` is dealt out to blocks, and each pair of blocks is
+    a call of its own; ``compare`` finds a member's block in column ``block`` (0 in
+    a group of one block).
     """
     sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / block_rows).cast("int")
     sized = rows.join(sizes, group).withColumn("_blocks", blocks)
-    sized = sized.withColumn("block", F.pmod(F.xxhash64(node), F.col("_blocks")).cast("int"))
+    sized = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     tasks = sized.withColumn("_other", other).withColumn(
         "_task", F.least("block", "_other") * F.col("_blocks") + F.greatest("block", "_other")
     )
-    dealt = tasks.drop("_n", "_blocks", "_other").repartition(group, "_task").sortWithinPartitions(group, "_task")
+    dealt = tasks.drop("_n", "_blocks", "_other").join(held, "node")
+    dealt = dealt.repartition(group, "_task").sortWithinPartitions(group, "_task")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        open_: list[pd.DataFrame] = []
         for batch in batches:
             key = batch[group].to_numpy(), batch["_task"].to_numpy()
-            if held and held[-1][group].iloc[-1] == key[0][0] and held[-1]["_task"].iloc[-1] == key[1][0]:
+            if open_ and open_[-1][group].iloc[-1] == key[0][0] and open_[-1]["_task"].iloc[-1] == key[1][0]:
                 change = np.flatnonzero((key[0] != key[0][0]) | (key[1] != key[1][0]))
                 if not len(change):
-                    held.append(batch)
+                    open_.append(batch)
                     continue
-                held.append(batch.iloc[: change[0]])
+                open_.append(batch.iloc[: change[0]])
                 batch = batch.iloc[change[0] :]
-            if held:
-                yield from _calls(pd.concat(held), group, compare)
-                held = []
+            if open_:
+                yield from _calls(pd.concat(open_), group, compare)
             # The last group may go on in the next batch.
             last = batch[(batch[group] == batch[group].iloc[-1]) & (batch["_task"] == batch["_task"].iloc[-1])]
-            held = [last]
+            open_ = [last]
             if len(batch) > len(last):
                 yield from _calls(batch.iloc[: len(batch) - len(last)], group, compare)
-        if held:
-            yield from _calls(pd.concat(held), group, compare)
+        if open_:
+            yield from _calls(pd.concat(open_), group, compare)
 
     return dealt.mapInPandas(run, schema)
 

@@ -30,14 +30,14 @@ _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def signature(shingles: np.ndarray, slice_rows: int = 4096) -> np.ndarray:
-    """The smallest and largest value of every hash function over a non-empty set."""
+    """The smallest and largest value of every hash function over a non-empty set, in 16 bits that tell values apart."""
     low = np.full(HASHES, 0xFFFFFFFF, dtype=np.uint32)
     high = np.zeros(HASHES, dtype=np.uint32)
     for at in range(0, len(shingles), slice_rows):
         values = ((shingles[at : at + slice_rows, None] * _FACTORS) >> np.uint64(32)).astype(np.uint32)
         np.minimum(low, values.min(axis=0), out=low)
         np.maximum(high, values.max(axis=0), out=high)
-    return np.concatenate([low, high])
+    return ((np.concatenate([low, high]) * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -56,7 +56,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _alike(group: Members) -> pd.DataFrame:
     """Members of a bucket whose signatures agree, directly or through others, hung on one of them."""
-    values = np.frombuffer(b"".join(group["signature"]), dtype=np.uint32).reshape(len(group["node"]), -1)
+    values = np.frombuffer(b"".join(group["signature"]), dtype=np.uint16).reshape(len(group["node"]), -1)
     least = LEAST_AGREEMENT * values.shape[1]
     root = components_by(len(values), lambda i, others: (values[others] == values[i]).sum(axis=1) >= least)
     return _edges(group["node"], root)
@@ -111,22 +111,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     named = prints.where("node is not null and doc_id is not null")
     first = named.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    # A row that repeats another in doc_id and text only repeats its comparisons.
     sets = named.join(first.withColumnRenamed("first_id", "doc_id"), ["node", "doc_id"], "left_semi")
-    sets = sets.select("node", "signature").dropDuplicates(["node"])
+    sets = written(sets.select("node", "signature"), "distinct-signatures")
 
-    width = 4 * BAND_VALUES
+    width = 2 * BAND_VALUES
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(2 * HASHES // BAND_VALUES - 1)),
         lambda i: F.xxhash64(F.substring("signature", i * width + 1, F.lit(width)), i),
     )
-    bucketed = sets.select("node", "signature", F.explode(bands).alias("bucket"))
-    shared = bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    met = bucketed.join(shared, "bucket", "left_semi")
-    loose = connected_components(compare_groups(met, "bucket", "node", _alike, "a long, b long"), "loose-groups")
-
-    members = loose.select("node", "root").union(loose.select("root", "root").distinct()).join(first, "node")
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(members, "first_id")
-    confirmed = compare_groups(texts.select("root", "node", "text"), "root", "node", _linked, "a long, b long")
+    bucketed = sets.select("node", F.explode(bands).alias("bucket"))
+    alike = compare_groups(bucketed, "bucket", sets, _alike, "a long, b long")
+    loose = connected_components(alike, "loose-groups")
+
+    members = loose.union(loose.select("root", "root").distinct())
+    texts = docs.select(F.col("doc_id").alias("first_id"), "text").join(members.join(first, "node"), "first_id")
+    confirmed = compare_groups(members, "root", texts.select("node", "text"), _linked, "a long, b long")
     linked = connected_components(confirmed, "near-duplicates")
 
     # The smallest doc_id of each component of sets, then of each document's set.
