@@ -47,11 +47,16 @@ def set_id(shingles: np.ndarray) -> int:
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [
-            (len(s), set_id(s), signature(s).tobytes()) if len(s) else (0, None, None) for s in shingle_sets(batch["text"].tolist())
-        ]
-        out = pd.DataFrame(rows, columns=["n_shingles", "node", "signature"]).astype({"node": "Int64"})
-        yield out.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy())
+        sets = list(shingle_sets(batch["text"].tolist()))
+        yield pd.DataFrame(
+            {
+                "doc_id": batch["doc_id"].astype("Int64").array,
+                "n_shingles": [len(s) for s in sets],
+                # A plain column would turn to floating point where an empty text has no name.
+                "node": pd.array([set_id(s) if len(s) else None for s in sets], dtype="Int64"),
+                "signature": [signature(s).tobytes() if len(s) else None for s in sets],
+            }
+        )
 
 
 def _alike(group: Members) -> pd.DataFrame:
