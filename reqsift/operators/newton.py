@@ -70,7 +70,8 @@ def newton_logistic(
 ) -> tuple[np.ndarray, int]:
     """Minimise the objective over ``design`` (columns ``x`` array<double>, ``y``, ``w``).
 
-    Damped Newton: a step that does not lower the objective is halved.
+    Damped Newton: a step that does not lower the objective is halved. Raises
+    ``RuntimeError`` if ``max_iter`` steps do not reach the minimum.
     Returns the coefficients and the number of passes over the data.
     """
     beta = np.zeros(size) if beta0 is None else np.asarray(beta0, dtype=float).copy()
@@ -87,13 +88,17 @@ def newton_logistic(
             c_loss, c_grad, c_hess = _evaluate(design, candidate)
             passes += 1
             c_obj = 0.5 * candidate @ candidate + c * c_loss
-            if c_obj <= objective + 1e-12 * max(1.0, abs(objective)) or t < 1e-8:
+            if c_obj <= objective + 1e-12 * max(1.0, abs(objective)) :
                 break
+            if t < 1e-8:
+                if np.max(np.abs(g)) <= 1e-6 * max(1.0, abs(objective)):
+                    return beta, passes  # the minimum, as far as sums of this size can tell
+                raise RuntimeError("the logistic fit found no step that lowers its objective")
             t /= 2.0
         beta, loss, grad, hess, objective = candidate, c_loss, c_grad, c_hess, c_obj
         if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
-            break
-    return beta, passes
+            return beta, passes
+    raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
 
 
 def design_arrays(vectors: DataFrame, weight: F.Column, features: str = "features") -> DataFrame:

@@ -86,12 +86,20 @@ def prepared_columns(df: DataFrame, method="method", url="url", content="content
     return df.select(*cols)
 
 
+def with_names(df: DataFrame, names) -> DataFrame:
+    """Give columns that are spelled like one of ``names`` but for case (``URL``) that name."""
+    spelled = {c.lower(): c for c in df.columns if [o.lower() for o in df.columns].count(c.lower()) == 1}
+    wrong = {spelled[n.lower()]: n for n in names if n not in df.columns and n.lower() in spelled}
+    return df.withColumnsRenamed(wrong)
+
+
 def label_and_split(df: DataFrame, key=DEDUP_KEY, order=("received_at", "request_id"), dedup: bool = True, keep=PREPARE_INPUT):
     """Dedup then parse labels; returns ``(labelled, quarantined)``.
 
     Only ``keep``, the key and the order columns are carried (``keep=None``
     carries every column).
     """
+    df = with_names(df, [*PREPARE_INPUT, *key, *order])
     for c in key:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))

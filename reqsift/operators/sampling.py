@@ -87,8 +87,10 @@ def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, stra
         ranked = _ranked(df, seed, "split", label, n)
         train = F.col("_rank") < _quota_col(quotas, label)
     else:
-        ranked = _ranked(df.withColumn("_all", F.lit(0)), seed, "split", "_all", n)
-        train = F.col("_rank") < F.lit(n_train)
+        whole = _ranked(df.withColumn("_all", F.lit(0)), seed, "split", "_all", n)
+        whole = whole.withColumn("_place", F.col("_rank")).select(*df.columns, "_place")
+        ranked = _ranked(whole, seed, "split", label, n)  # folds need the rank within a label in either mode
+        train = F.col("_place") < F.lit(n_train)
     return ranked.select(
         *df.columns,
         F.when(train, "train").otherwise("test").alias("split"),

@@ -273,7 +273,7 @@ def cv_results(search: GridSearch, spark) -> DataFrame:
     )
     grid = spark.createDataFrame([(c, i) for i, c in enumerate(search.c_values)], "c double, _pos int")
     out = grid.join(wide, "c").join(tstats, "c").orderBy("_pos")
-    params = F.concat(F.lit("{'classifier__C': "), F.format_string("%.1f", F.col("c")), F.lit("}"))
+    params = F.concat(F.lit("{'classifier__C': "), F.col("c").cast("string"), F.lit("}"))
     ranks = [f"rank_test_{m}" for m in ("accuracy", "f1", "roc_auc")]
     return out.select(
         F.col("c").alias("param_classifier__C"), params.alias("params"), *order, *ranks,

@@ -114,3 +114,18 @@ def test_subsample_exact(spark):
     out = stratified_subsample(df, 2000)
     assert out.count() == 2000
     assert out.filter("y = 1").count() == allocate({0: 3333, 1: 1667}, 2000)[1]
+
+
+def test_unstratified_split_still_gives_the_asked_folds(spark):
+    rows = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "request_id long, y int")
+    split = train_test_split(rows, stratify=False)
+    folds = [r["fold"] for r in stratified_kfold(split).collect()]
+    assert len(folds) == 160 and sorted(set(folds)) == [0, 1, 2, 3, 4]
+
+
+def test_columns_are_found_whatever_their_case(spark):
+    # Made-up requests that differ in their URL alone.
+    rows = [(i, "GET", f"http://shop/{i}", None, "normal") for i in range(3)]
+    raw = spark.createDataFrame(rows, "request_id long, Method string, URL string, content string, classification string")
+    got = {(r["url"], r["method"]) for r in prepare_requests(raw, order=("request_id",)).collect()}
+    assert got == {(f"http://shop/{i}", "GET") for i in range(3)}
