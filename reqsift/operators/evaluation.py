@@ -285,6 +285,22 @@ def metric_ranking(metrics: DataFrame, by: list[str]) -> DataFrame:
     return long.withColumn("position", F.row_number().over(order).cast("int"))
 
 
+def score_drift(scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per ``model_version`` and UTC ``capture_day``: number of scores, mean score and share above 0.5.
+
+    Repeated rows count once; scores that are null or NaN, or whose request is
+    unknown, do not count.
+    """
+    valid = scores.filter(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(["model_version", "request_id"])
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("logged_at").cast("timestamp")) / 86_400_000_000).cast("int"))
+    days = requests.groupBy("request_id").agg(F.min("logged_at").alias("logged_at")).select("request_id", day.alias("capture_day"))
+    return valid.join(days, "request_id").groupBy("model_version", "capture_day").agg(
+        F.count(F.lit(1)).alias("scores"),
+        F.avg("score").alias("mean_score"),
+        F.avg((F.col("score") > 0.5).cast("double")).alias("positive_rate"),
+    )
+
+
 def sorted_ids(errors: DataFrame, by: list[str], id_col: str = "request_id", out: str = "ids") -> DataFrame:
     """Ascending id arrays per group, built in two levels.
 

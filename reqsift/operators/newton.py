@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -114,11 +115,10 @@ def as_mllib_model(beta: np.ndarray, features: str = "features") -> LogisticRegr
     """Wrap fitted coefficients as an MLlib ``LogisticRegressionModel`` (intercept 0,
     the bias being the last feature), so scoring and persistence stay in the JVM."""
     from pyspark.ml.common import _py2java
-    from pyspark.sql import SparkSession
 
-    spark = SparkSession.getActiveSession()
-    jvm = spark.sparkContext._jvm
-    jcoef = _py2java(spark.sparkContext, Vectors.dense([float(v) for v in beta]))
+    sc = SparkContext.getOrCreate()  # also from a thread that has no active session
+    jvm = sc._jvm
+    jcoef = _py2java(sc, Vectors.dense([float(v) for v in beta]))
     uid = jvm.org.apache.spark.ml.util.Identifiable.randomUID("logreg")
     jmodel = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(uid, jcoef, 0.0)
     model = LogisticRegressionModel(jmodel)

@@ -13,35 +13,46 @@ of C values, and wrapped as an MLlib ``LogisticRegressionModel``.
 The grid search fits the features once per fold (vocabulary, idf, categories,
 weights from the fold's fit rows only) and shares them across all values of C.
 Per-fold vocabularies come from a single aggregation: a fold's fit statistics
-are the totals minus the fold's own.
+are the totals minus the fold's own. The request text is then read once more, to
+count the grams of all folds' vocabularies; everything after that works on these
+short sparse counts.
 """
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
-from reqsift.config import FeatureConfig, ModelConfig
 from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators.evaluation import binary_metrics, predict, roc_auc
 from reqsift.operators.features import with_features
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
-from reqsift.session import cut_lineage
 from reqsift.operators.vectorize import (
     FittedFeatures,
     feature_pipeline,
-    gram_stats_from_arrays,
+    fitted_stages,
+    gram_stats,
     grams_column,
     select_vocabulary,
+    text_stages,
 )
+from reqsift.session import cut_lineage
 
 ALL_TRAIN = -1
+ANALYZER, NGRAM_RANGE = "char_wb", (3, 5)
+MIN_DF, MAX_FEATURES = 10, 300
+C_VALUES = (0.1, 1.0, 10.0)
+MOST_COLUMNS = 10_000  # of one fit: its Hessian has the square of this many entries
 
 
 def weights_for(counts: dict, balanced: bool) -> dict:
@@ -58,22 +69,17 @@ def _weight_col(weights: dict):
     return expr
 
 
-def fit_logistic(
-    vectors: DataFrame, c: float, weights: dict, cfg: ModelConfig, features: str = "features", beta0=None, design=None
-):
+def fit_logistic(vectors: DataFrame, c: float, weights: dict, features: str = "features", beta0=None, design=None):
     """Fit the penalised objective on ``vectors`` (``y``, ``features``; last position the bias).
 
     ``design`` may pass the cached output of :func:`logistic_design` to reuse
     it across several C values. Returns the MLlib model and the coefficients.
     """
-    if cfg.penalty != "l2":
-        raise ValueError(f"only the l2 penalty is supported, not {cfg.penalty!r}")
     own = design is None
     if own:
         design = logistic_design(vectors, weights, features)
     try:
-        size = len(design.first()["x"])
-        beta, _ = newton_logistic(design, c, size, beta0, max_iter=cfg.max_iter, tol=cfg.tol)
+        beta, _ = newton_logistic(design, c, len(design.first()["x"]), beta0)
     finally:
         if own:
             design.unpersist()
@@ -105,72 +111,92 @@ class FoldFit:
     n_rows: int
 
 
-def fold_fits(rows: DataFrame, folds: list[int], fcfg: FeatureConfig, balanced: bool) -> dict[int, FoldFit]:
+def training_rows(folded: DataFrame) -> DataFrame:
+    """The rows a detector can learn from (label 0 or 1), spread evenly by request id."""
+    rows = folded.filter(F.col("y").isin(0, 1)).select("request_id", "method", "url", "body", "raw_request", "y", "fold")
+    return rows.repartition("request_id")
+
+
+def fit_vocabularies(rows: DataFrame, folds: list[int], max_features: int | None = MAX_FEATURES) -> DataFrame:
+    """``fit, gram, index, df, tf``: the vocabulary of every fold's fit rows, and of all rows (``ALL_TRAIN``)."""
+    own = gram_stats(rows.select("fold", grams_column(ANALYZER, NGRAM_RANGE).alias("grams")), by=("fold",))
+    held = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("df", "tf"))))  # one entry per fold
+    totals = own.groupBy("gram").agg(F.sum("df").alias("all_df"), F.sum("tf").alias("all_tf"), held.alias("held"))
+    per_fit = totals.where(F.col("all_df") >= MIN_DF).withColumn("fit", F.explode(F.array(*[F.lit(f) for f in [*folds, ALL_TRAIN]])))
+    out = F.col("held")[F.col("fit")]
+    stats = per_fit.select(
+        "fit",
+        "gram",
+        (F.col("all_df") - F.coalesce(out["df"], F.lit(0))).alias("df"),
+        (F.col("all_tf") - F.coalesce(out["tf"], F.lit(0))).alias("tf"),
+    )
+    return select_vocabulary(stats, MIN_DF, max_features, by=("fit",))
+
+
+def fold_fits(
+    rows: DataFrame, folds: list[int], balanced: bool = True, lexical: bool = False, max_features: int | None = MAX_FEATURES
+) -> dict[int, FoldFit]:
     """Fit vocabulary, idf, method categories, numeric scale and class weights for
     every fold's fit rows (all training rows outside the fold) and for all rows
     (key ``ALL_TRAIN``), from one aggregation per statistic.
 
-    ``rows``: ``request_id, method, raw_request, y, fold, _grams`` partitioned by ``request_id``.
+    Raises ``ValueError`` if a vocabulary is empty, or too large for one fit.
     """
-    fits = folds + [ALL_TRAIN]
-    fit_lit = F.array(*[F.lit(f) for f in fits])
-
-    own = gram_stats_from_arrays(rows, "_grams", by=("fold",))
-    totals = own.groupBy("gram").agg(F.sum("df").alias("t_df"), F.sum("tf").alias("t_tf"))
-    per_fit = totals.select("*", F.explode(fit_lit).alias("fit"))
-    stats = per_fit.join(
-        own.withColumnRenamed("fold", "fit"), ["fit", "gram"], "left"
-    ).select(
-        "fit", "gram",
-        (F.col("t_df") - F.coalesce("df", F.lit(0))).alias("df"),
-        (F.col("t_tf") - F.coalesce("tf", F.lit(0))).alias("tf"),
-    )
-    vocab = select_vocabulary(stats, fcfg.min_df, fcfg.max_features, by=("fit",)).collect()
-
-    fold_rows = {r["fold"]: r["n"] for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_all = sum(fold_rows.values())
-    methods = rows.groupBy("fold", "method").agg(F.count(F.lit(1)).alias("n")).collect()
-    labels = rows.groupBy("fold", "y").agg(F.count(F.lit(1)).alias("n")).collect()
-    numeric = None
-    if fcfg.include_numeric:
+    fits = [*folds, ALL_TRAIN]
+    most = MOST_COLUMNS * len(fits)
+    vocab = fit_vocabularies(rows, folds, max_features).limit(most + 1).collect()
+    if len(vocab) > most:
+        raise ValueError(f"the vocabularies hold over {MOST_COLUMNS} grams each; set max_features")
+    methods = rows.groupBy("fold", "method", "y").agg(F.count(F.lit(1)).alias("n")).collect()
+    numeric = []
+    if lexical:
         feats = with_features(rows.select("request_id", "fold", "url", "body", "raw_request"))
         numeric = feats.groupBy("fold").agg(*[F.max(F.abs(F.col(n))).alias(n) for n in FEATURE_NAMES]).collect()
 
     out = {}
     for f in fits:
-        def outside(r, f=f):
-            return f == ALL_TRAIN or r["fold"] != f
-
-        n_fit = n_all - (0 if f == ALL_TRAIN else fold_rows.get(f, 0))
-        cats = sorted({r["method"] for r in methods if outside(r)})
-        label_counts = {}
-        for r in labels:
-            if outside(r):
-                label_counts[r["y"]] = label_counts.get(r["y"], 0) + r["n"]
+        fit_rows = [r for r in methods if f == ALL_TRAIN or r["fold"] != f]
+        label_counts: dict = {}
+        for r in fit_rows:
+            label_counts[r["y"]] = label_counts.get(r["y"], 0) + r["n"]
+        n_fit = sum(label_counts.values())
         scale = None
-        if numeric is not None:
-            scale = []
-            for name in FEATURE_NAMES:
-                m = max((abs(r[name]) for r in numeric if outside(r) and r[name] is not None), default=0)
-                scale.append(float(m) if m else 1.0)
-        rows_f = sorted((r for r in vocab if r["fit"] == f), key=lambda r: r["index"])
-        if not rows_f:
+        if lexical:
+            largest = [[r[n] for r in numeric if f == ALL_TRAIN or r["fold"] != f] for n in FEATURE_NAMES]
+            scale = [float(max(values, default=0)) or 1.0 for values in largest]
+        grams = sorted((r for r in vocab if r["fit"] == f), key=lambda r: r["index"])
+        if not grams:
             raise ValueError(f"the n-gram vocabulary of fit {f} is empty")
-        import math
-
-        ff = FittedFeatures(
-            [r["gram"] for r in rows_f],
-            [math.log((1.0 + n_fit) / (1.0 + r["df"])) + 1.0 for r in rows_f],
-            cats, n_fit, scale, fcfg.analyzer, tuple(fcfg.ngram_range),
+        features = FittedFeatures(
+            [r["gram"] for r in grams],
+            [math.log((1.0 + n_fit) / (1.0 + r["df"])) + 1.0 for r in grams],
+            sorted({r["method"] for r in fit_rows}), n_fit, scale, ANALYZER, NGRAM_RANGE,
         )
-        out[f] = FoldFit(f, ff, weights_for(label_counts, balanced), n_fit)
+        out[f] = FoldFit(f, features, weights_for(label_counts, balanced), n_fit)
     return out
 
 
-def vectorize_without_grams(ff: FittedFeatures, rows: DataFrame) -> DataFrame:
-    """Apply a fitted transform to rows that already carry ``_grams``."""
-    pipe = feature_pipeline(ff)
-    return PipelineModel(pipe.stages[1:]).transform(rows)
+@dataclass
+class CountedRows:
+    """Training rows as sparse counts ``_counts`` of the grams in ``vocabulary``, without their text."""
+
+    rows: DataFrame
+    vocabulary: list[str]
+
+    def vectors(self, ff: FittedFeatures) -> DataFrame:
+        """``request_id, y, fold, features`` under a transform whose grams are all in ``vocabulary``."""
+        at = {g: i for i, g in enumerate(self.vocabulary)}
+        own = VectorSlicer(inputCol="_counts", outputCol="_tf", indices=[at[g] for g in ff.vocabulary])
+        return PipelineModel([own, *fitted_stages(ff)]).transform(self.rows).select("request_id", "y", "fold", "features")
+
+
+def count_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> CountedRows:
+    """Read the text of ``rows`` once for all ``fits``."""
+    vocabulary = sorted({g for fit in fits.values() for g in fit.features.vocabulary})
+    lexical = fits[ALL_TRAIN].features.numeric_scale is not None
+    counted = PipelineModel(text_stages(vocabulary, ANALYZER, NGRAM_RANGE, lexical)).transform(rows)
+    columns = ["request_id", "method", "y", "fold", F.col("_tf").alias("_counts"), *(["_numeric"] if lexical else [])]
+    return CountedRows(cut_lineage(counted.select(*columns)), vocabulary)
 
 
 def detector_model(ff: FittedFeatures, lr: LogisticRegressionModel) -> PipelineModel:
@@ -184,57 +210,56 @@ class GridSearch:
     timings: list  # (c, fold, fit_time, score_time)
     fits: dict[int, FoldFit]
     c_values: tuple
+    counted: CountedRows
 
 
-def training_rows(folded: DataFrame, fcfg: FeatureConfig) -> DataFrame:
-    """Training rows with labels 0/1, partitioned by request id and carrying their grams (cached)."""
-    rows = folded.filter(F.col("y").isin(0, 1)).select("request_id", "method", "url", "body", "raw_request", "y", "fold")
-    return rows.repartition("request_id").withColumn("_grams", grams_column(fcfg.analyzer, fcfg.ngram_range)).cache()
+def score_grid(models: dict, vectors: DataFrame) -> DataFrame:
+    """``c, fold, y, score, pred`` of every row under every model, in one pass over ``vectors``."""
+    scores = []
+    for c, model in models.items():
+        vectors = model.transform(vectors)
+        score = vector_to_array(F.col("_probability"))[1].alias(f"_score{len(scores)}")
+        vectors = vectors.select("fold", "y", "features", *[f"_score{i}" for i in range(len(scores))], score)
+        scores.append(F.struct(F.lit(c).alias("c"), F.col(f"_score{len(scores)}").alias("score")))
+    return vectors.select("fold", "y", F.inline(F.array(*scores))).withColumn("pred", predict(F.col("score")))
 
 
-def grid_search(rows: DataFrame, fcfg: FeatureConfig, mcfg: ModelConfig) -> GridSearch:
+def grid_search(
+    rows: DataFrame, c_values=C_VALUES, balanced: bool = True, lexical: bool = False,
+    max_features: int | None = MAX_FEATURES, parallelism: int = 3,
+) -> GridSearch:
     """Cross-validate every C over the folds; metrics on validation ('test') and fit ('train') rows.
 
-    Each fold's vectors and scores are checkpointed, which keeps plans short
-    and makes a lost executor recompute only the current fold. The 18 metric
-    values of a fold are collected as they are computed.
+    ``parallelism`` folds are fitted at the same time, each with its design matrix
+    cached. The 18 metric values of a fold are collected as they are computed.
     """
     spark = rows.sparkSession
     folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    fits = fold_fits(rows, folds, fcfg, mcfg.class_weight == "balanced")
-    metric_rows = []
-    timings = []
-    for f in folds:
-        ff = fits[f].features
-        vectors = cut_lineage(vectorize_without_grams(ff, rows).select("request_id", "y", "fold", "features"))
-        fit_rows = vectors.filter(F.col("fold") != f)
-        val_rows = vectors.filter(F.col("fold") == f)
-        parts = []
-        fold_times = []
-        beta = None
-        design = logistic_design(fit_rows, fits[f].weights)
-        for c in mcfg.c_values:
+    fits = fold_fits(rows, folds, balanced, lexical, max_features)
+    counted = count_grams(rows, fits)
+    grid = tuple(float(c) for c in c_values)
+
+    def validate(f: int) -> tuple[list, list]:
+        vectors = counted.vectors(fits[f].features)
+        design = logistic_design(vectors.filter(F.col("fold") != f), fits[f].weights)
+        models, beta, fit_times = {}, None, {}
+        for c in grid:
             t0 = time.perf_counter()
-            model, beta = fit_logistic(fit_rows, c, fits[f].weights, mcfg, beta0=beta, design=design)
-            fold_times.append((float(c), f, time.perf_counter() - t0))
-            for part, frame in (("test", val_rows), ("train", fit_rows)):
-                parts.append(
-                    score_with(model, frame).select(
-                        F.lit(float(c)).alias("c"), F.lit(f).alias("fold"), F.lit(part).alias("part"), "y", "score", "pred"
-                    )
-                )
+            models[c], beta = fit_logistic(vectors, c, fits[f].weights, beta0=beta, design=design)
+            fit_times[c] = time.perf_counter() - t0
         design.unpersist()
-        scored = parts[0]
-        for other in parts[1:]:
-            scored = scored.unionByName(other)
         t0 = time.perf_counter()
-        scored = cut_lineage(scored)
-        metric_rows += grid_metrics(scored, ["c", "fold", "part"]).collect()
-        score_time = (time.perf_counter() - t0) / len(fold_times)
-        timings += [(c, fold, fit_t, score_time) for c, fold, fit_t in fold_times]
+        part = F.when(F.col("fold") == f, "test").otherwise("train")
+        scored = cut_lineage(score_grid(models, vectors).withColumns({"part": part, "fold": F.lit(f)}))
+        metrics = [tuple(r) for r in grid_metrics(scored, ["c", "fold", "part"]).collect()]
+        score_time = (time.perf_counter() - t0) / len(grid)
+        return metrics, [(c, f, fit_times[c], score_time) for c in grid]
+
+    with ThreadPool(max(1, min(parallelism, len(folds)))) as pool:
+        done = pool.map(inheritable_thread_target(spark)(validate), folds, chunksize=1)
     schema = "c double, fold int, part string, metric string, value double"
-    metrics = spark.createDataFrame([tuple(r) for r in metric_rows], schema)
-    return GridSearch(metrics, timings, fits, tuple(float(c) for c in mcfg.c_values))
+    metrics = spark.createDataFrame([m for fold_metrics, _ in done for m in fold_metrics], schema)
+    return GridSearch(metrics, [t for _, times in done for t in times], fits, grid, counted)
 
 
 def grid_metrics(scored: DataFrame, by: list[str]) -> DataFrame:

@@ -17,8 +17,7 @@ aggregates cross the network.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
@@ -56,26 +55,18 @@ def gram_counts(df: DataFrame, analyzer: str = "char_wb", ngram_range=(3, 5), ex
     return exploded.groupBy("request_id", *extra, "gram").agg(F.count(F.lit(1)).alias("count"))
 
 
-def gram_stats(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per gram: ``df`` (requests containing it) and ``tf`` (total count)."""
-    return counts.groupBy(*by, "gram").agg(
-        F.count(F.lit(1)).alias("df"), F.sum("count").cast("long").alias("tf")
-    )
+def gram_stats(df: DataFrame, grams: str = "grams", by: tuple[str, ...] = ()) -> DataFrame:
+    """Per gram (and ``by``): ``df``, the requests with it, and ``tf``, how often it occurs.
 
+    One pass over the gram arrays: every gram counts towards ``tf``, every distinct
+    gram of a request towards ``df``, and both are summed before the shuffle.
+    """
 
-def gram_stats_from_arrays(df: DataFrame, grams: str = "grams", by: tuple[str, ...] = ()) -> DataFrame:
-    """Per gram (and ``by``): ``df`` and ``tf`` straight from per-request gram arrays.
+    def entries(array, n_df, n_tf):
+        return F.transform(array, lambda g: F.struct(g.alias("gram"), F.lit(n_df).alias("df"), F.lit(n_tf).alias("tf")))
 
-    ``tf`` counts every emitted gram and ``df`` the grams of each request's
-    distinct array, so both are aggregations keyed by gram alone, combined
-    map-side; no (request, gram) table is built. Cache ``df`` first when its
-    arrays are expensive, since they are read twice.
-    """
-    tf = df.select(*by, F.explode(grams).alias("gram")).groupBy(*by, "gram").agg(F.count(F.lit(1)).alias("tf"))
-    dfs = df.select(*by, F.explode(F.array_distinct(grams)).alias("gram")).groupBy(*by, "gram").agg(
-        F.count(F.lit(1)).alias("df")
-    )
-    return dfs.join(tf, [*by, "gram"]).select(*by, "gram", "df", F.col("tf").cast("long"))
+    both = F.concat(entries(F.col(grams), 0, 1), entries(F.array_distinct(grams), 1, 0))
+    return df.select(*by, F.inline(both)).groupBy(*by, "gram").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
 
 
 def first_code_points(col: str) -> F.Column:
@@ -108,10 +99,14 @@ def idf_value(n_docs, df_col):
     return F.log((F.lit(n_docs) + 1.0) / (df_col + 1.0)) + 1.0
 
 
-def tfidf_long(counts: DataFrame, vocab_idf: DataFrame) -> DataFrame:
-    """``request_id, index, gram, value``: L2-normalised count * idf over vocabulary grams."""
-    joined = counts.join(broadcast_small(vocab_idf.select("gram", "index", "idf")), "gram")
-    raw = joined.withColumn("_raw", F.col("count") * F.col("idf"))
+def tfidf_long(df: DataFrame, vocab_idf: DataFrame) -> DataFrame:
+    """``request_id, index, gram, value``: L2-normalised count * idf over vocabulary grams.
+
+    ``df`` carries ``grams``; those outside the vocabulary go before anything is counted.
+    """
+    vocabulary = broadcast_small(vocab_idf.select("gram", "index", "idf"))
+    found = df.select("request_id", F.explode("grams").alias("gram")).join(vocabulary, "gram")
+    raw = found.groupBy("request_id", "index", "gram", "idf").agg((F.count(F.lit(1)) * F.col("idf")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("request_id")))
     return raw.select("request_id", "index", "gram", (F.col("_raw") / norm).alias("value"))
 
@@ -155,7 +150,6 @@ class FittedFeatures:
     numeric_scale: list[float] | None = None
     analyzer: str = "char_wb"
     ngram_range: tuple[int, int] = (3, 5)
-    feature_kwargs: dict = field(default_factory=dict)
 
     @property
     def feature_names(self) -> list[str]:
@@ -167,46 +161,47 @@ class FittedFeatures:
         return names
 
 
-def fit_features_from_stats(vocab_rows, n_docs: int, categories, numeric_scale=None, analyzer="char_wb", ngram_range=(3, 5)) -> FittedFeatures:
-    """Build the fitted transform from a collected vocabulary (``gram, index, df`` rows)."""
-    if not vocab_rows:
-        raise ValueError("the n-gram vocabulary is empty: no gram reaches the minimum document frequency")
-    ordered = sorted(vocab_rows, key=lambda r: r["index"])
-    vocab = [r["gram"] for r in ordered]
-    idf = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in ordered]
-    return FittedFeatures(vocab, idf, list(categories), n_docs, numeric_scale, analyzer, tuple(ngram_range))
+def text_stages(vocabulary: list[str], analyzer: str, ngram_range: tuple[int, int], lexical: bool) -> list:
+    """Stages that read the request text: gram counts in ``_tf`` and, if ``lexical``, the features in ``_numeric``."""
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {grams_sql('raw_request', analyzer, ngram_range)} AS _grams FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_grams", outputCol="_tf"),
+    ]
+    if lexical:
+        cols = ", ".join(f"CAST({sql} AS DOUBLE) AS _num_{n}" for n, sql in feature_expressions().items())
+        stages.append(SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__"))
+        stages.append(VectorAssembler(inputCols=[f"_num_{n}" for n in FEATURE_NAMES], outputCol="_numeric"))
+    return stages
 
 
-def feature_pipeline(ff: FittedFeatures, with_bias: bool = True) -> PipelineModel:
-    """The fitted transform as a persistable ``PipelineModel`` producing ``features``.
+def fitted_stages(ff: FittedFeatures) -> list:
+    """Stages from ``_tf``, ``_numeric`` and ``method`` to ``features``.
 
-    Needs ``method`` and ``raw_request`` (and ``url``, ``body`` for the numeric
-    block). The method block is one indicator column per fitted category, so a
-    method unseen in fitting is all zeros. With ``with_bias`` a constant 1.0 is
-    appended as the last position; it carries the penalised intercept.
+    The method block is one indicator column per fitted category, so a method
+    unseen in fitting is all zeros. The last position is a constant 1.0, which
+    carries the penalised intercept.
     """
-    stages = [SQLTransformer(statement=f"SELECT *, {grams_sql('raw_request', ff.analyzer, ff.ngram_range)} AS _grams FROM __THIS__")]
-    stages.append(CountVectorizerModel.from_vocabulary(ff.vocabulary, inputCol="_grams", outputCol="_tf"))
-    stages.append(ElementwiseProduct(scalingVec=Vectors.dense(ff.idf), inputCol="_tf", outputCol="_tfidf_raw"))
-    stages.append(Normalizer(p=2.0, inputCol="_tfidf_raw", outputCol="_tfidf"))
-    stages.append(VectorSizeHint(inputCol="_tfidf", size=len(ff.vocabulary)))
-    blocks = []
+    stages = [
+        ElementwiseProduct(scalingVec=Vectors.dense(ff.idf), inputCol="_tf", outputCol="_tfidf_raw"),
+        Normalizer(p=2.0, inputCol="_tfidf_raw", outputCol="_tfidf"),
+        VectorSizeHint(inputCol="_tfidf", size=len(ff.vocabulary)),
+    ]
+    blocks = ["_tfidf"]
     if ff.numeric_scale is not None:
-        exprs = feature_expressions()
-        cols = ", ".join(f"CAST({sql} AS DOUBLE) AS _num_{n}" for n, sql in exprs.items())
-        stages.append(SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__"))
-        stages.append(VectorAssembler(inputCols=[f"_num_{n}" for n in FEATURE_NAMES], outputCol="_numeric"))
         inverse = [1.0 / s for s in ff.numeric_scale]
         stages.append(ElementwiseProduct(scalingVec=Vectors.dense(inverse), inputCol="_numeric", outputCol="_numeric_scaled"))
         stages.append(VectorSizeHint(inputCol="_numeric_scaled", size=len(FEATURE_NAMES)))
-        blocks.append("_numeric_scaled")
-    blocks.append("_tfidf")
+        blocks.insert(0, "_numeric_scaled")
     extra = [f"IF(method = {sql_string(m)}, 1D, 0D) AS _method_{i}" for i, m in enumerate(ff.categories)]
-    blocks += [f"_method_{i}" for i in range(len(ff.categories))]
-    if with_bias:
-        extra.append("1D AS _bias")
-        blocks.append("_bias")
-    if extra:
-        stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(extra)} FROM __THIS__"))
-    stages.append(VectorAssembler(inputCols=blocks, outputCol="features"))
-    return PipelineModel(stages)
+    stages.append(SQLTransformer(statement=f"SELECT *, {', '.join([*extra, '1D AS _bias'])} FROM __THIS__"))
+    blocks += [*[f"_method_{i}" for i in range(len(ff.categories))], "_bias"]
+    return [*stages, VectorAssembler(inputCols=blocks, outputCol="features")]
+
+
+def feature_pipeline(ff: FittedFeatures) -> PipelineModel:
+    """The fitted transform as a persistable ``PipelineModel`` producing ``features``.
+
+    Needs ``method`` and ``raw_request`` (and ``url``, ``body`` for the lexical features).
+    """
+    lexical = ff.numeric_scale is not None
+    return PipelineModel(text_stages(ff.vocabulary, ff.analyzer, ff.ngram_range, lexical) + fitted_stages(ff))

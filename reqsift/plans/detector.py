@@ -2,8 +2,8 @@
 
 Each job writes its side outputs (tables, JSON documents, CSV reports, the
 saved model) into an output folder and returns its headline table. Training
-is the expensive step, so a fitted run is kept per (input folder,
-configuration) for the life of the Spark session; every query that needs the
+is the expensive step, so a fitted run is kept per (input files,
+choices) for the life of the Spark session; every query that needs the
 detector reuses it instead of refitting.
 """
 
@@ -11,117 +11,117 @@ from __future__ import annotations
 
 import json
 import os
-import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.config import RunConfig
+from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators import evaluation as ev
 from reqsift.operators import profiling as pr
 from reqsift.operators.explain import coefficient_table, top_coefficients, top_coefficients_by_direction
 from reqsift.operators.features import with_features
-from reqsift.operators.prepare import label_and_split, prepared_columns, quarantine
+from reqsift.operators.prepare import label_and_split, prepare_requests, prepared_columns, quarantine
 from reqsift.operators.sampling import sample_rows, split_summary, stratified_kfold, stratified_subsample, train_test_split
 from reqsift.operators.training import (
     ALL_TRAIN,
+    GridSearch,
+    best_c,
     cv_results,
     detector_model,
     fit_logistic,
     grid_search,
     score_with,
     training_rows,
-    vectorize_without_grams,
 )
+from reqsift.operators.vectorize import FittedFeatures
 from reqsift.session import cut_lineage, run_folder
 from reqsift.sources.csv import read_csv, write_csv
 from reqsift.sources.reports import write_json_document, write_table
-from reqsift.sources.tables import read_requests
+from reqsift.sources.tables import read_requests, table_path
 
+SEED = 42
+TEST_SHARE = 0.2
+FOLDS = 5
 
-def prepared_and_rejected(raw: DataFrame, cfg: RunConfig, order=("received_at", "request_id")):
-    """Dedup, parse labels, quarantine: ``(prepared, rejected)``."""
-    labelled, rejected = label_and_split(raw, cfg.data.duplicate_subset, order, cfg.data.drop_duplicates)
-    prepared = prepared_columns(labelled.filter(F.col("y").isNotNull()))
-    return prepared, rejected
 
-
-def write_prepared(raw: DataFrame, cfg: RunConfig, out: str, order=("received_at", "request_id")) -> DataFrame:
+def write_prepared(raw: DataFrame, out: str) -> DataFrame:
     """Write the quarantine and prepared tables under ``out``; returns the prepared table.
 
     The labelled dedup survivors are materialised once and both tables are
     cut from them.
     """
-    labelled, _ = label_and_split(raw, cfg.data.duplicate_subset, order, cfg.data.drop_duplicates)
+    labelled, _ = label_and_split(raw)
     labelled = cut_lineage(labelled)
     write_table(quarantine(labelled), os.path.join(out, "quarantine"))
     return write_table(prepared_columns(labelled.filter(F.col("y").isNotNull())), os.path.join(out, "prepared"))
 
 
-def profile_requests(raw: DataFrame, cfg: RunConfig, out: str) -> DataFrame:
+def profile_requests(raw: DataFrame, out: str, sample_size: int = 10_000) -> DataFrame:
     """Clean and profile the log; writes quarantine, prepared table, statistics JSON,
-    distribution and histogram tables and the raw sample CSV. Returns the statistics row."""
-    prepared = write_prepared(raw, cfg, out)
+    distribution and histogram tables and a CSV of ``sample_size`` raw rows. Returns the statistics row."""
+    prepared = write_prepared(raw, out)
     stats = pr.basic_statistics(prepared)
     write_json_document(stats, os.path.join(out, "statistics.json"))
     write_table(pr.class_distribution(prepared), os.path.join(out, "class_distribution"))
     write_table(pr.method_distribution(prepared), os.path.join(out, "method_distribution"))
-    features = cut_lineage(
-        with_features(prepared, cfg.features.special_characters, cfg.features.suspicious_keywords, cfg.features.max_entropy_length)
-    )
+    features = cut_lineage(with_features(prepared).select("request_id", "y", *FEATURE_NAMES))
     write_table(pr.feature_histograms(features), os.path.join(out, "feature_histograms"))
     write_table(pr.feature_class_means(features), os.path.join(out, "feature_class_means"))
-    write_csv(sample_rows(raw, cfg.data.export_sample_size, cfg.data.random_state), os.path.join(out, "sample.csv"), single_file=True)
+    write_csv(sample_rows(raw, sample_size, SEED), os.path.join(out, "sample.csv"), single_file=True)
     return stats
 
 
 @dataclass
 class DetectorRun:
-    out: str
-    prepared: DataFrame
+    """A trained detector with what its reports need."""
+
     split: DataFrame
-    folded: DataFrame
-    rows: DataFrame
-    search: object
+    search: GridSearch
     cv: DataFrame
     best_c: float
     best_score: float
-    features: object
+    features: FittedFeatures
     beta: list
     model: PipelineModel
     model_path: str
 
 
-def train_detector(raw: DataFrame, cfg: RunConfig, out: str) -> DetectorRun:
+def training_folds(raw: DataFrame, sample_size: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The prepared log split into train and test rows, and its train rows dealt into folds."""
+    prepared = cut_lineage(prepare_requests(raw))
+    if sample_size is not None:
+        prepared = cut_lineage(stratified_subsample(prepared, sample_size, SEED))
+    split = cut_lineage(train_test_split(prepared, TEST_SHARE, SEED))
+    return split, cut_lineage(stratified_kfold(split, FOLDS))
+
+
+def train_detector(raw: DataFrame, out: str, balanced: bool = True, lexical: bool = False, sample_size: int | None = None) -> DetectorRun:
     """Split, grid-search with k-fold cross-validation, refit the best C on all
-    training rows and save the model. Writes the split summary, grid results,
-    best parameters and the model folder."""
+    training rows and save the model.
+
+    ``balanced`` weighs both classes alike; ``lexical`` adds the lexical features to
+    the grams; ``sample_size`` first draws so many prepared rows. Writes the split
+    summary, grid results, best parameters, the model folder and its coefficients.
+    """
     spark = raw.sparkSession
-    prepared, _ = prepared_and_rejected(raw, cfg)
-    prepared = cut_lineage(prepared)
-    if cfg.data.sample_size is not None:
-        prepared = cut_lineage(stratified_subsample(prepared, cfg.data.sample_size, cfg.data.random_state, cfg.data.stratify))
-    split = cut_lineage(train_test_split(prepared, cfg.data.test_size, cfg.data.random_state, cfg.data.stratify))
-    write_json_document(split_summary(split, cfg.data.random_state), os.path.join(out, "split_summary.json"))
-    folded = cut_lineage(stratified_kfold(split, cfg.model.cv_folds))
-    rows = training_rows(folded, cfg.features)
-    search = grid_search(rows, cfg.features, cfg.model)
+    split, folded = training_folds(raw, sample_size)
+    write_json_document(split_summary(split, SEED), os.path.join(out, "split_summary.json"))
+    search = grid_search(training_rows(folded), balanced=balanced, lexical=lexical)
     cv = cv_results(search, spark)
     write_csv(cv, os.path.join(out, "cv_results.csv"), single_file=True)
-    from reqsift.operators.training import best_c as pick_best
-
-    best, best_score = pick_best(search)
+    best, best_score = best_c(search)
     with open_text(os.path.join(out, "best_params.json")) as fh:
         fh.write(json.dumps({"classifier__C": best}))
     fit = search.fits[ALL_TRAIN]
-    vectors = cut_lineage(vectorize_without_grams(fit.features, rows).select("request_id", "y", "features"))
-    lr, beta = fit_logistic(vectors, best, fit.weights, cfg.model)
+    lr, beta = fit_logistic(search.counted.vectors(fit.features), best, fit.weights)
     model = detector_model(fit.features, lr)
     model_path = os.path.join(out, "model")
     model.write().save(model_path)
-    return DetectorRun(out, prepared, split, folded, rows, search, cv, best, best_score, fit.features, list(beta), model, model_path)
+    run = DetectorRun(split, search, cv, best, best_score, fit.features, list(beta), model, model_path)
+    write_table(coefficients(run), os.path.join(out, "coefficients"))
+    return run
 
 
 class open_text:
@@ -156,14 +156,14 @@ def score_requests(run: DetectorRun, model: PipelineModel | None = None) -> Data
 
 
 def coefficients(run: DetectorRun) -> DataFrame:
-    spark = run.prepared.sparkSession
+    spark = run.split.sparkSession
     names = run.features.feature_names
     return coefficient_table(spark, names, run.beta[: len(names)])
 
 
-def evaluate_detector(run: DetectorRun, cfg: RunConfig, out: str) -> DataFrame:
+def evaluate_detector(run: DetectorRun, out: str, top_k: int = 25, chart_top_k: int = 15) -> DataFrame:
     """Score the holdout with the saved model and write every evaluation report."""
-    spark = run.prepared.sparkSession
+    spark = run.split.sparkSession
     model = PipelineModel.load(run.model_path)
     scored = cut_lineage(score_requests(run, model).withColumn("model_version", F.lit("detector")))
     by = ["model_version"]
@@ -172,15 +172,16 @@ def evaluate_detector(run: DetectorRun, cfg: RunConfig, out: str) -> DataFrame:
     matrix = ev.confusion_matrix(scored, by)
     write_table(matrix, os.path.join(out, "confusion_matrix"))
     write_table(ev.confusion_normalized(matrix, by), os.path.join(out, "confusion_normalized"))
+    write_table(ev.classification_report(scored, by), os.path.join(out, "classification_report"))
     write_table(ev.roc_curve(scored, by), os.path.join(out, "roc_curve"))
     write_table(ev.score_histogram(scored, by), os.path.join(out, "score_histogram"))
-    review = misclassified(scored, run.prepared)
+    review = misclassified(scored, run.split)
     write_error_csvs(review, out)
-    top = top_coefficients(coefficients(run), cfg.model.top_k).select("feature", "coefficient", "abs_coefficient", "direction")
+    top = top_coefficients(coefficients(run), top_k).select("feature", "coefficient", "abs_coefficient", "direction")
     top_path = os.path.join(out, "top_coefficients.csv")
     write_csv(top, top_path, single_file=True)
     back = read_csv(spark, top_path, "feature string, coefficient double, abs_coefficient double, direction string")
-    write_table(top_coefficients_by_direction(back, cfg.model.chart_top_k), os.path.join(out, "top_coefficients_chart"))
+    write_table(top_coefficients_by_direction(back, chart_top_k), os.path.join(out, "top_coefficients_chart"))
     metrics = ev.binary_metrics(scored, by).join(ev.roc_auc(scored, by), by)
     return metrics.select("accuracy", "precision", "recall", "f1", "roc_auc")
 
@@ -234,14 +235,14 @@ def write_error_csvs(review: DataFrame, out: str) -> None:
 _RUNS: dict = {}
 
 
-def fitted_run(spark: SparkSession, folder: str, cfg: RunConfig, name: str = "http_requests") -> DetectorRun:
-    """The trained detector for ``folder`` and ``cfg``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), name, cfg)
-    run = _RUNS.get(key)
-    if run is None:
-        out = run_folder(spark, "train_detector")
-        t0 = time.perf_counter()
-        run = train_detector(read_requests(spark, folder, name), cfg, out)
-        run.train_seconds = time.perf_counter() - t0
-        _RUNS[key] = run
-    return run
+def fitted_run(spark: SparkSession, folder: str, **choices) -> DetectorRun:
+    """The detector trained on the log in ``folder`` with the ``choices`` of :func:`train_detector`.
+
+    Fitted once per session for the same files; a changed file means a new fit.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(folder, "http_requests"))
+    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime")).first()  # reads no content
+    key = (spark.sparkContext.applicationId, folder, tuple(state), tuple(sorted(choices.items())))
+    if key not in _RUNS:
+        _RUNS[key] = train_detector(read_requests(spark, folder), run_folder(spark, "train_detector"), **choices)
+    return _RUNS[key]

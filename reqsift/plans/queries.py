@@ -14,7 +14,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsift.config import FeatureConfig, ModelConfig, RunConfig
 from reqsift.operators import evaluation as ev
 from reqsift.operators import profiling as pr
 from reqsift.operators import prepare as prep
@@ -24,17 +23,13 @@ from reqsift.operators.explain import top_coefficients as top_coefs
 from reqsift.operators.explain import top_coefficients_by_direction as top_by_direction
 from reqsift.operators.features import request_features as features_of
 from reqsift.operators.features import with_features
-from reqsift.operators.training import ALL_TRAIN, fit_logistic, score_with
+from reqsift.operators.training import ALL_TRAIN, count_grams, fit_logistic, fit_vocabularies, fold_fits, score_with, training_rows
 from reqsift.plans import detector as det
 from reqsift.session import cut_lineage, run_folder
 from reqsift.sources.csv import read_csv, write_csv
 from reqsift.sources.reports import read_json_document, write_json_document, write_table
 from reqsift.sources.tables import read_requests, read_table
 
-DEFAULT = RunConfig()
-UNWEIGHTED = RunConfig(model=ModelConfig(class_weight=None))
-WITH_LEXICAL = RunConfig(features=FeatureConfig(include_numeric=True))
-
 
 # ---------------------------------------------------------------- cleaning
 
@@ -67,7 +62,7 @@ def validate_labels(spark: SparkSession, folder: str, strict: bool = False) -> D
 def prepare_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The clean request table, written as Parquet next to its quarantine table."""
     out = run_folder(spark, "prepare_requests")
-    return det.write_prepared(_raw(spark, folder), DEFAULT, out)
+    return det.write_prepared(_raw(spark, folder), out)
 
 
 def label_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +163,7 @@ def json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and profile the log with every side output; returns the statistics row."""
-    return det.profile_requests(_raw(spark, folder), DEFAULT, run_folder(spark, "profile_requests"))
+    return det.profile_requests(_raw(spark, folder), run_folder(spark, "profile_requests"))
 
 
 # ---------------------------------------------------------------- logged model scores
@@ -302,40 +297,34 @@ def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     return _grams(spark, folder, "word")
 
 
-def _vocabulary(spark, folder, max_features):
-    arrays = vz.with_grams(_prepared(spark, folder).select("request_id", "raw_request")).cache()
-    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats_from_arrays(arrays), 10, max_features))
-    arrays.unpersist()
-    if vocab.limit(1).count() == 0:
+def _vocabulary(prepared, max_features):
+    rows = vz.with_grams(prepared.select("request_id", "raw_request"))
+    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats(rows), 10, max_features))
+    if vocab.isEmpty():
         raise ValueError("the n-gram vocabulary is empty")
     return vocab
 
 
 def ngram_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return _vocabulary(spark, folder, 300)
+    return _vocabulary(_prepared(spark, folder), 300)
 
 
 def ngram_vocabulary_uncapped(spark: SparkSession, folder: str) -> DataFrame:
-    return _vocabulary(spark, folder, None)
+    return _vocabulary(_prepared(spark, folder), None)
 
 
-def _vocab_idf(spark, folder, prepared=None):
-    prepared = prepared if prepared is not None else cut_lineage(_prepared(spark, folder))
-    arrays = vz.with_grams(prepared.select("request_id", "raw_request")).cache()
-    counts = vz.gram_counts(arrays)
-    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats_from_arrays(arrays), 10, 300))
-    n = prepared.count()
-    return prepared, counts, vocab.withColumn("idf", vz.idf_value(n, F.col("df")))
+def _prepared_and_idf(spark, folder):
+    prepared = cut_lineage(_prepared(spark, folder))
+    return prepared, _vocabulary(prepared, 300).withColumn("idf", vz.idf_value(prepared.count(), F.col("df")))
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, vocab = _vocab_idf(spark, folder)
-    return vocab.select("gram", "idf")
+    return _prepared_and_idf(spark, folder)[1].select("gram", "idf")
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    _, counts, vocab = _vocab_idf(spark, folder)
-    return vz.tfidf_long(counts, cut_lineage(vocab))
+    prepared, vocab = _prepared_and_idf(spark, folder)
+    return vz.tfidf_long(vz.with_grams(prepared.select("request_id", "raw_request")), vocab)
 
 
 def method_one_hot(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,10 +341,9 @@ def max_abs_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The design matrix in long form (TF-IDF block, then method block), fitted on all prepared rows."""
-    prepared, counts, vocab = _vocab_idf(spark, folder)
-    vocab = cut_lineage(vocab)
+    prepared, vocab = _prepared_and_idf(spark, folder)
     m = vocab.count()
-    tfidf = vz.tfidf_long(counts, vocab).select(
+    tfidf = vz.tfidf_long(vz.with_grams(prepared.select("request_id", "raw_request")), vocab).select(
         "request_id", F.col("index").alias("position"), F.concat(F.lit("tfidf__"), "gram").alias("feature"), "value"
     )
     methods = vz.one_hot_long(prepared, vz.method_categories(prepared), offset=m).select(
@@ -366,21 +354,15 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def fold_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary refitted from each fold's fit rows."""
-    run = det.fitted_run(spark, folder, DEFAULT)
-    rows = []
-    for f, fit in sorted(run.search.fits.items()):
-        if f == ALL_TRAIN:
-            continue
-        rows += [(f, g, i) for i, g in enumerate(fit.features.vocabulary)]
-    vocab = spark.createDataFrame(rows, "fold int, gram string, index int")
-    own = vz.gram_stats_from_arrays(run.rows, "_grams", by=("fold",))
-    totals = own.groupBy("gram").agg(F.sum("df").alias("t_df"), F.sum("tf").alias("t_tf"))
-    joined = vocab.join(totals, "gram").join(own, ["fold", "gram"], "left")
-    return joined.select(
-        "fold", "gram", "index",
-        (F.col("t_df") - F.coalesce("df", F.lit(0))).cast("long").alias("df"),
-        (F.col("t_tf") - F.coalesce("tf", F.lit(0))).cast("long").alias("tf"),
-    )
+    _, folded = det.training_folds(_raw(spark, folder))
+    vocab = fit_vocabularies(training_rows(folded), list(range(det.FOLDS)))
+    return vocab.filter(F.col("fit") != ALL_TRAIN).withColumnRenamed("fit", "fold")
+
+
+def score_drift_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and share of predicted attacks per deployed model and UTC day of capture."""
+    scores = read_table(spark, folder, "request_scores").select("model_version", "request_id", "score")
+    return ev.score_drift(scores, read_table(spark, folder, "http_requests").select("request_id", "logged_at"))
 
 
 # ---------------------------------------------------------------- training
@@ -393,51 +375,55 @@ CV_COLUMNS = (
 
 def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic regression (C = 1) on all labelled prepared rows."""
-    prepared = cut_lineage(_prepared(spark, folder).filter(F.col("y").isin(0, 1)))
-    rows = prepared.withColumn("fold", F.lit(0))
-    from reqsift.operators.training import fold_fits, training_rows, vectorize_without_grams
-
-    rows = training_rows(rows, DEFAULT.features)
-    fit = fold_fits(rows, [], DEFAULT.features, True)[ALL_TRAIN]
-    vectors = cut_lineage(vectorize_without_grams(fit.features, rows).select("request_id", "y", "features"))
-    _, beta = fit_logistic(vectors, 1.0, fit.weights, DEFAULT.model)
+    rows = training_rows(cut_lineage(_prepared(spark, folder)).withColumn("fold", F.lit(0)))
+    fits = fold_fits(rows, [])
+    fit = fits[ALL_TRAIN]
+    _, beta = fit_logistic(count_grams(rows, fits).vectors(fit.features), 1.0, fit.weights)
     names = fit.features.feature_names
     out = [(i, n, float(b)) for i, (n, b) in enumerate(zip(names, beta))] + [(-1, "intercept", float(beta[-1]))]
     return spark.createDataFrame(out, "position int, feature string, coefficient double")
 
 
 def grid_search_cv(spark: SparkSession, folder: str) -> DataFrame:
-    return det.fitted_run(spark, folder, DEFAULT).search.metrics
+    return det.fitted_run(spark, folder).search.metrics
 
 
 def cv_results(spark: SparkSession, folder: str) -> DataFrame:
-    return det.fitted_run(spark, folder, DEFAULT).cv
+    return det.fitted_run(spark, folder).cv
 
 
 def train_detector(spark: SparkSession, folder: str) -> DataFrame:
-    return det.fitted_run(spark, folder, DEFAULT).cv.select(*CV_COLUMNS)
+    return det.fitted_run(spark, folder).cv.select(*CV_COLUMNS)
 
 
 def train_detector_unweighted(spark: SparkSession, folder: str) -> DataFrame:
-    return det.fitted_run(spark, folder, UNWEIGHTED).cv.select(*CV_COLUMNS)
+    return det.fitted_run(spark, folder, balanced=False).cv.select(*CV_COLUMNS)
 
 
 def train_detector_with_lexical(spark: SparkSession, folder: str) -> DataFrame:
-    return det.fitted_run(spark, folder, WITH_LEXICAL).cv.select(*CV_COLUMNS)
+    return det.fitted_run(spark, folder, lexical=True).cv.select(*CV_COLUMNS)
+
+
+def train_detector_subsampled(spark: SparkSession, folder: str) -> DataFrame:
+    """The search results with the sizes of the split, for the default of no subsample before training."""
+    run = det.fitted_run(spark, folder)
+    sizes = smp.split_summary(run.split).select("train_size", "test_size")
+    first, *rest = [c for c in CV_COLUMNS if c != "rank_test_roc_auc"]
+    return run.cv.crossJoin(F.broadcast(sizes)).select(first, "train_size", "test_size", *rest, "rank_test_roc_auc")  # sizes has one row
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
-    run = det.fitted_run(spark, folder, DEFAULT)
+    run = det.fitted_run(spark, folder)
     return spark.createDataFrame([(run.best_c, run.best_score)], "best_c double, best_score double")
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return det.score_requests(det.fitted_run(spark, folder, DEFAULT)).select("request_id", "y", "score", "pred")
+    return det.score_requests(det.fitted_run(spark, folder)).select("request_id", "y", "score", "pred")
 
 
 def model_persist(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout scores from the model in memory and from the saved folder loaded in a new session."""
-    run = det.fitted_run(spark, folder, DEFAULT)
+    run = det.fitted_run(spark, folder)
     test_path = os.path.join(run_folder(spark, "model_persist"), "test_rows")
     write_table(det.test_rows(run).select("request_id", "method", "url", "body", "raw_request", "y"), test_path)
     before = score_with(run.model, spark.read.parquet(test_path), keep=("request_id",))
@@ -452,12 +438,12 @@ def model_persist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coefficient_table(spark: SparkSession, folder: str) -> DataFrame:
-    return det.coefficients(det.fitted_run(spark, folder, DEFAULT)).select("feature", "coefficient", "abs_coefficient")
+    return det.coefficients(det.fitted_run(spark, folder)).select("feature", "coefficient", "abs_coefficient")
 
 
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Top 25 per direction, written as CSV and read back."""
-    run = det.fitted_run(spark, folder, DEFAULT)
+    run = det.fitted_run(spark, folder)
     top = top_coefs(det.coefficients(run), 25).select("feature", "coefficient", "abs_coefficient", "direction")
     path = os.path.join(run_folder(spark, "top_coefficients"), "top_coefficients.csv")
     write_csv(top, path, single_file=True)
@@ -470,15 +456,15 @@ def top_coefficients_by_direction(spark: SparkSession, folder: str) -> DataFrame
 
 
 def evaluate_detector(spark: SparkSession, folder: str) -> DataFrame:
-    run = det.fitted_run(spark, folder, DEFAULT)
-    return det.evaluate_detector(run, DEFAULT, run_folder(spark, "evaluate_detector"))
+    run = det.fitted_run(spark, folder)
+    return det.evaluate_detector(run, run_folder(spark, "evaluate_detector"))
 
 
 def detection_run(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, train and evaluate with every side output; one summary row."""
     profile_requests(spark, folder).collect()
-    run = det.fitted_run(spark, folder, DEFAULT)
-    metrics = det.evaluate_detector(run, DEFAULT, run_folder(spark, "detection_run")).collect()[0]
+    run = det.fitted_run(spark, folder)
+    metrics = det.evaluate_detector(run, run_folder(spark, "detection_run")).collect()[0]
     sizes = smp.split_summary(run.split).collect()[0]
     row = (sizes["train_size"], sizes["test_size"], run.best_c) + tuple(metrics[m] for m in ("accuracy", "precision", "recall", "f1", "roc_auc"))
     return spark.createDataFrame(
@@ -496,7 +482,7 @@ def live_requests_prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_live_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk scores of production traffic with the saved detector, written as a table."""
-    run = det.fitted_run(spark, folder, DEFAULT)
+    run = det.fitted_run(spark, folder)
     model = PipelineModel.load(run.model_path)
     scores = score_with(model, live_requests_prepared(spark, folder), keep=("request_id",))
     return write_table(scores, os.path.join(run_folder(spark, "score_live_requests"), "scores"))

@@ -1,7 +1,6 @@
 import itertools
 import random
 
-import numpy as np
 import pytest
 
 from reqsift.operators import evaluation as ev
@@ -42,27 +41,26 @@ def test_auc_matches_pairwise_count_with_ties(spark):
     assert got["c"] is None
 
 
-def _roc_reference(y, s):
-    order = np.argsort(-np.asarray(s), kind="mergesort")
-    y = np.asarray(y)[order]
-    s = np.asarray(s)[order]
-    idx = np.r_[np.where(np.diff(s))[0], len(y) - 1]
-    tps = np.cumsum(y)[idx]
-    fps = 1 + idx - tps
-    thresholds = s[idx]
-    keep = np.where(np.r_[True, np.logical_or(np.diff(fps, 2), np.diff(tps, 2)), True])[0]
-    fps, tps, thresholds = fps[keep], tps[keep], thresholds[keep]
-    return np.r_[np.inf, thresholds], np.r_[0, fps] / fps[-1], np.r_[0, tps] / tps[-1]
+def _curve_by_counting(rows):
+    """For each threshold, count the rows at or above it; drop points where neither step changes."""
+    scores = sorted({s for _, s in rows}, reverse=True)
+    above = [tuple(sum(s >= t and y == side for y, s in rows) for side in (0, 1)) for t in scores]
+    steps = [(b[0] - a[0], b[1] - a[1]) for a, b in zip([(0, 0), *above], above)]
+    last = len(scores) - 1
+    kept = [i for i in range(len(scores)) if i in (0, last) or steps[i] != steps[i + 1]]
+    negatives, positives = above[-1]
+    return [(float("inf"), 0.0, 0.0)] + [(scores[i], above[i][0] / negatives, above[i][1] / positives) for i in kept]
 
 
-def test_roc_curve_matches_reference_algorithm(spark):
+def test_roc_curve_matches_counts_at_every_threshold(spark):
     rng = random.Random(3)
     rows = [("a", int(rng.random() < 0.5), round(rng.random(), 1)) for _ in range(400)]
+    rows += [("a", y, s) for s in (2.0, 3.0, 4.0) for y in (0, 1)]  # equal steps: the middle ones go
     got = ev.roc_curve(_scored(spark, rows), ["g"], buckets=4).orderBy("point").collect()
-    th, fpr, tpr = _roc_reference([y for _, y, _ in rows], [s for _, _, s in rows])
-    assert [r["point"] for r in got] == list(range(len(th)))
-    assert np.allclose([r["threshold"] for r in got], th)
-    assert np.allclose([r["fpr"] for r in got], fpr) and np.allclose([r["tpr"] for r in got], tpr)
+    expected = _curve_by_counting([(y, s) for _, y, s in rows])
+    assert [r["point"] for r in got] == list(range(len(expected)))
+    for r, point in zip(got, expected):
+        assert (r["threshold"], r["fpr"], r["tpr"]) == pytest.approx(point)
 
 
 def test_binned_auc_is_close(spark):
@@ -93,3 +91,12 @@ def test_histogram_edges_and_constant_data(spark):
     assert a == [1, 1, 1, 2]
     assert [r["count"] for r in b] == [0, 0, 3, 0] and b[0]["lower"] == 2.5 and b[-1]["upper"] == 3.5
     assert sum(r["count"] for r in out if r["y"] == 1) == 0 and len(out) == 16
+
+
+def test_score_drift_counts_each_known_score_once(spark):
+    scores = [("v1", 1, 0.5), ("v1", 1, 0.5), ("v1", 2, 0.75), ("v1", 3, None), ("v1", 4, float("nan")), ("v1", 99, 1.0), ("v2", 5, 0.25)]
+    requests = [(i, f"2026-02-0{1 + i // 5} 23:30:00") for i in (1, 1, 2, 3, 4, 5)]
+    logged = spark.createDataFrame(requests, "request_id long, at string").selectExpr("request_id", "cast(at as timestamp) as logged_at")
+    out = ev.score_drift(spark.createDataFrame(scores, "model_version string, request_id long, score double"), logged)
+    got = {(r["model_version"], str(r["capture_day"])): tuple(r)[2:] for r in out.collect()}
+    assert got == {("v1", "2026-02-01"): (2, 0.625, 0.5), ("v2", "2026-02-02"): (1, 0.25, 0.0)}

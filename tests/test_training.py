@@ -1,10 +1,15 @@
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from reference_python import char_wb
 
-from reqsift.config import ModelConfig
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
-from reqsift.operators.training import fit_logistic, score_with, weights_for
+from reqsift.operators.training import ALL_TRAIN, best_c, count_grams, fit_logistic, fold_fits, grid_search, score_with, weights_for
+from reqsift.operators.vectorize import feature_pipeline
 from pyspark.sql import functions as F
 
 
@@ -43,7 +48,7 @@ def test_newton_reaches_the_penalised_optimum(spark, c):
     s = np.where(y == 1, weights[1], weights[0])
     rows = [(i, int(y[i]), Vectors.dense(x[i])) for i in range(len(y))]
     df = spark.createDataFrame(rows, ["request_id", "y", "features"]).repartition(3)
-    model, beta = fit_logistic(df, c, weights, ModelConfig())
+    model, beta = fit_logistic(df, c, weights)
     expected = _numpy_optimum(x, y, s, c)
     assert np.allclose(beta, expected, rtol=1e-6, atol=1e-8)
     p = 1 / (1 + np.exp(-x @ beta))
@@ -66,3 +71,47 @@ def test_newton_design_is_weighted(spark):
     design = design_arrays(df, F.lit(1.0))
     beta, passes = newton_logistic(design, 1.0, 2)
     assert passes >= 2 and beta[0] > 0
+
+
+@pytest.fixture(scope="module")
+def requests(spark):
+    """Requests invented for the test: attacks mostly carry a keyword that benign ones lack."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(240):
+        y = i % 2
+        words = rng.choices(["shop", "cart", "item", "page"], k=3) + (["union select"] if y and rng.random() < 0.9 else [])
+        text = " ".join(words)
+        rows.append((i, rng.choice(["GET", "POST"]), text, "", text, y, i // 2 % 3))
+    schema = "request_id long, method string, url string, body string, raw_request string, y int, fold int"
+    return rows, spark.createDataFrame(rows, schema).cache()
+
+
+def test_each_fold_learns_its_features_from_the_other_folds(requests):
+    rows, df = requests
+    fits = fold_fits(df, [0, 1, 2], max_features=20)
+    for fold in (0, 1, 2, ALL_TRAIN):
+        texts = [char_wb(r[4]) for r in rows if r[6] != fold]
+        tf, dfs = Counter(g for t in texts for g in t), Counter(g for t in texts for g in set(t))
+        top = sorted((g for g in tf if dfs[g] >= 10), key=lambda g: (-tf[g], g))[:20]
+        features = fits[fold].features
+        assert features.vocabulary == sorted(top)
+        assert features.idf == pytest.approx([math.log((1 + len(texts)) / (1 + dfs[g])) + 1 for g in sorted(top)])
+
+
+@pytest.mark.parametrize("lexical", [False, True])
+def test_counted_rows_give_the_vectors_of_the_whole_pipeline(requests, lexical):
+    _, df = requests
+    fits = fold_fits(df, [0, 1, 2], lexical=lexical, max_features=20)
+    counted = count_grams(df, fits)
+    for fold in (0, ALL_TRAIN):
+        short = {r["request_id"]: r["features"].toArray() for r in counted.vectors(fits[fold].features).collect()}
+        whole = feature_pipeline(fits[fold].features).transform(df).select("request_id", "features").collect()
+        assert len(short) == len(whole) == 240
+        assert all(np.allclose(short[r["request_id"]], r["features"].toArray()) for r in whole)
+
+
+def test_grid_search_tells_attacks_apart(requests):
+    search = grid_search(requests[1], c_values=(0.1, 1.0))
+    assert search.metrics.count() == 2 * 3 * 2 * 3
+    assert best_c(search)[1] > 0.85
