@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.operators.prepare import with_label
-from reqsift.operators.ranking import ordered_scan
-from reqsift.session import broadcast_small
+from reqsift.operators.ranking import ordered_scan, value_bucket
+from reqsift.session import broadcast_small, cut_lineage
 
 SCORE_BUCKETS = 1024
 
@@ -81,16 +81,14 @@ def binary_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _score_points(scored: DataFrame, by: list[str], buckets: int) -> DataFrame:
-    """One row per group and distinct score: ``pos, neg`` and a range bucket of the score."""
-    points = scored.groupBy(*by, "score").agg(
+    """One row per group and distinct score: ``pos, neg`` and a bucket of the score.
+
+    The table is small beside the score log, which is read only once to build it.
+    """
+    points = scored.groupBy(*by, F.col("score").cast("double").alias("score")).agg(
         F.sum("y").cast("long").alias("pos"), F.sum(1 - F.col("y")).cast("long").alias("neg")
     )
-    ranges = points.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("score") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))
-    )
-    return points.join(broadcast_small(ranges), by).withColumn("_bucket", bucket.cast("int")).drop("_lo", "_hi")
+    return value_bucket(cut_lineage(points), "score", buckets)
 
 
 def roc_auc(scored: DataFrame, by: list[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
@@ -110,33 +108,21 @@ def roc_auc(scored: DataFrame, by: list[str], buckets: int = SCORE_BUCKETS) -> D
     ).select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("roc_auc")).alias("roc_auc"))
 
 
-def roc_auc_binned(scored: DataFrame, by: list[str], bins: int = 10_000) -> DataFrame:
-    """Approximate ROC AUC from ``bins`` equal-width score bins per group.
+def roc_auc_approx(scored: DataFrame, by: list[str], points: int = 1000) -> DataFrame:
+    """Approximate ROC AUC per group from ``points`` score quantiles of each class.
 
-    One aggregation to (group, bin) counts, then running sums over that small
-    table; pairs inside one bin count one half. Null with one class.
+    One aggregation with a fixed-size sketch per group and class. However the scores are
+    spread, the result is off by at most about ``1 / points``. Null with one class.
     """
-    ranges = scored.groupBy(*by).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    binned = scored.join(broadcast_small(ranges), by).withColumn(
-        "bin",
-        F.when(width == 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("score") - F.col("_lo")) / width * bins), F.lit(bins - 1))
-        ),
-    )
-    counts = binned.groupBy(*by, "bin").agg(
-        F.sum("y").cast("long").alias("pos"), F.sum(1 - F.col("y")).cast("long").alias("neg")
-    )
-    below = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    running = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    return running.groupBy(*by).agg(
-        (
-            F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0))
-            / (F.sum("pos").cast("double") * F.sum("neg"))
-        ).alias("_auc"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
-    ).select(*by, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_auc")).alias("roc_auc_approx"))
+    shares = [(i + 0.5) / points for i in range(points)]
+
+    def quantiles(y):
+        of_class = F.percentile_approx(F.when(F.col("y") == y, F.col("score")), shares, 10 * points)
+        entries = F.transform(of_class, lambda s: F.struct(F.lit(y).alias("y"), s.alias("score")))
+        return F.coalesce(entries, F.array().cast("array<struct<y:int,score:double>>"))
+
+    sketch = scored.groupBy(*by).agg(F.concat(quantiles(0), quantiles(1)).alias("_q"))
+    return roc_auc(sketch.select(*by, F.inline("_q")), by).withColumnRenamed("roc_auc", "roc_auc_approx")
 
 
 def _label_pred_grid(groups: DataFrame, by: list[str]) -> DataFrame:
@@ -241,7 +227,7 @@ def roc_curve(scored: DataFrame, by: list[str], buckets: int = SCORE_BUCKETS) ->
         "P", "N",
     )
     # Point numbers: rank in descending score order, again bucket by bucket.
-    flipped = kept.withColumn("_desc_bucket", F.lit(buckets - 1) - F.col("_bucket"))
+    flipped = kept.withColumn("_desc_bucket", -F.col("_bucket"))
     numbered = ordered_scan(flipped, by, "_desc_bucket", [F.col("score").desc()], rank="_desc_rank")
     def rate(num, den):
         return F.when(F.col(den) > 0, F.col(num) / F.col(den))
@@ -301,14 +287,53 @@ def score_drift(scores: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def evaluation_report(scored: DataFrame, by: list[str]) -> DataFrame:
+    """One record per group: the five metrics, ``confusion_matrix`` as [[tn, fp], [fn, tp]] and the
+    ``classification_report`` as a map from its five entries to their values."""
+    counts = confusion_counts(scored, by)
+    cells = counts.select(*by, F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"))
+    values = F.struct("entry", F.struct("precision", "recall", "f1_score", "support"))
+    report = classification_report(scored, by).groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(values)).alias("classification_report")  # five entries
+    )
+    metrics = metrics_from_counts(counts, by).join(roc_auc(scored, by), by)
+    return metrics.drop("rows").join(cells, by).join(report, by)
+
+
+def paired_outcomes(scored: DataFrame) -> DataFrame:
+    """How often each of two model versions was right on the requests that both scored.
+
+    Requests are first counted by who was right, so pairs of versions are formed once for
+    each such pattern and not for each request.
+    """
+    right = F.struct("model_version", (F.col("pred") == F.col("y")).alias("right"))
+    patterns = scored.groupBy("request_id").agg(F.array_sort(F.collect_list(right)).alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.expr(
+        "flatten(transform(p, a -> transform(filter(p, b -> b.model_version > a.model_version), b -> "
+        "struct(a.model_version AS version_a, b.model_version AS version_b, a.right AS a, b.right AS b))))"
+    )
+    a, b, n = F.col("a"), F.col("b"), F.col("n")
+
+    def requests(case: Column, name: str) -> Column:
+        return F.sum(F.when(case, n).otherwise(0)).alias(name)
+
+    return patterns.select("n", F.inline(pairs)).groupBy("version_a", "version_b").agg(
+        F.sum("n").alias("requests"),
+        requests(a & b, "both_correct"),
+        requests(a & ~b, "only_a_correct"),
+        requests(~a & b, "only_b_correct"),
+        requests(~a & ~b, "both_wrong"),
+    )
+
+
 def sorted_ids(errors: DataFrame, by: list[str], id_col: str = "request_id", out: str = "ids") -> DataFrame:
     """Ascending id arrays per group, built in two levels.
 
-    Ids are first gathered and sorted per (group, id range), and the sorted
-    pieces are then concatenated in range order, so no single task sorts all
-    ids of a group. The final array still lives in one row per group.
+    Ids are first gathered and sorted per group and bucket of near-equal size, and the
+    sorted pieces are then joined in order, so no single task sorts all ids of a group.
+    The final array still lives in one row per group.
     """
-    ranged = errors.withColumn("_range", F.floor(F.col(id_col) / F.lit(1 << 40)))
+    ranged = value_bucket(errors, id_col, out="_range")
     pieces = ranged.groupBy(*by, "_range").agg(F.array_sort(F.collect_list(id_col)).alias("_ids"))
     return pieces.groupBy(*by).agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_range", "_ids"))), lambda s: s["_ids"])).alias(out)

@@ -55,7 +55,7 @@ def quarantine(labelled: DataFrame, label_column: str = "classification") -> Dat
     """Rows whose label did not parse, with the reason: 'missing' or 'unparsed'."""
     reason = F.when(F.col(label_column).isNull(), "missing").otherwise("unparsed")
     return labelled.filter(F.col("y").isNull()).select(
-        "request_id", label_column, reason.alias("reason")
+        *[c for c in ("request_id", "row_id") if c in labelled.columns], label_column, reason.alias("reason")
     )
 
 
@@ -64,8 +64,8 @@ def normalized_method_sql(method: str = "method") -> str:
     return f"CASE WHEN `{method}` IS NULL THEN 'UNKNOWN' ELSE {py_strip(f'upper(`{method}`)')} END"
 
 
-def prepared_columns(df: DataFrame, method="method", url="url", content="content") -> DataFrame:
-    """Project a request row to ``method, url, body, raw_request`` (plus ``request_id`` and ``y``).
+def prepared_columns(df: DataFrame, method="method", url="url", content="content", keep=("request_id",)) -> DataFrame:
+    """Project a request row to ``*keep, method, url, body, raw_request`` (and ``y``, where there is one).
 
     method: null gives 'UNKNOWN', else Unicode upper-case then Python strip;
     url and body: null gives ''; raw_request: strip(url + ' ' + body).
@@ -74,7 +74,7 @@ def prepared_columns(df: DataFrame, method="method", url="url", content="content
     url_sql = f"coalesce(`{url}`, '')"
     body_sql = f"coalesce(`{content}`, '')" if content in df.columns else "''"
     raw_sql = py_strip(f"concat({url_sql}, ' ', {body_sql})")
-    cols = [F.col("request_id")]
+    cols = [F.col(c) for c in keep]
     cols += [
         F.expr(method_sql).alias("method"),
         F.expr(url_sql).alias("url"),
@@ -131,6 +131,17 @@ def require_valid_labels(rejected: DataFrame) -> None:
         raise ValueError(f"labels could not be parsed, e.g. {sample}")
 
 
+def label_conflicts(df: DataFrame) -> DataFrame:
+    """Requests with the same method and text but both labels: ``benign_requests`` and ``attack_requests`` of each.
+
+    Every request id counts once, repeated requests included.
+    """
+    rows = with_label(df.select(*PREPARE_INPUT).dropDuplicates(["request_id"]))
+    same = prepared_columns(rows.filter(F.col("y").isin(0, 1))).groupBy("method", "raw_request")
+    counts = same.agg(F.count_if(F.col("y") == 0).alias("benign_requests"), F.count_if(F.col("y") == 1).alias("attack_requests"))
+    return counts.filter((F.col("benign_requests") > 0) & (F.col("attack_requests") > 0))
+
+
 def label_spelling_audit(df: DataFrame, label_column: str = "classification") -> DataFrame:
     """Every raw spelling of the label with its parsed value and request count."""
     pairs = df.select("request_id", label_column).distinct()

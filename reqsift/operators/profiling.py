@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reqsift.config import SPECIAL_CHARACTERS, SUSPICIOUS_KEYWORDS
-from reqsift.functions.lexical import PROFILED_FEATURE_BINS, keyword_count
+from reqsift.functions.lexical import FEATURE_NAMES, PROFILED_FEATURE_BINS, keyword_count
 from reqsift.functions.text import count_literal
-from reqsift.session import broadcast_small
+from reqsift.operators.ranking import ordered_scan, value_bucket
+from reqsift.session import broadcast_small, cut_lineage
 
 
 def basic_statistics(prepared: DataFrame) -> DataFrame:
@@ -218,3 +219,38 @@ def keyword_class_counts(prepared: DataFrame, keywords=SUSPICIOUS_KEYWORDS) -> D
 def special_char_class_counts(prepared: DataFrame, chars=SPECIAL_CHARACTERS) -> DataFrame:
     """Per special character and class: occurrences in raw_request, and rows containing it."""
     return _per_item_class_counts(prepared, list(chars), lambda c: count_literal("raw_request", c), "character")
+
+
+def feature_drift(log: DataFrame, live: DataFrame) -> DataFrame:
+    """Per lexical feature: ``log_mean``, ``live_mean`` and the ``distance`` of both distributions.
+
+    The distance is the largest gap between the shares of requests at or below any value
+    (Kolmogorov-Smirnov). Entropy is compared to 9 decimals. An empty side gives a null
+    mean and no distance. Requests are counted per distinct value before anything is sorted.
+    """
+
+    def values(df, of_log, of_live):
+        pairs = [F.struct(F.lit(n).alias("feature"), _compared(n).alias("value")) for n in FEATURE_NAMES]
+        return df.select(F.inline(F.array(*pairs)), F.lit(of_log).alias("log"), F.lit(of_live).alias("live"))
+
+    both = values(log, 1, 0).union(values(live, 0, 1))
+    points = cut_lineage(both.groupBy("feature", "value").agg(F.sum("log").alias("log"), F.sum("live").alias("live")))
+    below = {"log_below": F.col("log"), "live_below": F.col("live")}
+    scanned = ordered_scan(value_bucket(points, "value"), ["feature"], "_bucket", [F.col("value")], sums=below, rank=None)
+    totals = points.groupBy("feature").agg(
+        F.sum("log").alias("n_log"),
+        F.sum("live").alias("n_live"),
+        F.try_divide(F.sum(F.col("value") * F.col("log")), F.sum("log")).alias("log_mean"),
+        F.try_divide(F.sum(F.col("value") * F.col("live")), F.sum("live")).alias("live_mean"),
+    )
+    names = log.sparkSession.createDataFrame([(n,) for n in FEATURE_NAMES], "feature string")
+
+    def share(side):
+        return F.try_divide(F.col(f"{side}_below") + F.col(side), F.col(f"n_{side}"))
+
+    gaps = scanned.join(F.broadcast(totals), "feature").groupBy("feature").agg(F.max(F.abs(share("log") - share("live"))).alias("distance"))
+    return names.join(totals, "feature", "left").join(gaps, "feature", "left").select("feature", "log_mean", "live_mean", "distance")
+
+
+def _compared(name: str) -> Column:
+    return (F.round(F.col(name), 9) if name == "entropy" else F.col(name)).cast("double")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,19 @@ def hash_bucket(key: Column, digits: int) -> Column:
     return F.conv(F.substring(key, 1, digits), 16, 10).cast("int")
 
 
+def value_bucket(df: DataFrame, value: str, buckets: int = 1024, out: str = "_bucket") -> DataFrame:
+    """Add a bucket that never decreases along the number ``value``.
+
+    The edges are approximate quantiles over ``df``, so no bucket holds much more than its
+    share of the rows however closely the values lie, as long as they differ.
+    """
+    shares = [i / buckets for i in range(1, buckets)]
+    edges = {e for e in df.approxQuantile(value, shares, 1 / (4 * buckets)) if math.isfinite(e)}
+    splits = [-math.inf, *sorted(edges or {0.0}), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol=out, handleInvalid="keep").transform(df)
+    return bucketed.withColumn(out, F.col(out).cast("int"))
+
+
 def ordered_scan(
     df: DataFrame,
     by: list[str],

@@ -38,7 +38,7 @@ from reqsift.operators.training import (
 from reqsift.operators.vectorize import FittedFeatures
 from reqsift.session import cut_lineage, run_folder
 from reqsift.sources.csv import read_csv, write_csv
-from reqsift.sources.reports import write_json_document, write_table
+from reqsift.sources.reports import read_json_document, write_json_document, write_table
 from reqsift.sources.tables import read_requests, table_path
 
 SEED = 42
@@ -167,23 +167,33 @@ def evaluate_detector(run: DetectorRun, out: str, top_k: int = 25, chart_top_k:
     model = PipelineModel.load(run.model_path)
     scored = cut_lineage(score_requests(run, model).withColumn("model_version", F.lit("detector")))
     by = ["model_version"]
-    summary = evaluation_summary(scored, by)
-    write_json_document(summary, os.path.join(out, "evaluation.json"))
-    matrix = ev.confusion_matrix(scored, by)
-    write_table(matrix, os.path.join(out, "confusion_matrix"))
-    write_table(ev.confusion_normalized(matrix, by), os.path.join(out, "confusion_normalized"))
-    write_table(ev.classification_report(scored, by), os.path.join(out, "classification_report"))
-    write_table(ev.roc_curve(scored, by), os.path.join(out, "roc_curve"))
-    write_table(ev.score_histogram(scored, by), os.path.join(out, "score_histogram"))
-    review = misclassified(scored, run.split)
-    write_error_csvs(review, out)
+    report = write_evaluation(scored, run.split, by, out)
     top = top_coefficients(coefficients(run), top_k).select("feature", "coefficient", "abs_coefficient", "direction")
     top_path = os.path.join(out, "top_coefficients.csv")
     write_csv(top, top_path, single_file=True)
     back = read_csv(spark, top_path, "feature string, coefficient double, abs_coefficient double, direction string")
     write_table(top_coefficients_by_direction(back, chart_top_k), os.path.join(out, "top_coefficients_chart"))
-    metrics = ev.binary_metrics(scored, by).join(ev.roc_auc(scored, by), by)
-    return metrics.select("accuracy", "precision", "recall", "f1", "roc_auc")
+    return report.select("accuracy", "precision", "recall", "f1", "roc_auc")
+
+
+def write_evaluation(scored: DataFrame, requests: DataFrame, by: list[str], out: str) -> DataFrame:
+    """Write every evaluation table of ``scored`` under ``out``; returns the reports as read from their JSON document.
+
+    The ids of false positives and false negatives go to tables of their own, which may
+    be of any length; ``requests`` gives the errors' text for the review CSVs.
+    """
+    report = ev.evaluation_report(scored, by)
+    path = os.path.join(out, "evaluation.json")
+    write_json_document(report, path)
+    for kind in ("false_positive", "false_negative"):
+        write_table(ev.error_rows(scored, kind).select(*by, "request_id"), os.path.join(out, f"{kind}_ids"))
+    matrix = ev.confusion_matrix(scored, by)
+    write_table(matrix, os.path.join(out, "confusion_matrix"))
+    write_table(ev.confusion_normalized(matrix, by), os.path.join(out, "confusion_normalized"))
+    write_table(ev.roc_curve(scored, by), os.path.join(out, "roc_curve"))
+    write_table(ev.score_histogram(scored, by), os.path.join(out, "score_histogram"))
+    write_error_csvs(misclassified(scored, requests), out)
+    return read_json_document(scored.sparkSession, path, report.schema)
 
 
 def evaluation_summary(scored: DataFrame, by: list[str]) -> DataFrame:

@@ -70,6 +70,11 @@ def label_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
     return prep.label_spelling_audit(_raw(spark, folder))
 
 
+def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that look the same to the detector but carry both labels."""
+    return prep.label_conflicts(_raw(spark, folder))
+
+
 # ---------------------------------------------------------------- lexical features
 
 def request_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +190,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_auc_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.roc_auc_binned(_scored(spark, folder), BY_VERSION)
+    return ev.roc_auc_approx(_scored(spark, folder), BY_VERSION)
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,12 +235,29 @@ def false_negatives(spark: SparkSession, folder: str) -> DataFrame:
     return ev.error_rows(_scored(spark, folder), "false_negative").select("model_version", "request_id", "score")
 
 
+def _misjudged_requests(spark, folder, scored):
+    """The prepared text of the requests that some model version got wrong, and of no others."""
+    wrong = scored.filter(F.col("pred") != F.col("y")).select("request_id").distinct()
+    raw = _raw(spark, folder).select(*prep.PREPARE_INPUT).join(wrong, "request_id", "left_semi")
+    return prep.prepared_columns(raw.dropDuplicates(["request_id"]))
+
+
+def evaluate_deployed_models(spark: SparkSession, folder: str) -> DataFrame:
+    """One evaluation record per deployed model from its logged scores, with every evaluation table written."""
+    scored = cut_lineage(_scored(spark, folder))
+    out = run_folder(spark, "evaluate_deployed_models")
+    return det.write_evaluation(scored, _misjudged_requests(spark, folder, scored), BY_VERSION, out)
+
+
+def compare_deployed_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of model versions: how often both, one or neither was right on the requests that both scored."""
+    return ev.paired_outcomes(_scored(spark, folder))
+
+
 def misclassified_review(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of every model version with their cleaned request text; written as two CSVs."""
-    raw = _raw(spark, folder)
-    requests = prep.prepared_columns(raw.select(*prep.PREPARE_INPUT).dropDuplicates(["request_id"]))
-    review = det.misclassified(ev.scored_set(read_table(spark, folder, "request_scores"), raw), requests)
-    review = cut_lineage(review)
+    scored = cut_lineage(_scored(spark, folder))
+    review = cut_lineage(det.misclassified(scored, _misjudged_requests(spark, folder, scored)))
     det.write_error_csvs(review, run_folder(spark, "misclassified_review"))
     return review
 
@@ -475,9 +497,13 @@ def detection_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_requests_prepared(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct live requests with method, url, body and raw_request normalised."""
-    live = read_requests(spark, folder, "live_requests").select("request_id", "method", "url", "content")
-    live = live.dropDuplicates(["request_id"])
-    return prep.prepared_columns(live)
+    return _distinct_requests(spark, folder, "live_requests")
+
+
+def _distinct_requests(spark, folder, table, *more):
+    """Every request id of ``table`` once, prepared, with the columns ``more``."""
+    rows = read_requests(spark, folder, table).select("request_id", "method", "url", "content", *more)
+    return prep.prepared_columns(rows.dropDuplicates(["request_id"]), keep=("request_id", *more))
 
 
 def score_live_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,6 +514,28 @@ def score_live_requests(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(scores, os.path.join(run_folder(spark, "score_live_requests"), "scores"))
 
 
+def live_attack_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions (equal cookies; requests without one form a single session) that sent suspected attacks, written as a table."""
+    model = PipelineModel.load(det.fitted_run(spark, folder).model_path)
+    live = _distinct_requests(spark, folder, "live_requests", "cookie", "logged_at")
+    scores = score_with(model, live, keep=("cookie", "logged_at"))
+    flagged_at = F.when(F.col("pred") == 1, F.col("logged_at"))
+    sessions = scores.groupBy("cookie").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("pred") == 1).alias("flagged"),
+        F.max("score").alias("max_score"),
+        F.min(flagged_at).alias("first_flagged_at"),
+        F.max(flagged_at).alias("last_flagged_at"),
+    )
+    return write_table(sessions.filter(F.col("flagged") > 0), os.path.join(run_folder(spark, "live_attack_sessions"), "sessions"))
+
+
+def live_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each lexical feature of production traffic has moved from the labelled log."""
+    log, live = (with_features(_distinct_requests(spark, folder, t)) for t in ("http_requests", "live_requests"))
+    return pr.feature_drift(log, live)
+
+
 PREPARED_SCHEMA = "request_id bigint, method string, url string, body string, raw_request string, y int"
 
 

@@ -9,7 +9,7 @@ written quoted, which keeps it apart from a null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqsift.config import MISSING_TOKENS
@@ -20,6 +20,9 @@ from reqsift.sources.tables import null_tokens
 # null), while a quoted empty cell stays an empty string.
 _NULL_MARK = "\u0000"
 
+# Where a record stands: its file, the block of the file that one task reads, and its place there.
+FILE_ORDER = ("_file", "_block", "_pos")
+
 
 def _reader(spark: SparkSession):
     return (
@@ -53,18 +56,35 @@ def header_table(spark: SparkSession, path: str, first_as_label: bool = True) ->
     return spark.createDataFrame(list(enumerate(names, start=1)), "position int, name string")
 
 
-def read_request_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS, first_as_label: bool = True, with_order: bool = False) -> DataFrame:
+def read_request_csv(
+    spark: SparkSession, path: str, tokens=MISSING_TOKENS, first_as_label: bool = True, with_order: bool = False, line_breaks: bool = True
+) -> DataFrame:
     """Read every CSV part file under ``path`` as string columns.
 
     The header is cleaned (:func:`clean_header`), and empty cells and cells
     equal to a missing-value token become null. With ``with_order`` the rows
-    carry ``_file`` and ``_pos``, their order in the files.
+    carry ``_file``, ``_block`` and ``_pos``, their order in the files. Files whose
+    cells hold no line breaks may be read with ``line_breaks=False``; many tasks then
+    share a large file.
+    """
+    raw = _reader(spark).option("multiLine", line_breaks).csv(path)
+    names = clean_header(raw.columns, first_as_label)
+    if not with_order:
+        return null_tokens(raw.toDF(*names), names, tokens)
+    order = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    return null_tokens(raw.select("*", *order).toDF(*names, *FILE_ORDER), names, tokens)
+
+
+def with_row_id(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``row_id``, a record's position among all ``records``, files in name order, counted from 0.
+
+    Both carry ``FILE_ORDER`` from the same materialised read. Only one line per file
+    block is put in order, never the records.
     """
-    raw = _reader(spark).csv(path)
-    df = raw.toDF(*clean_header(raw.columns, first_as_label))
-    if with_order:
-        df = df.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
-    return null_tokens(df, [c for c in df.columns if c not in ("_file", "_pos")], tokens)
+    blocks = records.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(starts, ["_file", "_block"]).withColumn("row_id", F.col("_pos") + F.col("_shift")).drop("_shift")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

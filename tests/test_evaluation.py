@@ -63,12 +63,38 @@ def test_roc_curve_matches_counts_at_every_threshold(spark):
         assert (r["threshold"], r["fpr"], r["tpr"]) == pytest.approx(point)
 
 
-def test_binned_auc_is_close(spark):
+@pytest.mark.parametrize("spread", [1, 12])  # 12: most scores are packed near 0
+def test_approximate_auc_is_close(spark, spread):
     rng = random.Random(5)
-    rows = [("a", int(rng.random() < 0.3), rng.random()) for _ in range(2000)]
-    exact = ev.roc_auc(_scored(spark, rows), ["g"]).first()["roc_auc"]
-    approx = ev.roc_auc_binned(_scored(spark, rows), ["g"]).first()["roc_auc_approx"]
-    assert abs(exact - approx) <= 0.01
+    rows = [("a", int(rng.random() < 0.3), rng.random() ** spread) for _ in range(2000)] + [("b", 1, 0.5)]
+    exact = _pairwise_auc([s for g, y, s in rows if g == "a" and y], [s for _, y, s in rows if not y])
+    approx = {r["g"]: r["roc_auc_approx"] for r in ev.roc_auc_approx(_scored(spark, rows), ["g"]).collect()}
+    assert abs(exact - approx["a"]) <= 0.003 and approx["b"] is None
+    assert {r["g"]: r["roc_auc"] for r in ev.roc_auc(_scored(spark, rows), ["g"]).collect()} == {"a": pytest.approx(exact, abs=1e-12), "b": None}
+
+
+def test_paired_outcomes_count_common_requests(spark):
+    rng = random.Random(11)
+    rows = [(v, i, i % 2, rng.choice([0, 1])) for v in ("m1", "m2", "m3") for i in range(60) if rng.random() < 0.7]
+    expected = {}
+    for (v, i, y, p), (w, j, _, q) in itertools.product(rows, rows):
+        if v < w and i == j:
+            case = expected.setdefault((v, w), [0, 0, 0, 0, 0])
+            case[0] += 1
+            case[{(True, True): 1, (True, False): 2, (False, True): 3, (False, False): 4}[p == y, q == y]] += 1
+    got = ev.paired_outcomes(spark.createDataFrame(rows, "model_version string, request_id long, y int, pred int")).collect()
+    assert {tuple(r)[:2]: list(r)[2:] for r in got} == expected
+
+
+def test_report_holds_matrix_and_entries_and_ids_are_sorted(spark):
+    rows = [("a", 1, 0.2), ("a", 0, 0.1), ("a", 0, 0.9), ("a", 0, 0.8), ("b", 1, 0.7)]
+    report = {r["g"]: r for r in ev.evaluation_report(_scored(spark, rows), ["g"]).collect()}
+    assert report["a"]["confusion_matrix"] == [[1, 2], [1, 0]] and report["b"]["confusion_matrix"] == [[0, 0], [0, 1]]
+    assert set(report["a"]["classification_report"]) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+    assert report["a"]["classification_report"]["accuracy"]["support"] == 4
+    assert report["b"]["roc_auc"] is None and report["b"]["classification_report"]["1"]["f1_score"] == report["b"]["f1"] == 1.0
+    many = spark.range(5000).selectExpr("'a' as g", "(id * 7919) % 5000 as request_id")
+    assert ev.sorted_ids(many, ["g"]).first()["ids"] == list(range(5000))
 
 
 def test_metrics_zero_denominators_and_confusion_cells(spark):

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators.features import request_features, with_features
+from reqsift.operators.profiling import feature_drift
 from reqsift.operators.vectorize import grams_column
 
 from reference_python import char, char_wb, features, word
@@ -102,3 +104,18 @@ def test_long_text_grams(spark):
     df = spark.createDataFrame([(1, text)], "request_id long, raw_request string")
     row = df.select(grams_column("char_wb").alias("g"), F.expr("1").alias("one")).first()
     assert Counter(row["g"]) == Counter(char_wb(text))
+
+
+def test_feature_drift_is_the_largest_gap_between_shares(spark):
+    rng = random.Random(2)
+    texts = [["/" + "a=1<" * rng.randint(0, 9) + "B" * rng.randint(0, most) for _ in range(80)] for most in (3, 30)]
+    log, live = (with_features(spark.createDataFrame([(t, "") for t in side], "url string, body string")) for side in texts)
+    got = {r["feature"]: r for r in feature_drift(log, live).collect()}
+    assert set(got) == set(FEATURE_NAMES)
+    for name in FEATURE_NAMES:
+        a, b = ([round(features(t, "")[name], 9) for t in side] for side in texts)
+        gap = max(abs(sum(x <= v + 1e-9 for x in a) / len(a) - sum(x <= v + 1e-9 for x in b) / len(b)) for v in a + b)
+        assert got[name]["distance"] == pytest.approx(gap)
+        assert (got[name]["log_mean"], got[name]["live_mean"]) == pytest.approx((sum(a) / len(a), sum(b) / len(b)))
+    empty = feature_drift(log, live.limit(0)).first()
+    assert empty["live_mean"] is None and empty["distance"] is None and empty["log_mean"] is not None

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reqsift.operators.explain import coefficient_table, top_coefficients, top_coefficients_by_direction
 from reqsift.operators.vectorize import idf_value
+from reqsift.plans.ingest import ingest_request_csv
 from reqsift.sources.csv import clean_header, header_table, read_csv, read_request_csv, write_csv
 from reqsift.sources.reports import read_json_document, write_json_document
 from reqsift.streaming import jobs
@@ -82,3 +83,32 @@ def test_prepare_stream_survives_restart(spark, scratch):
     assert prepared[1]["method"] == "GET" and prepared[5]["y"] == 1
     quarantined = [r["request_id"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()]
     assert quarantined == [3]
+
+
+def test_ingest_without_ids_numbers_records_over_all_files(spark, scratch):
+    # Made-up records; one cell holds a line break, one record repeats an earlier one, one label is unknown.
+    records = ["Normal,get,/a,normal,\n", 'Anomalous,POST,/b,attack,"x\ny=1"\n', "Normal,GET,/a,normal,\n", "Normal,GET,/c,maybe,\n", "Normal,GET,/d,0,\n"]
+    expected = [(0, "GET", "/a", "", "/a", 0), (1, "POST", "/b", "x\ny=1", "/b x\ny=1", 1), (4, "GET", "/d", "", "/d", 0)]
+    for files in ([records], [records[:1], [], records[1:4], records[4:]]):
+        path = os.path.join(scratch, f"in-{len(files)}")
+        os.makedirs(path)
+        for i, part in enumerate(files):
+            with open(os.path.join(path, f"part-{i}.csv"), "w", newline="") as fh:
+                fh.write(",Method,URL,classification,content\n" + "".join(part))
+        out = os.path.join(scratch, f"out-{len(files)}")
+        assert sorted(tuple(r) for r in ingest_request_csv(spark, path, out).collect()) == expected
+        assert [tuple(r) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == [(3, "maybe", "unparsed")]
+
+
+def test_ingest_splits_files_without_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "plain")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as fh:
+        fh.write(",METHOD,Url,Content,classification\n" + "".join(f"Normal,GET,/{i},,{i % 2}\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = ingest_request_csv(spark, path, os.path.join(scratch, "plain-out"), line_breaks=False).select("row_id", "url", "y").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r) for r in got) == [(i, f"/{i}", i % 2) for i in range(5000)]

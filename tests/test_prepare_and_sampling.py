@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from reqsift.operators.prepare import dedup_requests, label_spelling_audit, prepare_requests, validate_labels, with_label
+from reqsift.operators.prepare import dedup_requests, label_conflicts, label_spelling_audit, prepare_requests, validate_labels, with_label
 from reqsift.operators.sampling import allocate, fold_sizes, stratified_kfold, stratified_subsample, train_test_split
 from reqsift.operators.sampling import test_rows as holdout_rows
 from reqsift.sources.tables import null_tokens
@@ -129,3 +129,11 @@ def test_columns_are_found_whatever_their_case(spark):
     raw = spark.createDataFrame(rows, "request_id long, Method string, URL string, content string, classification string")
     got = {(r["url"], r["method"]) for r in prepare_requests(raw, order=("request_id",)).collect()}
     assert got == {(f"http://shop/{i}", "GET") for i in range(3)}
+
+
+def test_label_conflicts_count_every_request_of_a_text(spark):
+    rows = [
+        (1, "get", "/a", None, "0", 1), (1, "get", "/a", None, "0", 1), (2, "GET ", " /a", "", "attack", 2), (3, "GET", "/a", None, "normal", 3),
+        (4, "GET", "/b", None, "1", 4), (5, "GET", "/b", None, "attack", 5), (6, "GET", "/b", None, "maybe", 6), (7, "POST", "/a", None, "1", 7),
+    ]
+    assert [tuple(r) for r in label_conflicts(_requests(spark, rows)).collect()] == [("GET", "/a", 2, 1)]
