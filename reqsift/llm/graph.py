@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, job: str) -> DataFrame:
             return now.select(a.alias("node"), b.alias("root"))
         state = latest
         both = now.union(now.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("m"))
+        # Read from a table, so that Spark may broadcast it or split the join at a node with very many neighbours.
+        low = written(both.groupBy("a").agg(F.min("b").alias("m")), f"{job}-lowest")
         up = both.join(low, "a").where(b > a).select(b.alias("a"), F.least("a", "m").alias("b")).distinct()
         lowest = up.groupBy("a").agg(F.min("b").alias("m"))
         down = up.join(lowest, "a").where(b != F.col("m")).select("b", "m").union(lowest.select("a", "m"))
