@@ -14,7 +14,7 @@ from reqsift.llm.mixing import mix_sources
 from reqsift.llm.near_duplicates import near_duplicates
 from reqsift.llm.packing import pack_documents
 from reqsift.llm.personal_data import fit_field, personal_spans, redact
-from reqsift.llm.queries import END_ID, source_family
+from reqsift.llm.queries import END_ID
 from reqsift.llm.tables import written
 from reqsift.llm.token_ids import tokenizer_path
 from reqsift.sources.tables import read_table
@@ -42,9 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take as many tokens as there are, with every source family and source weighing the same; scarce parts repeat."""
-    parts = docs.withColumn("domain", source_family(F.col("source")))
-    return mix_sources(parts, ["domain", "lang", "source"], {}, share=1.0, most_epochs=2).select(*COLUMNS)
+    """Keep every document and repeat scarce ones, up to a quarter more tokens, so that sources and their languages come closer to equal parts."""
+    return mix_sources(docs, ["source", "lang"], {}, share=1.25, most_epochs=2, least_epochs=1).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,13 +3,15 @@
 A budget of tokens flows down the tree, at each node in proportion to its
 children's weights. A child that cannot use its part, since its documents may
 only be repeated so often, leaves the shortage to its siblings; only what all of
-them cannot take goes to their parent's siblings. Each leaf then gives whole
+them cannot take goes to their parent's siblings. Where every document has to be
+used, the weights only decide which parts repeat. Each leaf then gives whole
 epochs of its documents and the token prefix of one more, in an order drawn anew
 for every epoch.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
@@ -20,35 +22,37 @@ from reqsift.llm.ranks import with_rank
 Path = tuple[str, ...]
 
 
-def share_out(budget: float, weights: list[float], limits: list[float]) -> list[float]:
-    """Split ``budget`` by ``weights`` with no part over its limit; what a part cannot take goes to the others."""
-    parts = [0.0] * len(weights)
-    open_ = [i for i, w in enumerate(weights) if w > 0]
-    while open_ and budget > 1e-9:
-        unit = budget / sum(weights[i] for i in open_)
-        full = [i for i in open_ if parts[i] + unit * weights[i] >= limits[i]]
-        if not full:
-            for i in open_:
-                parts[i] += unit * weights[i]
-            break
-        for i in full:
-            budget -= limits[i] - parts[i]
-            parts[i] = limits[i]
-        open_ = [i for i in open_ if i not in full]
-    return parts
-
-
-def leaf_budgets(limits: dict[Path, float], weights: list[dict[str, float]], budget: float) -> dict[Path, float]:
+def share_out(budget: float, weights: list[float], limits: list[float], least: list[float] | None = None) -> list[float]:
+    """Split ``budget`` by ``weights`` with every part between its ``least`` and its limit; the others share what that leaves or takes."""
+    least = least or [0.0] * len(weights)
+
+    def parts(unit: float) -> list[float]:
+        return [min(most, max(low, unit * w)) for w, low, most in zip(weights, least, limits)]
+
+    # Between two marks, the same parts grow, each with its weight.
+    marks = sorted({0.0} | {bound / w for w, *bounds in zip(weights, least, limits) if w > 0 for bound in bounds})
+    unit = marks[max(0, bisect_right(marks, budget, key=lambda m: sum(parts(m))) - 1)]
+    growing = sum(w for w, low, most in zip(weights, least, limits) if w > 0 and low / w <= unit < most / w)
+    return parts(unit + max(0.0, budget - sum(parts(unit))) / growing if growing else unit)
+
+
+def leaf_budgets(
+    limits: dict[Path, float], weights: list[dict[str, float]], budget: float, least: dict[Path, float] | None = None
+) -> dict[Path, float]:
     """The tokens that each leaf gives, for a tree whose leaves can give at most ``limits``.
 
+    Every leaf gives its ``least`` before weights count, even if the budget is smaller than their sum.
+
     ``weights[k]`` weighs the names at level k; a name without a weight counts 1 if
     the level has no weights at all, else 0.
     """
     below: dict[Path, dict[Path, None]] = defaultdict(dict)
     most: dict[Path, float] = defaultdict(float)
+    floor: dict[Path, float] = defaultdict(float)
     for leaf, limit in limits.items():
         for k in range(len(leaf) + 1):
             most[leaf[:k]] += limit
+            floor[leaf[:k]] += least[leaf] if least else 0.0
             if k:
                 below[leaf[: k - 1]][leaf[:k]] = None
     given = {(): min(budget, most[()])}
@@ -56,7 +60,8 @@ def leaf_budgets(limits: dict[Path, float], weights: list[dict[str, float]], bud
         table = weights[level]
         for node in [n for n in given if len(n) == level]:
             children = list(below[node])
-            parts = share_out(given[node], [table.get(c[-1], 0.0) if table else 1.0 for c in children], [most[c] for c in children])
+            shares = [table.get(c[-1], 0.0) if table else 1.0 for c in children]
+            parts = share_out(given[node], shares, [most[c] for c in children], [floor[c] for c in children])
             given.update(zip(children, parts))
     return {leaf: given.get(leaf, 0.0) for leaf in limits}
 
@@ -72,13 +77,15 @@ def mix_sources(
     weights: dict[str, dict[str, float]],
     share: float,
     most_epochs: int = 4,
+    least_epochs: int = 0,
     seed: int = 0,
     tokens: Column | None = None,
 ) -> DataFrame:
     """Select from ``docs`` (doc_id, text, the ``levels``) a mix with ``share`` times the tokens of the corpus.
 
     ``weights`` gives target weights by level and name; names of a level that is
-    not in it weigh the same. Adds ``n_tokens`` and ``epoch`` (0 for a document's
+    not in it weigh the same. Every document is used ``least_epochs`` times before
+    the weights decide, and ``most_epochs`` times at most. Adds ``n_tokens`` and ``epoch`` (0 for a document's
     first use); a document that is used k times has k rows. A null name is a part
     of its own, called "none". The document on which a budget ends is still taken.
     Rows that share doc_id and text are taken or left together. The parts are held
@@ -92,7 +99,8 @@ def mix_sources(
     sizes = keyed.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).collect()
     supply = {tuple(r[:-2]): r["tokens"] for r in sizes}
     budget = share * sum(supply.values())
-    given = leaf_budgets({p: n * most_epochs for p, n in supply.items()}, [weights.get(c, {}) for c in levels], budget)
+    most, least = ({p: n * epochs for p, n in supply.items()} for epochs in (most_epochs, least_epochs))
+    given = leaf_budgets(most, [weights.get(c, {}) for c in levels], budget, least)
 
     plan = [(*p, int(given[p] // n), float(given[p] % n)) for p, n in supply.items()]
     schema = ", ".join([*[f"{n} string" for n in names], "_whole int", "_rest double"])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reqsift.llm.fingerprints import fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
 from reqsift.llm.mixing import leaf_budgets, mix_sources
@@ -140,6 +141,14 @@ def test_mix_reaches_weights_and_repeats(spark):
     assert {r["source"]: r["n"] for r in mixed.collect()} == {"big": 1000, "small": 1000}
 
 
+def test_pipeline_mix_keeps_every_document(spark):
+    rows = [(i, "w " * 10, "en", f"src{i % 20 if i < 200 else 1}", 20) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "").groupBy("doc_id", "source").count().collect()
+    assert {r["doc_id"] for r in mixed} == set(range(400))
+    assert sum(r["count"] for r in mixed) in range(500, 520) and all(r["count"] == 1 for r in mixed if r["source"] == "src1")
+
+
 def test_language_of_held_out_texts(spark):
     made = {"aa": "lorem ipsum dolor", "bb": "quick brown foxes", "cc": "ждали белый снег"}
     rng = random.Random(4)
