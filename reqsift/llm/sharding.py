@@ -1,65 +1,88 @@
-"""Dealing documents out to shards of equal size with linked documents together.
+"""Dealing documents out to shards of equal size with equal texts together.
 
-Documents with equal texts are linked. By balanced label propagation, each group
-of links repeatedly moves towards the shard where most of its members are, as far
-as that shard's quota of rows has room. Documents without links then fill every
-shard up to its exact quota, so that numbers of rows differ by one at most.
+Groups of equal texts are placed from the largest size to the smallest, each into
+the shard with the most room, so that the single documents at the end fill every
+shard up to its exact quota. Only how many groups have a size matters for that,
+so the plan is made from those counts, however many groups there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import heapq
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsift.llm.ranks import with_rank
 from reqsift.llm.tables import written
 
-ROUNDS = 4
 ROW_BYTES = 16
 
+Place = tuple[int, int, int, int]
+
 
 def _quotas(rows: int, shards: int) -> list[int]:
     return [rows // shards + (s < rows % shards) for s in range(shards)]
 
 
-def _pick(values: list, index: Column, kind: str) -> Column:
-    return F.get(F.array(*[F.lit(v).cast(kind) for v in values]), index)
+def _whole_groups(size: int, groups: int, room: list[int]) -> list[int]:
+    """How many of ``groups`` groups of ``size`` rows go whole to each shard, so that the room left is as even as can be."""
+    low, high = 0, max(room)  # the room that is left: at ``low`` all groups fit, or nothing more is to be had
+    while low < high:
+        level = (low + high + 1) // 2
+        if sum(max(0, r - level) // size for r in room) >= groups:
+            low = level
+        else:
+            high = level - 1
+    taken = [max(0, r - low - 1) // size for r in room]
+    heap = [(taken[s] * size - r, s) for s, r in enumerate(room)]
+    heapq.heapify(heap)
+    for _ in range(groups - sum(taken)):
+        left, s = heap[0]
+        if -left < size:
+            break
+        taken[s] += 1
+        heapq.heapreplace(heap, (left + size, s))
+    return taken
 
 
-def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move groups towards one shard each: ``linked`` and the result hold (team, shard, n), n members of a team in a shard.
+def place_groups(sizes: dict[int, int], quotas: list[int]) -> dict[int, list[Place]]:
+    """Where the rows of all groups of a size go, for ``sizes`` (size: number of groups) that fill the ``quotas``.
 
-    A team goes whole if the shard has room for all that want to come, else by a
-    lot that admits as many as fit; a team larger than what fits sends a part.
+    With the rows of one size numbered group by group, a place (end, start, shard, slot)
+    takes those from ``start`` to before ``end`` to the slots of ``shard`` from ``slot``
+    on. A group is split only if no shard has room for it when its turn comes; it then
+    takes the shards with the most room, as few as will do.
     """
-    now = written(linked, "shard-labels")
-    for turn in range(rounds):
-        load = {r["shard"]: r["n"] for r in now.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [max(0, q - load.get(s, 0)) for s, q in enumerate(quotas)]
-        liked = F.struct("n", F.xxhash64("team", "shard", F.lit(turn)).alias("lot"), "shard")
-        goal = now.groupBy("team").agg(F.max(liked)["shard"].alias("goal"))
-        moves = now.join(goal, "team")
-        away = F.col("shard") != F.col("goal")
-        wanted = {r["goal"]: r["n"] for r in moves.where(away).groupBy("goal").agg(F.sum("n").alias("n")).collect()}
-        if not any(room[s] for s in wanted):
-            break
-        chance = _pick([min(1.0, room[s] / wanted[s]) if s in wanted else 0.0 for s in range(len(quotas))], F.col("goal"), "double")
-        large = F.col("n") * 20 > _pick(room, F.col("goal"), "long")
-        lot = F.pmod(F.xxhash64("team", F.lit(turn)), F.lit(1_000_000)) / 1e6
-        going = F.when(~away, 0).when(large, F.floor(F.col("n") * chance)).when(lot < chance, F.col("n")).otherwise(0).cast("long")
-        split = moves.withColumn("going", going)
-        stay = split.select("team", "shard", (F.col("n") - F.col("going")).alias("n"))
-        come = split.select("team", F.col("goal").alias("shard"), F.col("going").alias("n"))
-        now = written(stay.union(come).where("n > 0").groupBy("team", "shard").agg(F.sum("n").alias("n")), "shard-labels")
-    return now
+    room = list(quotas)
+    places: dict[int, list[Place]] = {}
+    for size in sorted(sizes, reverse=True):
+        at, end = 0, size * sizes[size]
+        places[size] = []
+
+        def put(shard: int, rows: int) -> None:
+            nonlocal at
+            places[size].append((at + rows, at, shard, quotas[shard] - room[shard]))
+            room[shard] -= rows
+            at += rows
+
+        for shard, groups in enumerate(_whole_groups(size, sizes[size], room)):
+            if groups:
+                put(shard, groups * size)
+        while at < end:
+            group_end = at + size
+            while at < group_end:
+                shard = max(range(len(room)), key=room.__getitem__)
+                put(shard, min(room[shard], group_end - at))
+    return places
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Give every row of ``docs`` (doc_id, text) a shard: doc_id, size, text_crc32, shard, slot.
 
     ``size`` is the text's bytes plus 16; a null text counts as an empty one, and
-    all empty texts are equal. ``slot`` numbers a shard's rows from 0 without gaps.
-    A group of equal texts is split only if it is larger than the room in its shard.
+    all empty texts are equal. ``slot`` numbers a shard's rows from 0 without gaps,
+    and numbers of rows differ by one at most.
     """
     text = F.coalesce("text", F.lit(""))
     light = docs.select(
@@ -70,35 +93,22 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
         F.xxhash64(F.lit(1), "doc_id", text).alias("draw"),
     )
     light = written(light, "shard-rows")
-    total = light.count()
-    quotas = _quotas(total, shards)
-    teams = light.groupBy("team").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    linked = light.join(teams, "team", "left_semi")
-    start = linked.groupBy("team", F.pmod("draw", F.lit(shards)).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
-    labels = propagate(start, quotas)
-
-    # A team's members take its places in turn: the first n of them go to its first shard, and so on.
-    places = labels.groupBy("team").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("places"))
-    turn = with_rank(linked, ["team"], "draw", total, "turn").join(places, "team")
-    passed = F.aggregate(
-        "places",
-        F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1).alias("shard")),
-        lambda at, p: F.when(at["sum"] > F.col("turn"), at).otherwise(F.struct((at["sum"] + p["n"]).alias("sum"), p["shard"].alias("shard"))),
-    )
-    settled = turn.withColumn("shard", passed["shard"]).withColumn("by_team", F.xxhash64("team", F.lit(2))).drop("turn", "places")
-    slotted = written(with_rank(settled, ["shard"], "by_team", total, "slot"), "shard-teams")
-    fits = F.col("slot") < _pick(quotas, F.col("shard"), "long")
-
-    # Everyone else fills the room that is left, shard after shard.
-    taken = {r["shard"]: r["n"] for r in slotted.where(fits).groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-    starts = [0]
-    for s, quota in enumerate(quotas):
-        starts.append(starts[-1] + quota - taken.get(s, 0))
-    columns = ["doc_id", "size", "text_crc32", "draw"]
-    rest = light.join(teams, "team", "left_anti").select(*columns).union(slotted.where(~fits).select(*columns))
-    rest = with_rank(rest.withColumn("all", F.lit(0)), ["all"], "draw", total, "turn")
-    ends = F.array(*[F.lit(e).cast("long") for e in starts[1:]])
-    rest = rest.withColumn("shard", F.size(F.filter(ends, lambda e: e <= F.col("turn"))))
-    used = _pick([taken.get(s, 0) - starts[s] for s in range(shards)], F.col("shard"), "long")
-    out = ["doc_id", "size", "text_crc32", "shard", "slot"]
-    return slotted.where(fits).select(*out).union(rest.withColumn("slot", F.col("turn") + used).select(*out))
+    teams = written(light.groupBy("team").agg(F.count(F.lit(1)).alias("members")), "shard-teams")
+    sizes = {r["members"]: r["n"] for r in teams.groupBy("members").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(size * n for size, n in sizes.items())
+    plan = [(size, places) for size, places in place_groups(sizes, _quotas(total, shards)).items()]
+    schema = "members long, places array<struct<end: long, start: long, shard: int, slot: long>>"
+    plan = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))  # one row per size of group
+
+    # Rows of one size of group, numbered group by group.
+    linked = with_rank(light.join(teams.where("members > 1"), "team"), ["team"], "draw", total, "member")
+    turns = with_rank(teams.where("members > 1"), ["members"], "team", total, "turn").select("team", "turn")
+    columns = ["doc_id", "size", "text_crc32", "members", "row"]
+    grouped = linked.join(turns, "team").withColumn("row", F.col("turn") * F.col("members") + F.col("member"))
+    single = light.join(teams.where("members > 1"), "team", "left_anti").withColumn("members", F.lit(1).cast("long"))
+    single = with_rank(single, ["members"], "draw", total, "row")
+    numbered = grouped.select(*columns).union(single.select(*columns)).join(plan, "members")
+    place = F.get(F.filter("places", lambda p: F.col("row") < p["end"]), F.lit(0))
+    found = numbered.withColumn("place", place)
+    slot = F.col("place.slot") + F.col("row") - F.col("place.start")
+    return found.select("doc_id", "size", "text_crc32", F.col("place.shard").alias("shard"), slot.alias("slot"))

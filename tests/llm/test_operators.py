@@ -17,7 +17,7 @@ from reqsift.llm.near_vectors import near_vectors
 from reqsift.llm.neighbours import with_next
 from reqsift.llm.packing import pack_documents
 from reqsift.llm.personal_data import fit_field, pattern_spans, personal_spans
-from reqsift.llm.sharding import shard_documents
+from reqsift.llm.sharding import place_groups, shard_documents
 from reqsift.llm.token_files import read_token_files, write_token_files
 from reqsift.llm.token_ids import encoder, tokenizer_path
 from reqsift.llm.url_filter import Rule, judge_urls
@@ -128,6 +128,36 @@ def test_shards_have_equal_rows_and_whole_groups(docs):
     assert len(rows) == docs.count()
 
 
+def test_equal_texts_share_a_shard_if_they_fit(spark):
+    def spread(texts, shards):
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = shard_documents(rows, shards).collect()
+        slots = sorted((r["shard"], r["slot"]) for r in found)
+        assert slots == [(s, i) for s in range(shards) for i in range(len(texts) // shards + (s < len(texts) % shards))]
+        where = {}
+        for r in found:
+            where.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        return {t: len(s) for t, s in where.items()}
+
+    assert set(spread([f"t{i // 2}" for i in range(400)], 10).values()) == {1}
+    third = spread(["same"] * 400 + [f"t{i // 2}" for i in range(600)] + [f"s{i}" for i in range(200)], 40)
+    assert third.pop("same") == 14 and set(third.values()) == {1}
+
+
+def test_places_fill_every_quota():
+    rng = random.Random(5)
+    for _ in range(200):
+        sizes = {rng.randint(1, 60): rng.randint(1, 30) for _ in range(rng.randint(1, 8))}
+        total, shards = sum(n * k for n, k in sizes.items()), rng.randint(1, 12)
+        quotas = [total // shards + (s < total % shards) for s in range(shards)]
+        filled = [[] for _ in quotas]
+        for size, places in place_groups(sizes, quotas).items():
+            assert [p[1] for p in places] + [size * sizes[size]] == [0] + [p[0] for p in places]
+            for end, start, shard, slot in places:
+                filled[shard] += range(slot, slot + end - start)
+        assert [sorted(f) for f in filled] == [list(range(q)) for q in quotas]
+
+
 def test_shortage_goes_to_siblings_first():
     limits = {("a", "x"): 10, ("a", "y"): 100, ("b", "x"): 100}
     assert leaf_budgets(limits, [{}, {}], 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "x"): 50}
