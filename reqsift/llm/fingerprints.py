@@ -1,15 +1,15 @@
 """Document fingerprints by consistent weighted sampling, in Spark SQL functions only.
 
 The terms of a text are its runs of five words; a term's weight is one plus the
-logarithm of its count. Each term draws two gamma variables and a shift from its
-own hash, which give it a sample point at or below its weight and a rank; the
-lowest rank wins. Two texts choose the same (term, point) with the probability of
-their generalised Jaccard similarity, the sum of the smaller weights over the sum
-of the larger ones.
-
-A hash deals the terms out to ``SAMPLES`` bins and each bin keeps its own winner,
-so one draw per term gives the whole fingerprint. A bin without terms is left
-open and counts in a comparison only if the other text has terms there.
+logarithm of its count. A term enters with as many pieces as it weighs, the
+fraction rounded up or down by the term's own hash, so that of two weights the
+smaller one's pieces are always among the larger one's. Two texts therefore share
+pieces in proportion to their generalised Jaccard similarity, the sum of the
+smaller weights over the sum of the larger ones.
+
+A hash deals the pieces out to ``SAMPLES`` bins and the lowest hash wins its bin,
+so one hash per piece gives the whole fingerprint. A bin without pieces is left
+open and counts in a comparison only if the other text has pieces there.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 SAMPLES = 128
 TERM_WORDS = 5
 
-_RANK_BITS = 38
-_BIN_AT = _RANK_BITS + 16
+_BIN_AT = 63 - (SAMPLES - 1).bit_length()
 
 _SPACES = "\t\n\x0b\x0c\r"
 
@@ -34,6 +33,11 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _piece(*of: Column) -> Column:
+    """Bin, rank and identity of a piece, from the highest bits to the lowest of one hash that is never negative."""
+    return F.shiftrightunsigned(F.xxhash64(*of), 1)
+
+
 def _term_hashes(text: Column) -> Column:
     plain = F.lower(text)
     for space in _SPACES:
@@ -43,46 +47,27 @@ def _term_hashes(text: Column) -> Column:
         F.array_remove(F.split(plain, " "), ""),
         lambda w: F.when(
             F.size(w) > 0,
-            F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - last, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, TERM_WORDS))),
+            F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - last, F.lit(1))), lambda i: _piece(F.slice(w, i, TERM_WORDS))),
         ).otherwise(F.array().cast("array<bigint>")),
     )
 
 
-def _uniform(bits: Column, width: int = 24) -> Column:
-    """A number in (0, 1) from the low ``width`` bits."""
-    return (bits.bitwiseAND(F.lit((1 << width) - 1)) + F.lit(0.5)) * F.lit(1 / (1 << width))
+def _pieces(term: Column, count: Column) -> Column:
+    """The pieces of a term that occurs ``count`` times; the first is the term's own hash."""
+    rounding = F.hash(term).bitwiseAND(F.lit((1 << 24) - 1)) / float(1 << 24)
+    last = F.floor(F.log(count) + rounding).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda j: F.when(j == 0, term).otherwise(_piece(term, j)))
 
 
-def _sample(term: Column, count: Column | None = None) -> Column:
-    """Bin, rank and identity of a term's sample, packed so that they sort in this order.
-
-    Without a ``count`` the term occurs once: its weight is 1 and its sample point 0, whatever the draws.
-    """
-    r = -F.log(_uniform(term) * _uniform(F.shiftright(term, 24)))
-    log_c = F.log(-F.log(_uniform(F.xxhash64(term)) * _uniform(F.hash(term))))
-    shift = _uniform(F.shiftright(term, 48), 16)
-    slot = F.hash(term, F.lit(1)).bitwiseAND(F.lit(SAMPLES - 1)).cast("long")
-    if count is None:
-        log_rank, identity = log_c - r * (1 - shift), term
-    else:
-        point = F.floor(F.log(1 + F.log(count)) / r + shift)
-        log_rank, identity = log_c - r * (point - shift + 1), term.bitwiseXOR(point)
-    # With draws of this width a rank's logarithm lies between -64 and 64.
-    rank = ((log_rank + 64) * float(1 << (_RANK_BITS - 7))).cast("long")
-    return F.shiftleft(slot, _BIN_AT) + F.shiftleft(rank, 16) + identity.bitwiseAND(F.lit(0xFFFF))
-
-
-def _sample_once(term: Column) -> Column:
-    return _sample(term)
-
-
-def _counted_samples(h: Column) -> Column:
-    """Samples of sorted terms of which some occur more than once."""
+def _counted_pieces(h: Column) -> Column:
+    """Pieces of sorted terms of which some occur more than once."""
     return _bound(
         F.filter(F.sequence(F.lit(0), F.size(h)), lambda i: F.coalesce(F.get(h, i) != F.get(h, i - 1), F.lit(True))),
-        lambda starts: F.transform(
-            F.slice(starts, F.lit(1), F.size(starts) - 1),
-            lambda at, k: _sample(F.get(h, at), (F.get(starts, k + 1) - at).cast("double")),
+        lambda starts: F.flatten(
+            F.transform(
+                F.slice(starts, F.lit(1), F.size(starts) - 1),
+                lambda at, k: _pieces(F.get(h, at), (F.get(starts, k + 1) - at).cast("double")),
+            )
         ),
     )
 
@@ -93,12 +78,12 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints. A null text is an empty one, without
     samples. A text of fewer than five words has its whole word sequence as its one term.
     """
-    samples = _bound(
+    pieces = _bound(
         F.sort_array(_term_hashes(F.coalesce(text, F.lit("")))),
-        lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.transform(h, _sample_once)).otherwise(_counted_samples(h)),
+        lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), h).otherwise(F.sort_array(_counted_pieces(h))),
     )
     return _bound(
-        F.sort_array(samples),
+        pieces,
         lambda s: F.transform(
             F.filter(s, lambda x, i: F.coalesce(F.shiftright(x, _BIN_AT) != F.shiftright(F.get(s, i - 1), _BIN_AT), F.lit(True))),
             lambda x: (F.shiftleft(F.shiftright(x, _BIN_AT), 16) + x.bitwiseAND(F.lit(0xFFFF))).cast("int"),

@@ -1,8 +1,10 @@
 """The training-data operators on small made-up rows, against brute force, round trips and held-out texts."""
 
 import itertools
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -85,6 +87,25 @@ def test_fingerprint_likeness_follows_similarity(spark):
     assert abs(got[0] - 1 / 3) < 0.17 and got[1:] == [1.0, 1.0, 0.0]
 
 
+def test_repeated_lines_count_by_their_weight(spark):
+    rng = random.Random(6)
+
+    def weights(text):
+        words = text.split()
+        return {t: 1 + math.log(n) for t, n in Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)).items()}
+
+    rows, exact = [], []
+    for _ in range(20):
+        line = [f"w{rng.randrange(10**6)}" for _ in range(12)] * 500
+        a, b = (" ".join(line + [f"v{rng.randrange(10**9)}" for _ in range(50)]) for _ in range(2))
+        rows.append((a, b))
+        x, y = weights(a), weights(b)
+        exact.append(sum(min(x.get(t, 0), y.get(t, 0)) for t in x | y) / sum(max(x.get(t, 0), y.get(t, 0)) for t in x | y))
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    got = [r[0] for r in pairs.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    assert abs(np.mean(got) - np.mean(exact)) < 0.05
+
+
 def test_next_row_wraps_around(spark):
     ids = [5, 9, 2, 7, -4]
     rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, text string")
