@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reqsift.llm.ranks import with_rank
 
 Path = tuple[str, ...]
+OTHER = None  # stands in a level's weights for all names that are not listed
 
 
 def share_out(budget: float, weights: list[float], limits: list[float], least: list[float] | None = None) -> list[float]:
@@ -37,19 +38,23 @@ def share_out(budget: float, weights: list[float], limits: list[float], least: l
 
 
 def leaf_budgets(
-    limits: dict[Path, float], weights: list[dict[str, float]], budget: float, least: dict[Path, float] | None = None
+    limits: dict[Path, float], weights: list[dict[str | None, float]], budget: float, least: dict[Path, float] | None = None
 ) -> dict[Path, float]:
     """The tokens that each leaf gives, for a tree whose leaves can give at most ``limits``.
 
     Every leaf gives its ``least`` before weights count, even if the budget is smaller than their sum.
 
-    ``weights[k]`` weighs the names at level k; a name without a weight counts 1 if
-    the level has no weights at all, else 0.
+    ``weights[k]`` weighs the names at level k; each counts 1 if the level has
+    no weights at all. The names without a weight share that of ``OTHER`` by their
+    limits, or count 0 without one. What a weight of 0 shuts out gives no more than its
+    ``least``, and its parents' limits do not count on more.
     """
     below: dict[Path, dict[Path, None]] = defaultdict(dict)
     most: dict[Path, float] = defaultdict(float)
     floor: dict[Path, float] = defaultdict(float)
     for leaf, limit in limits.items():
+        if any(table and not table.get(name, table.get(OTHER, 0.0)) for name, table in zip(leaf, weights)):
+            limit = least[leaf] if least else 0.0
         for k in range(len(leaf) + 1):
             most[leaf[:k]] += limit
             floor[leaf[:k]] += least[leaf] if least else 0.0
@@ -60,7 +65,9 @@ def leaf_budgets(
         table = weights[level]
         for node in [n for n in given if len(n) == level]:
             children = list(below[node])
-            shares = [table.get(c[-1], 0.0) if table else 1.0 for c in children]
+            others = sum(most[c] for c in children if c[-1] not in table) or 1.0
+            rest = table.get(OTHER, 0.0) / others
+            shares = [table.get(c[-1], rest * most[c]) if table else 1.0 for c in children]
             parts = share_out(given[node], shares, [most[c] for c in children], [floor[c] for c in children])
             given.update(zip(children, parts))
     return {leaf: given.get(leaf, 0.0) for leaf in limits}
@@ -74,7 +81,7 @@ def word_count(text: Column) -> Column:
 def mix_sources(
     docs: DataFrame,
     levels: list[str],
-    weights: dict[str, dict[str, float]],
+    weights: dict[str, dict[str | None, float]],
     share: float,
     most_epochs: int = 4,
     least_epochs: int = 0,

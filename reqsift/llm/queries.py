@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reqsift.llm.fingerprints import as_text, fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
-from reqsift.llm.mixing import mix_sources
+from reqsift.llm.mixing import OTHER, mix_sources
 from reqsift.llm.near_duplicates import near_duplicates
 from reqsift.llm.near_vectors import near_vectors
 from reqsift.llm.neighbours import with_next
@@ -22,7 +22,7 @@ from reqsift.sources.tables import read_table
 
 END_ID = 2
 SHARDS = 40
-LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, OTHER: 0.1}
 URL_RULES = [
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reqsift.llm.fingerprints import fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
-from reqsift.llm.mixing import leaf_budgets, mix_sources
+from reqsift.llm.mixing import OTHER, leaf_budgets, mix_sources
 from reqsift.llm.near_duplicates import near_duplicates
 from reqsift.llm.near_vectors import near_vectors
 from reqsift.llm.neighbours import with_next
@@ -185,6 +185,13 @@ def test_shortage_goes_to_siblings_first():
     assert leaf_budgets({("a", "x"): 10, ("b", "x"): 100}, [{}, {}], 100) == {("a", "x"): 10, ("b", "x"): 90}
 
 
+def test_parts_without_weight_take_no_budget():
+    limits = {("a", "en"): 10, ("a", "none"): 90, ("b", "en"): 100}
+    assert leaf_budgets(limits, [{}, {"en": 1.0}], 100) == {("a", "en"): 10, ("a", "none"): 0, ("b", "en"): 90}
+    limits = {("en",): 100, ("none",): 30, ("it",): 10}
+    assert leaf_budgets(limits, [{"en": 0.8, OTHER: 0.2}], 100) == pytest.approx({("en",): 80, ("none",): 15, ("it",): 5})
+
+
 def test_mix_reaches_weights_and_repeats(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
