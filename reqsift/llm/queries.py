@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsift.llm.collocations import collocations
 from reqsift.llm.fingerprints import as_text, fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
 from reqsift.llm.mixing import OTHER, mix_sources
@@ -13,7 +14,10 @@ from reqsift.llm.near_vectors import near_vectors
 from reqsift.llm.neighbours import with_next
 from reqsift.llm.packing import pack_documents
 from reqsift.llm.personal_data import KINDS, fit_field, personal_spans
+from reqsift.llm.prefix_tokens import chars_within, prefix_counts
+from reqsift.llm.search import search
 from reqsift.llm.sharding import shard_documents
+from reqsift.llm.tables import written
 from reqsift.llm.token_files import read_token_files, write_token_files
 from reqsift.llm.token_ids import tokenizer_path
 from reqsift.llm.url_filter import Rule, judge_urls
@@ -22,6 +26,7 @@ from reqsift.sources.tables import read_table
 
 END_ID = 2
 SHARDS = 40
+TOKEN_LIMIT = 4096
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, OTHER: 0.1}
 URL_RULES = [
     Rule("block", "net", "/"),
@@ -126,3 +131,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(by_pattern, lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(by_pattern), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by its terms, to find leaked test passages."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), "item_id")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of every document, and how many of its characters fit in 4096 tokens, from stored counts of all prefixes."""
+    docs = read_table(spark, folder, "documents")
+    counted = written(prefix_counts(docs, tokenizer_path("piece_bpe_32k.model")), "prefix-counts")
+    over = F.col("n_tokens") > TOKEN_LIMIT
+    fitting = F.when(over, chars_within(F.col("counts"), TOKEN_LIMIT)).otherwise(F.size("counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), fitting.cast("long").alias("fitting_chars"))
