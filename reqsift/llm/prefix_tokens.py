@@ -39,7 +39,7 @@ class PrefixCounter:
         apart = not any("\n" in p or re.search("[^ ] ", p) for p in self.pieces)
         self.parts = re.compile(r" *[^ \n]+|\n| +" if apart else r"(?s).+")
         self.lead = len(m.encode("\n"))
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}  # by both tokens in one number
         self.steps: dict[str, bytes] = {}
         self.held = 0
 
@@ -54,36 +54,38 @@ class PrefixCounter:
 
     def _learn(self, parts: list[str]) -> None:
         """Store by how much each character of each part changes the count."""
-        before, last, count, step = "", [], [0], []
+        pieces, follows, width, longest = self.pieces.get, self.follows, self.model.get_piece_size(), self.longest
+        # By prefix length: the last token, the count, and by how much it differs from the count before.
+        before, last, count, step = "", [_UNKNOWN], [0], []
         for part in parts:
             same, most = 0, min(len(before), len(part))
             while same < most and before[same] == part[same]:
                 same += 1
-            del last[same:], count[same + 1 :], step[same:]
+            del last[same + 1 :], count[same + 1 :], step[same:]
             for end in range(same + 1, len(part) + 1):
-                token, size = self._last_token(part, end, last)
-                cost = 1 if token != _UNKNOWN else len(self.model.encode("\n" + part[end - 1])) - self.lead
+                # Exactly one fits; most tokens are short.
+                for start in range(end - 1, end - longest - 1 if end > longest else -1, -1):
+                    token = pieces(part[start:end])
+                    if token is not None:
+                        pair = last[start] * width + token
+                        if pair not in follows:
+                            follows[pair] = self._is_encoding(last[start], token)
+                        if follows[pair]:
+                            cost = 1
+                            break
+                else:
+                    start, token = end - 1, _UNKNOWN
+                    cost = len(self.model.encode("\n" + part[start])) - self.lead
                 last.append(token)
-                count.append(count[end - size] + cost)
-                step.append(count[end] - count[end - 1])
+                total = count[start] + cost
+                step.append(total - count[-1])
+                count.append(total)
             self.steps[part] = array("i", step).tobytes()
             self.held += 5 * len(part) + 120
             before = part
 
-    def _last_token(self, part: str, end: int, last: list[int]) -> tuple[int, int]:
-        """The last token of the first ``end`` characters of ``part``, and its length."""
-        for size in range(min(self.longest, end), 0, -1):
-            token = self.pieces.get(part[end - size : end])
-            if token is not None:
-                pair = (last[end - size - 1] if end > size else _UNKNOWN), token
-                fits = self.follows.get(pair)
-                if fits is None:
-                    fits = self.follows[pair] = self._is_encoding(*pair)
-                if fits:
-                    return token, size
-        return _UNKNOWN, 1
-
     def _is_encoding(self, first: int, second: int) -> bool:
+        """Whether the two tokens' text (the second one's alone after an unknown character) is encoded as just them."""
         text = self.texts.get(first, "") + self.texts[second]
         return self.model.encode("\n" + text)[self.lead :] == [t for t in (first, second) if t != _UNKNOWN]
 
