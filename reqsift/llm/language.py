@@ -23,7 +23,7 @@ FIT_DOCUMENTS = 2_000  # per language, about; a documented bound on what the tre
 UNKNOWN = "und"
 FOREIGN_BITS = 6.5  # code length per byte above which no learned language explains a text
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _PAD = b"\0" * ORDER
 _SLOTS = 1 << 20
 
@@ -43,6 +43,11 @@ def _contexts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], sizes
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` holds a letter; signs like ½ or Ⅻ are numbers."""
+    return any(c.isalpha() for run in _LETTERS.finditer(text) for c in run.group())
+
+
 @dataclass
 class ContextTrees:
     """The frozen trees of all languages."""
@@ -163,13 +168,11 @@ def language_of(text: Column, trees: ContextTrees | None) -> Column:
     language explains the text; null for "und".
     """
 
-    @F.pandas_udf("lang string, score double, bits_per_byte double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    def identify(texts: pd.Series, scorer: Scorer | None) -> pd.DataFrame:
         out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "bits_per_byte": np.nan}, index=range(len(texts)))
-        if trees is None:
+        if scorer is None:
             return out
-        scorer = _scorer(trees)
-        lettered = [i for i, t in enumerate(texts) if t is not None and _LETTER.search(t)]
+        lettered = [i for i, t in enumerate(texts) if t is not None and has_letter(t)]
         values = texts.to_numpy()
         block: list[int] = []
         size = 0
@@ -187,18 +190,13 @@ def language_of(text: Column, trees: ContextTrees | None) -> Column:
                 size += len(values[i])
         return out
 
-    return identify(text)
-
-
-_SCORERS: dict[int, Scorer] = {}
-
+    @F.pandas_udf("lang string, score double, bits_per_byte double")
+    def identify_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(trees) if trees is not None else None  # one per task, and gone with it
+        for texts in batches:
+            yield identify(texts, scorer)
 
-def _scorer(trees: ContextTrees) -> Scorer:
-    """One scorer per batch of trees that a worker was sent."""
-    if id(trees) not in _SCORERS:
-        _SCORERS.clear()
-        _SCORERS[id(trees)] = Scorer(trees)
-    return _SCORERS[id(trees)]
+    return identify_all(text)
 
 
 def has_language(result: Column) -> Column:

@@ -67,6 +67,11 @@ class OpenWindows:
             yield self.pieces[window]
 
 
+def first_id(group: int) -> int:
+    """The first sequence id of merged leftovers: the upper half of those of the group's first partition."""
+    return (group * MERGED_PARTITIONS << 32) + (1 << 31)
+
+
 def _rows(sequences: list[tuple[int | None, list[Piece]]]) -> pd.DataFrame:
     rows = []
     for sequence_id, pieces in sequences:
@@ -113,10 +118,10 @@ def pack_documents(
             ):
                 opens = opened.setdefault(group, OpenWindows(size, 1))
                 for pieces in opens.place((doc_id, start, bytes(ids), total)):
-                    number[group] = number.get(group, (group + 1) << 52) + 1
+                    number[group] = number.get(group, first_id(group)) + 1
                     full.append((number[group], pieces))
             yield _rows(full)
-        yield _rows([((group + 1) << 52, pieces) for group, opens in opened.items() for pieces in opens.rest()])
+        yield _rows([(first_id(group), pieces) for group, opens in opened.items() for pieces in opens.rest()])
 
     first = written(
         docs.select("doc_id", "text").mapInPandas(windows, PIECE_SCHEMA + ", part long"), "packed-windows"

@@ -10,8 +10,10 @@ nothing, so the field judges such spans by their form and surroundings.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +24,18 @@ from pyspark.sql import functions as F
 from reqsift.llm.tables import written
 
 KINDS = ["email", "ip", "card", "phone"]
-FIT_DOCUMENTS = 2_000  # about; a documented bound on what the field is fitted on
+FIT_DOCUMENTS = 20_000  # about; a documented bound on what the field is fitted on
 FIT_WINDOWS = 400
 SEGMENT_TOKENS = 16
 MARGIN = 24  # characters around a digit or at-sign that the field reads
 
+# An e-mail address is looked for from its at-sign: this many kinds of characters may stand before it, and this domain after it.
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # If a number doesn't start an address, none of its later digits does.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -46,20 +52,31 @@ def luhn(digits: str) -> bool:
 
 
 def _sound(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
 
+def email_spans(text: str) -> Iterator[Span]:
+    """E-mail addresses from left to right, each at-sign's surroundings read once."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        before = text[done:at]
+        start = done + len(before.rstrip(_LOCAL))
+        domain = _DOMAIN.match(text, at) if start < at else None
+        done = domain.end() if domain else at + 1
+        if domain:
+            yield "email", start, done
+        at = text.find("@", done)
+
+
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """What the patterns find: spans that pass their kind's check, and spans that fail it."""
-    good: list[Span] = []
+    good: list[Span] = list(email_spans(text))
     bad: list[Span] = []
     for kind, pattern in PATTERNS.items():
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "phone" and "+" not in text:
             continue
         for m in pattern.finditer(text):
             (good if _sound(kind, m.group()) else bad).append((kind, m.start(), m.end()))
@@ -87,16 +104,24 @@ def _inside_word(text: str, at: int) -> bool:
     return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
 
 
+# Spans that are equal under this map have the same features.
+_SAME = {**dict.fromkeys(range(48, 58), "0"), **dict.fromkeys(range(65, 91), "a"), **dict.fromkeys(range(97, 123), "a")}
+_KNOWN_FORMS = 100_000
+
+
 class Field:
     """Weights of (feature, kind); a token outside all segments scores 0."""
 
     def __init__(self, weights: dict[str, list[float]] | None = None):
         self.weights = weights or {}
+        self.best_kind: dict[str, tuple[int, float]] = {}
 
-    def segments(self, text: str, lo: int, hi: int) -> tuple[list[int], list[tuple[int, int, list[str]]]]:
-        """The token bounds of a window, and its candidate segments (first bound, last bound, features)."""
-        bounds = [lo + m.start() for m in _TOKEN.finditer(text[lo:hi])] + [hi]
-        out = []
+    def bounds(self, text: str, lo: int, hi: int) -> array:
+        """Where the tokens of a window start, and its end."""
+        return array("q", [*(lo + m.start() for m in _TOKEN.finditer(text[lo:hi])), hi])
+
+    def segments(self, text: str, bounds: array) -> Iterator[tuple[int, int]]:
+        """The candidate segments between token ``bounds`` (first bound, last bound), in order."""
         for i in range(len(bounds) - 1):
             if text[bounds[i]].isspace() or _inside_word(text, bounds[i]):
                 continue
@@ -109,42 +134,54 @@ class Field:
                 at += token == "@"
                 # No kind has fewer digits than an IP address, but for e-mail addresses.
                 if (digits >= 4 or at) and not token.isspace() and not _inside_word(text, bounds[j]):
-                    out.append((i, j, _features(text, bounds[i], bounds[j])))
-        return bounds, out
+                    yield i, j
 
     def scores(self, features: list[str]) -> np.ndarray:
         return np.sum([self.weights.get(f, _NONE) for f in features], axis=0)
 
+    def judge(self, text: str, start: int, end: int) -> tuple[int, float]:
+        """The kind that suits a segment best, and its score."""
+        form = text[start:end].translate(_SAME)
+        if form not in self.best_kind:
+            if len(self.best_kind) >= _KNOWN_FORMS:
+                self.best_kind.clear()
+            score = self.scores(_features(text, start, end))
+            self.best_kind[form] = int(score.argmax()), float(score.max())
+        return self.best_kind[form]
+
     def decode(self, text: str, lo: int, hi: int) -> list[Span]:
-        """The best set of segments in a window."""
-        bounds, segments = self.segments(text, lo, hi)
-        ending: dict[int, list] = {}
-        for i, j, features in segments:
-            score = self.scores(features)
-            kind = int(score.argmax())
-            if score[kind] > 0:
-                ending.setdefault(j, []).append((i, kind, float(score[kind])))
-        best, back = [0.0] * len(bounds), [None] * len(bounds)
-        for j in range(1, len(bounds)):
-            best[j] = best[j - 1]
-            for i, kind, score in ending.get(j, ()):
-                if best[i] + score > best[j]:
-                    best[j], back[j] = best[i] + score, (i, kind)
-        out, j = [], len(bounds) - 1
-        while j > 0:
-            if back[j] is None:
-                j -= 1
-            else:
-                i, kind = back[j]
-                out.append((KINDS[kind], bounds[i], bounds[j]))
-                j = i
+        """The best set of segments in a window.
+
+        Only the best ways to reach the next ``SEGMENT_TOKENS`` bounds are held, each as its score
+        and the chain of its segments, so a window may be of any length.
+        """
+        bounds = self.bounds(text, lo, hi)
+        ahead: dict[int, tuple[float, tuple | None]] = {}
+        here, at = (0.0, None), 0
+        for i, j in itertools.chain(self.segments(text, bounds), [(len(bounds) - 1, 0)]):
+            while at < i:
+                at += 1
+                if at in ahead:
+                    reached = ahead.pop(at)
+                    here = reached if reached[0] > here[0] else here
+                elif not ahead:
+                    at = i
+            if j:
+                kind, score = self.judge(text, bounds[i], bounds[j])
+                if score > 0 and here[0] + score > ahead.get(j, (0.0,))[0]:
+                    ahead[j] = here[0] + score, ((KINDS[kind], bounds[i], bounds[j]), here[1])
+        out, chain = [], here[1]
+        while chain:
+            out.append(chain[0])
+            chain = chain[1]
         return out[::-1]
 
     def fit(self, examples: list[tuple[str, list[Span]]], passes: int = 12, rate: float = 0.3, decay: float = 1e-3) -> Field:
         """Raise the likelihood of the examples' segmentations by gradient steps."""
         ready = []
         for text, spans in examples:
-            bounds, segments = self.segments(text, 0, len(text))
+            bounds = self.bounds(text, 0, len(text))
+            segments = [(i, j, _features(text, bounds[i], bounds[j])) for i, j in self.segments(text, bounds)]
             true = {(s, e): KINDS.index(k) for k, s, e in spans}
             ready.append((len(bounds), segments, [true.get((bounds[i], bounds[j])) for i, j, _ in segments]))
         for turn in range(passes):
@@ -201,7 +238,7 @@ def fit_field(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Field:
     held = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     total = max(1, docs.count())
-    found = held.where(draw * total < documents * 10).select("text").mapInPandas(examples, "text string, spans string")
+    found = held.where(draw * total < documents).select("text").mapInPandas(examples, "text string, spans string")
     found = written(found.distinct(), "personal-data-examples")
     none = F.col("spans") == ""
     found = [r for side in (none, ~none) for r in found.where(side).orderBy(F.xxhash64("text")).limit(FIT_WINDOWS // 2).collect()]

@@ -15,7 +15,7 @@ import re
 
 import numpy as np
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 600_000
 
 # Unicode's white space, which the tokenizers' own patterns split on.
 _WHITE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -32,11 +32,17 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None, end_id: int | None = None) -> bytes:
         """The ids of ``text`` (null: empty), then ``end_id`` if given."""
-        pieces = _PIECES.findall(text or "")
+        text = text or ""
+        if any(token in text for token in self.added):
+            # Such a token changes how the white space before it is split.
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return ids if end_id is None else ids + int(end_id).to_bytes(4, "little")
+        pieces = _PIECES.findall(text)
         new = set(pieces).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_PIECES:
