@@ -22,20 +22,34 @@ from reqsift.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send whole documents to Python a thousand at a time, so that a task's memory stays small beside long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language; ``lang`` becomes the language found."""
-    found = docs.select(*COLUMNS, language_of(F.col("text"), fit_languages(docs)).alias("found"))
+    """Drop documents in no known language; ``lang`` becomes the language found.
+
+    If no document names its language there is nothing to learn from, and all are kept as they are.
+    """
+    small_batches(spark)
+    trees = fit_languages(docs)
+    if trees is None:
+        return docs.select(*COLUMNS)
+    found = docs.select(*COLUMNS, language_of(F.col("text"), trees).alias("found"))
     return found.where(has_language(F.col("found"))).withColumn("lang", F.col("found.lang")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    small_batches(spark)
     dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
+    small_batches(spark)
     spans = docs.withColumn("spans", personal_spans(F.col("text"), fit_field(docs)))
     clean = spans.withColumn("text", F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
@@ -48,6 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' token ids into training sequences."""
+    small_batches(spark)
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), END_ID)
 
 
