@@ -196,7 +196,8 @@ def language_of(text: Column, trees: ContextTrees | None) -> Column:
         for texts in batches:
             yield identify(texts, scorer)
 
-    return identify_all(text)
+    # Spark may otherwise run it once more for a filter on its result.
+    return identify_all.asNondeterministic()(text)
 
 
 def has_language(result: Column) -> Column:

@@ -247,52 +247,52 @@ def fit_field(docs: DataFrame, documents: int = FIT_DOCUMENTS) -> Field:
     return Field().fit(split)
 
 
+def spans_of(text: str | None, field: Field) -> list[dict]:
+    """All personal data in ``text``, as :func:`personal_spans` gives it."""
+    if not text or not _TRIGGER.search(text):
+        return []
+    good, _ = pattern_spans(text)
+    spans = [(*s, True) for s in good]
+    for lo, hi in windows(text):
+        for kind, start, end in field.decode(text, lo, hi):
+            if not any(s < end and e > start for _, s, e in good):
+                spans.append((kind, start, end, False))
+    # Neighbouring windows can overlap by their margins.
+    unique = sorted(set(spans), key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
+    return [{"kind": k, "start": s, "end": e, "by_pattern": b} for k, s, e, b in unique]
+
+
+def without_spans(text: str | None, spans: list[dict]) -> str | None:
+    """``text`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
+    if not spans:
+        return text
+    parts, at = [], 0
+    for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
+        if s["start"] >= at:
+            parts += [text[at : s["start"]], f"<{s['kind']}>"]
+        at = max(at, s["end"])
+    return "".join(parts) + text[at:]
+
+
 def personal_spans(text: Column, field: Field) -> Column:
     """All personal data in a text: an array of (kind, start, end, by_pattern), in code points, end exclusive.
 
     The patterns' spans all stay, even where two kinds overlap; the field adds
     spans that touch none of them. Null texts have none.
     """
-    weights = {k: [float(x) for x in v] for k, v in field.weights.items()}
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long,by_pattern:boolean>>")
     def find(texts: pd.Series) -> pd.Series:
-        ready = Field({k: np.array(v) for k, v in weights.items()})
-        out = []
-        for text in texts:
-            if not text or not _TRIGGER.search(text):
-                out.append([])
-                continue
-            good, _ = pattern_spans(text)
-            spans = [(*s, True) for s in good]
-            for lo, hi in windows(text):
-                for kind, start, end in ready.decode(text, lo, hi):
-                    if not any(s < end and e > start for _, s, e in good):
-                        spans.append((kind, start, end, False))
-            # Neighbouring windows can overlap by their margins.
-            unique = sorted(set(spans), key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
-            out.append([{"kind": k, "start": s, "end": e, "by_pattern": b} for k, s, e, b in unique])
-        return pd.Series(out)
+        return pd.Series([spans_of(t, field) for t in texts], dtype=object)
 
     return find(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
+def redacted(text: Column, field: Field) -> Column:
+    """``text`` with all its personal data replaced by its kind; null stays null."""
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, spans_ in zip(texts, found):
-            if text is None or spans_ is None or not len(spans_):
-                out.append(text)
-                continue
-            parts, at = [], 0
-            for s in sorted(spans_, key=lambda s: (s["start"], -s["end"])):
-                if s["start"] >= at:
-                    parts += [text[at : s["start"]], f"<{s['kind']}>"]
-                at = max(at, s["end"])
-            out.append("".join(parts) + text[at:])
-        return pd.Series(out)
-
-    return replace(text, spans)
+    def replace(texts: pd.Series) -> pd.Series:
+        return pd.Series([without_spans(t, spans_of(t, field)) for t in texts], dtype=object)
+
+    return replace(text)
