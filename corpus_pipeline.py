@@ -13,7 +13,7 @@ from reqsift.llm.language import fit_languages, has_language, language_of
 from reqsift.llm.mixing import mix_sources
 from reqsift.llm.near_duplicates import near_duplicates
 from reqsift.llm.packing import pack_documents
-from reqsift.llm.personal_data import fit_field, personal_spans, redact
+from reqsift.llm.personal_data import fit_field, redacted
 from reqsift.llm.queries import END_ID
 from reqsift.llm.tables import written
 from reqsift.llm.token_ids import tokenizer_path
@@ -50,8 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind."""
     small_batches(spark)
-    spans = docs.withColumn("spans", personal_spans(F.col("text"), fit_field(docs)))
-    clean = spans.withColumn("text", F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
+    clean = docs.withColumn("text", redacted(F.col("text"), fit_field(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
