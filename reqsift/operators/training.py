@@ -6,9 +6,10 @@ intercept is penalised like every other coefficient::
     0.5 * (|w|^2 + b^2) + C * sum_i s_i * log(1 + exp(-z_i * (w . x_i + b)))
 
 The intercept is an ordinary, penalised coefficient of a constant 1.0 column
-(the last design position). The optimum is found exactly by the distributed
-Newton solver of :mod:`reqsift.operators.newton`, warm-started along the grid
-of C values, and wrapped as an MLlib ``LogisticRegressionModel``.
+(the last design position). A single fit on ready vectors is found exactly by the
+Newton solver of :mod:`reqsift.operators.newton`; the fits of a grid search share their passes over sparse rows
+(:mod:`reqsift.operators.joint_newton`), which also offers the l1 penalty and takes vocabularies of any size that fits the driver.
+Coefficients are wrapped as an MLlib ``LogisticRegressionModel``.
 
 The grid search fits the features once per fold (vocabulary, idf, categories,
 weights from the fold's fit rows only) and shares them across all values of C.
@@ -23,19 +24,19 @@ from __future__ import annotations
 import math
 import time
 from dataclasses import dataclass
-from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators.evaluation import binary_metrics, predict, roc_auc
 from reqsift.operators.features import with_features
+from reqsift.operators.joint_newton import FitSpace, Rows, as_blocks, minimise
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
 from reqsift.operators.vectorize import (
     FittedFeatures,
@@ -52,7 +53,6 @@ ALL_TRAIN = -1
 ANALYZER, NGRAM_RANGE = "char_wb", (3, 5)
 MIN_DF, MAX_FEATURES = 10, 300
 C_VALUES = (0.1, 1.0, 10.0)
-MOST_COLUMNS = 10_000  # of one fit: its Hessian has the square of this many entries
 
 
 def weights_for(counts: dict, balanced: bool) -> dict:
@@ -117,20 +117,24 @@ def training_rows(folded: DataFrame) -> DataFrame:
     return rows.repartition("request_id")
 
 
-def fit_vocabularies(rows: DataFrame, folds: list[int], max_features: int | None = MAX_FEATURES) -> DataFrame:
-    """``fit, gram, index, df, tf``: the vocabulary of every fold's fit rows, and of all rows (``ALL_TRAIN``)."""
+def fit_statistics(rows: DataFrame, folds: list[int]) -> DataFrame:
+    """``fit, gram, df, tf`` of every fold's fit rows, and of all rows (``ALL_TRAIN``), for grams that may be frequent enough."""
     own = gram_stats(rows.select("fold", grams_column(ANALYZER, NGRAM_RANGE).alias("grams")), by=("fold",))
     held = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("df", "tf"))))  # one entry per fold
     totals = own.groupBy("gram").agg(F.sum("df").alias("all_df"), F.sum("tf").alias("all_tf"), held.alias("held"))
     per_fit = totals.where(F.col("all_df") >= MIN_DF).withColumn("fit", F.explode(F.array(*[F.lit(f) for f in [*folds, ALL_TRAIN]])))
     out = F.col("held")[F.col("fit")]
-    stats = per_fit.select(
+    return per_fit.select(
         "fit",
         "gram",
         (F.col("all_df") - F.coalesce(out["df"], F.lit(0))).alias("df"),
         (F.col("all_tf") - F.coalesce(out["tf"], F.lit(0))).alias("tf"),
     )
-    return select_vocabulary(stats, MIN_DF, max_features, by=("fit",))
+
+
+def fit_vocabularies(rows: DataFrame, folds: list[int], max_features: int | None = MAX_FEATURES) -> DataFrame:
+    """``fit, gram, index, df, tf``: the vocabulary of every fold's fit rows, and of all rows (``ALL_TRAIN``)."""
+    return select_vocabulary(fit_statistics(rows, folds), MIN_DF, max_features, by=("fit",))
 
 
 def fold_fits(
@@ -140,13 +144,15 @@ def fold_fits(
     every fold's fit rows (all training rows outside the fold) and for all rows
     (key ``ALL_TRAIN``), from one aggregation per statistic.
 
-    Raises ``ValueError`` if a vocabulary is empty, or too large for one fit.
+    The vocabularies reach the driver, as they are part of the saved model.
+    Raises ``ValueError`` if one is empty.
     """
     fits = [*folds, ALL_TRAIN]
-    most = MOST_COLUMNS * len(fits)
-    vocab = fit_vocabularies(rows, folds, max_features).limit(most + 1).collect()
-    if len(vocab) > most:
-        raise ValueError(f"the vocabularies hold over {MOST_COLUMNS} grams each; set max_features")
+    if max_features is None:
+        chosen = fit_statistics(rows, folds).where(F.col("df") >= MIN_DF)  # sorted here rather than ranked by Spark
+    else:
+        chosen = fit_vocabularies(rows, folds, max_features)
+    vocab = chosen.select("fit", "gram", "df").toArrow().to_pandas()
     methods = rows.groupBy("fold", "method", "y").agg(F.count(F.lit(1)).alias("n")).collect()
     numeric = []
     if lexical:
@@ -164,12 +170,13 @@ def fold_fits(
         if lexical:
             largest = [[r[n] for r in numeric if f == ALL_TRAIN or r["fold"] != f] for n in FEATURE_NAMES]
             scale = [float(max(values, default=0)) or 1.0 for values in largest]
-        grams = sorted((r for r in vocab if r["fit"] == f), key=lambda r: r["index"])
+        own = vocab[vocab["fit"] == f]
+        grams = sorted(zip(own["gram"], own["df"].tolist()))
         if not grams:
             raise ValueError(f"the n-gram vocabulary of fit {f} is empty")
         features = FittedFeatures(
-            [r["gram"] for r in grams],
-            [math.log((1.0 + n_fit) / (1.0 + r["df"])) + 1.0 for r in grams],
+            [gram for gram, _ in grams],
+            [math.log((1.0 + n_fit) / (1.0 + df)) + 1.0 for _, df in grams],
             sorted({r["method"] for r in fit_rows}), n_fit, scale, ANALYZER, NGRAM_RANGE,
         )
         out[f] = FoldFit(f, features, weights_for(label_counts, balanced), n_fit)
@@ -190,13 +197,19 @@ class CountedRows:
         return PipelineModel([own, *fitted_stages(ff)]).transform(self.rows).select("request_id", "y", "fold", "features")
 
 
-def count_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> CountedRows:
-    """Read the text of ``rows`` once for all ``fits``."""
+def counted_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> tuple[DataFrame, list[str]]:
+    """``rows`` with the sparse counts ``_counts`` of all grams that any of ``fits`` uses, and these grams; reads each text once."""
     vocabulary = sorted({g for fit in fits.values() for g in fit.features.vocabulary})
     lexical = fits[ALL_TRAIN].features.numeric_scale is not None
     counted = PipelineModel(text_stages(vocabulary, ANALYZER, NGRAM_RANGE, lexical)).transform(rows)
     columns = ["request_id", "method", "y", "fold", F.col("_tf").alias("_counts"), *(["_numeric"] if lexical else [])]
-    return CountedRows(cut_lineage(counted.select(*columns)), vocabulary)
+    return counted.select(*columns), vocabulary
+
+
+def count_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> CountedRows:
+    """Read the text of ``rows`` once for all ``fits``."""
+    counted, vocabulary = counted_grams(rows, fits)
+    return CountedRows(cut_lineage(counted), vocabulary)
 
 
 def detector_model(ff: FittedFeatures, lr: LogisticRegressionModel) -> PipelineModel:
@@ -204,62 +217,92 @@ def detector_model(ff: FittedFeatures, lr: LogisticRegressionModel) -> PipelineM
     return PipelineModel(feature_pipeline(ff).stages + [lr])
 
 
+class SharedRows:
+    """The training rows in sparse blocks, for fits that share their passes."""
+
+    def __init__(self, rows: DataFrame, fits: dict[int, FoldFit]):
+        counted, self.grams = counted_grams(rows, fits)
+        self.fits = fits
+        self.methods = sorted({m for fit in fits.values() for m in fit.features.categories})
+        self.order = list(fits)
+        lexical = fits[ALL_TRAIN].features.numeric_scale is not None
+        sparse = F.unwrap_udt("_counts")
+        numeric = vector_to_array("_numeric") if lexical else F.array().cast("array<double>")
+        wide = counted.select("fold", "y", "method", sparse["indices"].alias("grams"), sparse["values"].alias("counts"), numeric.alias("numeric"))
+        blocks = cut_lineage(as_blocks(wide, self.methods)).persist()
+        self.at = {g: i for i, g in enumerate(self.grams)}
+        n_numeric = len(FEATURE_NAMES) if lexical else 0
+        # The rarer a gram, the larger its idf; methods, numbers and the intercept count as frequent.
+        idf = np.full(len(self.grams), np.inf)
+        for fit in fits.values():
+            places = self._gram_places(fit.features)
+            idf[places] = np.minimum(idf[places], fit.features.idf)
+        frequency = np.concatenate((-idf, np.zeros(len(self.methods) + n_numeric + 1)))
+        self.rows = Rows(blocks, [self._space(f) for f in self.order], len(self.grams), len(self.methods), n_numeric, frequency)
+
+    def _gram_places(self, features: FittedFeatures) -> np.ndarray:
+        return np.array([self.at[g] for g in features.vocabulary], dtype=np.int64)
+
+    def _places(self, features: FittedFeatures) -> np.ndarray:
+        """Where the fit's own columns, in the order of its vectors, lie among the shared ones."""
+        numeric = len(self.grams) + len(self.methods) + np.arange(len(features.numeric_scale or []))
+        methods = [len(self.grams) + self.methods.index(m) for m in features.categories]
+        return np.concatenate((numeric, self._gram_places(features), methods, [len(self.grams) + len(self.methods) + len(numeric)])).astype(np.int64)
+
+    def _space(self, fold: int) -> FitSpace:
+        fit, ff = self.fits[fold], self.fits[fold].features
+        own = [*(1 / s for s in ff.numeric_scale or []), *ff.idf, *[1.0] * len(ff.categories), 1.0]
+        scale = np.zeros(len(self.grams) + len(self.methods) + len(ff.numeric_scale or []) + 1)
+        scale[self._places(ff)] = own
+        return FitSpace(scale, (fit.weights.get(0, 1.0), fit.weights.get(1, 1.0)), None if fold == ALL_TRAIN else fold)
+
+    def fit(self, wanted: list[tuple[int, float]], penalty: str = "l2") -> list[np.ndarray]:
+        """Coefficients over the shared columns for each (fold left out, C)."""
+        return minimise(self.rows, [(self.order.index(f), c) for f, c in wanted], penalty)
+
+    def coefficients(self, fold: int, beta: np.ndarray) -> np.ndarray:
+        """``beta`` in the order of the fit's own vectors, the intercept last."""
+        return beta[self._places(self.fits[fold].features)]
+
+
 @dataclass
 class GridSearch:
     metrics: DataFrame  # c, fold, part, metric, value
-    timings: list  # (c, fold, fit_time, score_time)
+    timings: list  # (c, fold, fit_time, score_time), the common time in equal parts
     fits: dict[int, FoldFit]
     c_values: tuple
-    counted: CountedRows
+    shared: SharedRows
+    penalty: str
 
-
-def score_grid(models: dict, vectors: DataFrame) -> DataFrame:
-    """``c, fold, y, score, pred`` of every row under every model, in one pass over ``vectors``."""
-    scores = []
-    for c, model in models.items():
-        vectors = model.transform(vectors)
-        score = vector_to_array(F.col("_probability"))[1].alias(f"_score{len(scores)}")
-        vectors = vectors.select("fold", "y", "features", *[f"_score{i}" for i in range(len(scores))], score)
-        scores.append(F.struct(F.lit(c).alias("c"), F.col(f"_score{len(scores)}").alias("score")))
-    return vectors.select("fold", "y", F.inline(F.array(*scores))).withColumn("pred", predict(F.col("score")))
+    def refit(self, c: float) -> np.ndarray:
+        """Coefficients of the fit on all training rows."""
+        return self.shared.coefficients(ALL_TRAIN, self.shared.fit([(ALL_TRAIN, c)], self.penalty)[0])
 
 
 def grid_search(
     rows: DataFrame, c_values=C_VALUES, balanced: bool = True, lexical: bool = False,
-    max_features: int | None = MAX_FEATURES, parallelism: int = 3,
+    max_features: int | None = MAX_FEATURES, penalty: str = "l2",
 ) -> GridSearch:
     """Cross-validate every C over the folds; metrics on validation ('test') and fit ('train') rows.
 
-    ``parallelism`` folds are fitted at the same time, each with its design matrix
-    cached. The 18 metric values of a fold are collected as they are computed.
+    All fits run side by side, so a pass over the rows serves every fold and C.
     """
-    spark = rows.sparkSession
     folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
     fits = fold_fits(rows, folds, balanced, lexical, max_features)
-    counted = count_grams(rows, fits)
+    shared = SharedRows(rows, fits)
     grid = tuple(float(c) for c in c_values)
-
-    def validate(f: int) -> tuple[list, list]:
-        vectors = counted.vectors(fits[f].features)
-        design = logistic_design(vectors.filter(F.col("fold") != f), fits[f].weights)
-        models, beta, fit_times = {}, None, {}
-        for c in grid:
-            t0 = time.perf_counter()
-            models[c], beta = fit_logistic(vectors, c, fits[f].weights, beta0=beta, design=design)
-            fit_times[c] = time.perf_counter() - t0
-        design.unpersist()
-        t0 = time.perf_counter()
-        part = F.when(F.col("fold") == f, "test").otherwise("train")
-        scored = cut_lineage(score_grid(models, vectors).withColumns({"part": part, "fold": F.lit(f)}))
-        metrics = [tuple(r) for r in grid_metrics(scored, ["c", "fold", "part"]).collect()]
-        score_time = (time.perf_counter() - t0) / len(grid)
-        return metrics, [(c, f, fit_times[c], score_time) for c in grid]
-
-    with ThreadPool(max(1, min(parallelism, len(folds)))) as pool:
-        done = pool.map(inheritable_thread_target(spark)(validate), folds, chunksize=1)
-    schema = "c double, fold int, part string, metric string, value double"
-    metrics = spark.createDataFrame([m for fold_metrics, _ in done for m in fold_metrics], schema)
-    return GridSearch(metrics, [t for _, times in done for t in times], fits, grid, counted)
+    wanted = [(f, c) for f in folds for c in grid]
+    t0 = time.perf_counter()
+    betas = shared.fit(wanted, penalty)
+    t1 = time.perf_counter()
+    scored = shared.rows.scores([(shared.order.index(f), beta) for (f, _), beta in zip(wanted, betas)])
+    left_out, c = (F.get(F.array(*[F.lit(w[i]) for w in wanted]), F.col("model")) for i in (0, 1))
+    part = F.when(F.col("fold") == left_out, "test").otherwise("train")
+    named = scored.select(c.alias("c"), left_out.alias("fold"), part.alias("part"), "y", "score", predict(F.col("score")).alias("pred"))
+    metrics = cut_lineage(grid_metrics(cut_lineage(named), ["c", "fold", "part"]))
+    t2 = time.perf_counter()
+    timings = [(c, f, (t1 - t0) / len(wanted), (t2 - t1) / len(wanted)) for f, c in wanted]
+    return GridSearch(metrics, timings, fits, grid, shared, penalty)
 
 
 def grid_metrics(scored: DataFrame, by: list[str]) -> DataFrame:

@@ -22,15 +22,16 @@ from reqsift.operators import evaluation as ev
 from reqsift.operators import profiling as pr
 from reqsift.operators.explain import coefficient_table, top_coefficients, top_coefficients_by_direction
 from reqsift.operators.features import with_features
+from reqsift.operators.newton import as_mllib_model
 from reqsift.operators.prepare import label_and_split, prepare_requests, prepared_columns, quarantine
 from reqsift.operators.sampling import sample_rows, split_summary, stratified_kfold, stratified_subsample, train_test_split
 from reqsift.operators.training import (
     ALL_TRAIN,
+    MAX_FEATURES,
     GridSearch,
     best_c,
     cv_results,
     detector_model,
-    fit_logistic,
     grid_search,
     score_with,
     training_rows,
@@ -97,26 +98,31 @@ def training_folds(raw: DataFrame, sample_size: int | None = None) -> tuple[Data
     return split, cut_lineage(stratified_kfold(split, FOLDS))
 
 
-def train_detector(raw: DataFrame, out: str, balanced: bool = True, lexical: bool = False, sample_size: int | None = None) -> DetectorRun:
+def train_detector(
+    raw: DataFrame, out: str, balanced: bool = True, lexical: bool = False, sample_size: int | None = None,
+    max_features: int | None = MAX_FEATURES, penalty: str = "l2",
+) -> DetectorRun:
     """Split, grid-search with k-fold cross-validation, refit the best C on all
     training rows and save the model.
 
     ``balanced`` weighs both classes alike; ``lexical`` adds the lexical features to
-    the grams; ``sample_size`` first draws so many prepared rows. Writes the split
+    the grams; ``sample_size`` first draws so many prepared rows; ``max_features`` bounds
+    the vocabulary (None: every gram that is frequent enough); ``penalty`` is "l2", or "l1" to keep
+    only the features that the detector needs. Writes the split
     summary, grid results, best parameters, the model folder and its coefficients.
     """
     spark = raw.sparkSession
     split, folded = training_folds(raw, sample_size)
     write_json_document(split_summary(split, SEED), os.path.join(out, "split_summary.json"))
-    search = grid_search(training_rows(folded), balanced=balanced, lexical=lexical)
+    search = grid_search(training_rows(folded), balanced=balanced, lexical=lexical, max_features=max_features, penalty=penalty)
     cv = cv_results(search, spark)
     write_csv(cv, os.path.join(out, "cv_results.csv"), single_file=True)
     best, best_score = best_c(search)
     with open_text(os.path.join(out, "best_params.json")) as fh:
         fh.write(json.dumps({"classifier__C": best}))
     fit = search.fits[ALL_TRAIN]
-    lr, beta = fit_logistic(search.counted.vectors(fit.features), best, fit.weights)
-    model = detector_model(fit.features, lr)
+    beta = search.refit(best)
+    model = detector_model(fit.features, as_mllib_model(beta))
     model_path = os.path.join(out, "model")
     model.write().save(model_path)
     run = DetectorRun(split, search, cv, best, best_score, fit.features, list(beta), model, model_path)

@@ -434,6 +434,21 @@ def train_detector_subsampled(spark: SparkSession, folder: str) -> DataFrame:
     return run.cv.crossJoin(F.broadcast(sizes)).select(first, "train_size", "test_size", *rest, "rank_test_roc_auc")  # sizes has one row
 
 
+def train_detector_full_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The search results without a limit on the vocabulary, and the number of grams that the saved model knows."""
+    run = det.fitted_run(spark, folder, max_features=None)
+    first, *rest = CV_COLUMNS
+    return run.cv.select(first, F.lit(len(run.features.vocabulary)).cast("long").alias("vocabulary_size"), *rest)
+
+
+def train_detector_l1(spark: SparkSession, folder: str) -> DataFrame:
+    """The search results under the l1 penalty, and how many features the saved model keeps."""
+    run = det.fitted_run(spark, folder, penalty="l1")
+    kept = sum(b != 0 for b in run.beta[:-1])  # the intercept is last
+    first, *rest = CV_COLUMNS
+    return run.cv.select(first, F.lit(kept).cast("long").alias("selected_features"), *rest)
+
+
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
     run = det.fitted_run(spark, folder)
     return spark.createDataFrame([(run.best_c, run.best_score)], "best_c double, best_score double")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from reference_python import char_wb
 
+from reqsift.operators import joint_newton
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
-from reqsift.operators.training import ALL_TRAIN, best_c, count_grams, fit_logistic, fold_fits, grid_search, score_with, weights_for
+from reqsift.operators.training import ALL_TRAIN, SharedRows, best_c, count_grams, fit_logistic, fold_fits, grid_search, score_with, weights_for
 from reqsift.operators.vectorize import feature_pipeline
 from pyspark.sql import functions as F
 
@@ -111,6 +112,49 @@ def test_counted_rows_give_the_vectors_of_the_whole_pipeline(requests, lexical):
         assert all(np.allclose(short[r["request_id"]], r["features"].toArray()) for r in whole)
 
 
+@pytest.mark.parametrize("lexical", [False, True])
+@pytest.mark.parametrize("dense", [1_024, 8])
+def test_shared_fits_equal_single_fits(requests, monkeypatch, lexical, dense):
+    """Also with few dense columns, where conjugate gradients find the steps."""
+    monkeypatch.setattr(joint_newton, "WHOLE_HESSIAN", dense)
+    monkeypatch.setattr(joint_newton, "DENSE_COLUMNS", dense)
+    _, df = requests
+    fits = fold_fits(df, [0, 1, 2], lexical=lexical, max_features=20)
+    shared, counted = SharedRows(df, fits), count_grams(df, fits)
+    wanted = [(0, 0.1), (0, 10.0), (2, 1.0), (ALL_TRAIN, 10.0)]
+    for (fold, c), beta in zip(wanted, shared.fit(wanted)):
+        vectors = counted.vectors(fits[fold].features).where(F.col("fold") != fold)
+        _, single = fit_logistic(vectors, c, fits[fold].weights)
+        assert np.allclose(shared.coefficients(fold, beta), single, rtol=1e-5, atol=1e-7)
+
+
+@pytest.mark.parametrize("c", [0.1, 10.0])
+def test_l1_fit_meets_its_optimality_conditions(requests, c):
+    _, df = requests
+    fits = fold_fits(df, [0, 1, 2])
+    shared = SharedRows(df, fits)
+    beta = shared.coefficients(1, shared.fit([(1, c)], "l1")[0])
+    rows = count_grams(df, fits).vectors(fits[1].features).where("fold != 1").collect()
+    x, y = np.array([r["features"].toArray() for r in rows]), np.array([r["y"] for r in rows])
+    s = np.array([fits[1].weights[v] for v in y])
+    slope = c * x.T @ (s * (1 / (1 + np.exp(-x @ beta)) - y))
+    assert (beta == 0).any() and (c < 1 or beta.any())
+    assert np.allclose(slope[beta != 0], -np.sign(beta[beta != 0]), atol=1e-4) and np.abs(slope[beta == 0]).max() <= 1 + 1e-4
+
+
+def test_unknown_penalty_is_refused():
+    with pytest.raises(ValueError, match="unknown penalty"):
+        joint_newton.minimise(None, [], "l3")
+
+
+def test_full_vocabulary_holds_every_frequent_gram(requests):
+    rows, df = requests
+    search = grid_search(df, c_values=(1.0,), max_features=None)
+    frequent = Counter(g for r in rows for g in set(char_wb(r[4])))
+    assert search.fits[ALL_TRAIN].features.vocabulary == sorted(g for g, n in frequent.items() if n >= 10)
+    assert len(search.refit(1.0)) == len(search.fits[ALL_TRAIN].features.feature_names) + 1
+
+
 def test_grid_search_tells_attacks_apart(requests):
     search = grid_search(requests[1], c_values=(0.1, 1.0))
     assert search.metrics.count() == 2 * 3 * 2 * 3
