@@ -3,7 +3,7 @@
 A grid search fits the same rows again and again: with each fold left out, for each C.
 Here every pass over the rows serves all fits that still run, so the number of passes is that of the slowest fit.
 
-The rows are held as sparse gram counts, several thousand to a block. A fit has its own
+The rows are held as sparse gram counts, some thousands to a block. A fit has its own
 vocabulary, inverse document frequencies and scales; they are applied to the shared counts within
 the pass. No matrix with the square of all columns is ever built: the Newton system is solved by conjugate
 gradients, each step of which is one pass that multiplies the Hessian by a vector. The exact Hessian of the
@@ -24,10 +24,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reqsift.operators.gram_counts import sparse_counts
+
 DENSE_COLUMNS = 384
 WHOLE_HESSIAN = 1_024  # up to so many columns, all of them are dense
-BLOCK_ROWS = 4_096
-BLOCK_ENTRIES = 1 << 21
+BLOCK_ROWS = 2_048
 
 BLOCK_SCHEMA = "fold binary, y binary, method binary, sizes binary, grams binary, counts binary, numeric binary"
 
@@ -45,34 +46,31 @@ class FitSpace:
     held_out: int | None = None
 
 
-def as_blocks(rows: DataFrame, methods: list[str]) -> DataFrame:
-    """``rows`` (fold, y, method, grams, counts, numeric) as blocks; ``methods`` numbers the methods, which must all be in it."""
-    number = {m: i for i, m in enumerate(methods)}
+def as_blocks(rows: DataFrame, methods: list[str], grams: dict[str, int], ngram_range: tuple[int, int]) -> DataFrame:
+    """``rows`` (fold, y, method, text, numeric) as blocks with the counts of the numbered ``grams``.
+
+    ``text`` is in lower case; every method must be one of ``methods``.
+    """
+    method = {m: i for i, m in enumerate(methods)}
+    sent = rows.sparkSession.sparkContext.broadcast(grams)
 
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum(batch.column("grams").value_lengths().to_numpy(zero_copy_only=False))
-            part = np.maximum(ends // BLOCK_ENTRIES, np.arange(len(ends)) // BLOCK_ROWS)
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(ends)]
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                if hi > lo:
-                    yield one(batch.slice(lo, hi - lo))
-
-    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
-        def values(name: str, dtype: str) -> bytes:
-            column = batch.column(name)
-            flat = column.flatten() if pa.types.is_list(column.type) else column
-            return flat.to_numpy(zero_copy_only=False).astype(dtype).tobytes()
-
-        method = np.array([number[m] for m in batch.column("method").to_pylist()], dtype="<i4").tobytes()
-        sizes = batch.column("grams").value_lengths().to_numpy(zero_copy_only=False).astype("<i4").tobytes()
+            for lo in range(0, batch.num_rows, BLOCK_ROWS):
+                yield block(batch.slice(lo, BLOCK_ROWS))
+
+    def block(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, found, counts = sparse_counts(batch.column("text").to_pylist(), sent.value, ngram_range)
         columns = {
-            "fold": values("fold", "<i4"), "y": values("y", "<f8"), "method": method, "sizes": sizes,
-            "grams": values("grams", "<i4"), "counts": values("counts", "<f4"), "numeric": values("numeric", "<f8"),
+            "fold": batch.column("fold").to_numpy().astype("<i4"),
+            "y": batch.column("y").to_numpy().astype("<f8"),
+            "method": np.array([method[m] for m in batch.column("method").to_pylist()], dtype="<i4"),
+            "sizes": sizes.astype("<i4"), "grams": found.astype("<i4"), "counts": counts.astype("<f4"),
+            "numeric": batch.column("numeric").flatten().to_numpy(zero_copy_only=False).astype("<f8"),
         }
-        return pa.RecordBatch.from_pydict({k: pa.array([v], pa.binary()) for k, v in columns.items()})
+        return pa.RecordBatch.from_pydict({k: pa.array([v.tobytes()], pa.binary()) for k, v in columns.items()})
 
-    return rows.select("fold", "y", "method", "grams", "counts", "numeric").mapInArrow(block, BLOCK_SCHEMA)
+    return rows.select("fold", "y", "method", "text", "numeric").mapInArrow(blocks, BLOCK_SCHEMA)
 
 
 @dataclass
@@ -318,19 +316,30 @@ def _solve(rows: Rows, states: dict[int, _State], max_steps: int = 200) -> None:
 
 
 def _l1_target(s: _State, sweeps: int = 1_000) -> np.ndarray:
-    """The minimum of the quadratic model around ``s.beta`` plus the l1 penalty, by coordinate descent."""
+    """The minimum of the quadratic model around ``s.beta`` plus the l1 penalty, by coordinate descent.
+
+    Between sweeps over all coefficients, only those that are not 0 are worked on.
+    """
     out, slope = s.beta.copy(), s.gradient.copy()
     steep = np.maximum(np.diag(s.hessian), 1e-12)
-    for _ in range(sweeps):
+
+    def sweep(places: np.ndarray) -> float:
         most = 0.0
-        for j in range(len(out)):
+        for j in places:
             free = out[j] - slope[j] / steep[j]
             value = np.sign(free) * (abs(free) - 1 / steep[j]) if abs(free) * steep[j] > 1 else 0.0
             change = value - out[j]
             if change:
                 out[j] = value
-                slope += change * s.hessian[j]
+                np.add(slope, change * s.hessian[j], out=slope)
                 most = max(most, abs(change))
-        if most <= 1e-10 * max(1.0, np.abs(out).max()):
+        return most
+
+    for _ in range(sweeps):
+        near = 1e-8 * max(1.0, np.abs(out).max())
+        if sweep(np.arange(len(out))) <= near:
             break
+        for _ in range(sweeps):
+            if sweep(np.flatnonzero(out)) <= near:
+                break
     return out

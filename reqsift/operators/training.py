@@ -36,14 +36,13 @@ from pyspark.sql import functions as F
 from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators.evaluation import binary_metrics, predict, roc_auc
 from reqsift.operators.features import with_features
+from reqsift.operators.gram_counts import gram_stats, spread
 from reqsift.operators.joint_newton import FitSpace, Rows, as_blocks, minimise
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
 from reqsift.operators.vectorize import (
     FittedFeatures,
     feature_pipeline,
     fitted_stages,
-    gram_stats,
-    grams_column,
     select_vocabulary,
     text_stages,
 )
@@ -114,12 +113,12 @@ class FoldFit:
 def training_rows(folded: DataFrame) -> DataFrame:
     """The rows a detector can learn from (label 0 or 1), spread evenly by request id."""
     rows = folded.filter(F.col("y").isin(0, 1)).select("request_id", "method", "url", "body", "raw_request", "y", "fold")
-    return rows.repartition("request_id")
+    return spread(rows)
 
 
 def fit_statistics(rows: DataFrame, folds: list[int]) -> DataFrame:
     """``fit, gram, df, tf`` of every fold's fit rows, and of all rows (``ALL_TRAIN``), for grams that may be frequent enough."""
-    own = gram_stats(rows.select("fold", grams_column(ANALYZER, NGRAM_RANGE).alias("grams")), by=("fold",))
+    own = gram_stats(rows, by="fold", ngram_range=NGRAM_RANGE)
     held = F.map_from_entries(F.collect_list(F.struct("fold", F.struct("df", "tf"))))  # one entry per fold
     totals = own.groupBy("gram").agg(F.sum("df").alias("all_df"), F.sum("tf").alias("all_tf"), held.alias("held"))
     per_fit = totals.where(F.col("all_df") >= MIN_DF).withColumn("fit", F.explode(F.array(*[F.lit(f) for f in [*folds, ALL_TRAIN]])))
@@ -197,19 +196,13 @@ class CountedRows:
         return PipelineModel([own, *fitted_stages(ff)]).transform(self.rows).select("request_id", "y", "fold", "features")
 
 
-def counted_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> tuple[DataFrame, list[str]]:
-    """``rows`` with the sparse counts ``_counts`` of all grams that any of ``fits`` uses, and these grams; reads each text once."""
+def count_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> CountedRows:
+    """Read the text of ``rows`` once for all ``fits``."""
     vocabulary = sorted({g for fit in fits.values() for g in fit.features.vocabulary})
     lexical = fits[ALL_TRAIN].features.numeric_scale is not None
     counted = PipelineModel(text_stages(vocabulary, ANALYZER, NGRAM_RANGE, lexical)).transform(rows)
     columns = ["request_id", "method", "y", "fold", F.col("_tf").alias("_counts"), *(["_numeric"] if lexical else [])]
-    return counted.select(*columns), vocabulary
-
-
-def count_grams(rows: DataFrame, fits: dict[int, FoldFit]) -> CountedRows:
-    """Read the text of ``rows`` once for all ``fits``."""
-    counted, vocabulary = counted_grams(rows, fits)
-    return CountedRows(cut_lineage(counted), vocabulary)
+    return CountedRows(cut_lineage(counted.select(*columns)), vocabulary)
 
 
 def detector_model(ff: FittedFeatures, lr: LogisticRegressionModel) -> PipelineModel:
@@ -221,16 +214,15 @@ class SharedRows:
     """The training rows in sparse blocks, for fits that share their passes."""
 
     def __init__(self, rows: DataFrame, fits: dict[int, FoldFit]):
-        counted, self.grams = counted_grams(rows, fits)
+        self.grams = sorted({g for fit in fits.values() for g in fit.features.vocabulary})
+        self.at = {g: i for i, g in enumerate(self.grams)}
         self.fits = fits
         self.methods = sorted({m for fit in fits.values() for m in fit.features.categories})
         self.order = list(fits)
         lexical = fits[ALL_TRAIN].features.numeric_scale is not None
-        sparse = F.unwrap_udt("_counts")
-        numeric = vector_to_array("_numeric") if lexical else F.array().cast("array<double>")
-        wide = counted.select("fold", "y", "method", sparse["indices"].alias("grams"), sparse["values"].alias("counts"), numeric.alias("numeric"))
-        blocks = cut_lineage(as_blocks(wide, self.methods)).persist()
-        self.at = {g: i for i, g in enumerate(self.grams)}
+        numbers = F.array(*[F.col(n).cast("double") for n in FEATURE_NAMES]) if lexical else F.array().cast("array<double>")
+        wide = (with_features(rows) if lexical else rows).select("fold", "y", "method", F.lower("raw_request").alias("text"), numbers.alias("numeric"))
+        blocks = cut_lineage(as_blocks(wide, self.methods, self.at, NGRAM_RANGE)).persist()
         n_numeric = len(FEATURE_NAMES) if lexical else 0
         # The rarer a gram, the larger its idf; methods, numbers and the intercept count as frequent.
         idf = np.full(len(self.grams), np.inf)

@@ -10,8 +10,7 @@ Two representations of the same fitted transform:
   ``VectorAssembler``) for training and scoring.
 
 Gram volume is about three grams per character, so the gram rows are never
-shuffled: the request text is partitioned by ``request_id`` once, the grams are
-generated and counted per request in place, and only partial per-gram
+shuffled: grams are counted where their request lies (:mod:`reqsift.operators.gram_counts`), and only partial per-gram
 aggregates cross the network.
 """
 
@@ -36,7 +35,6 @@ from reqsift.functions.lexical import FEATURE_NAMES, feature_expressions
 from reqsift.functions.ngrams import grams_sql
 from reqsift.functions.text import sql_string
 from reqsift.operators.ranking import ordered_scan
-from reqsift.session import broadcast_small
 
 
 def grams_column(analyzer: str = "char_wb", ngram_range=(3, 5), text: str = "raw_request"):
@@ -55,20 +53,6 @@ def gram_counts(df: DataFrame, analyzer: str = "char_wb", ngram_range=(3, 5), ex
     return exploded.groupBy("request_id", *extra, "gram").agg(F.count(F.lit(1)).alias("count"))
 
 
-def gram_stats(df: DataFrame, grams: str = "grams", by: tuple[str, ...] = ()) -> DataFrame:
-    """Per gram (and ``by``): ``df``, the requests with it, and ``tf``, how often it occurs.
-
-    One pass over the gram arrays: every gram counts towards ``tf``, every distinct
-    gram of a request towards ``df``, and both are summed before the shuffle.
-    """
-
-    def entries(array, n_df, n_tf):
-        return F.transform(array, lambda g: F.struct(g.alias("gram"), F.lit(n_df).alias("df"), F.lit(n_tf).alias("tf")))
-
-    both = F.concat(entries(F.col(grams), 0, 1), entries(F.array_distinct(grams), 1, 0))
-    return df.select(*by, F.inline(both)).groupBy(*by, "gram").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
-
-
 def first_code_points(col: str) -> F.Column:
     """A bucket monotone in code-point order: the first two code points of the string."""
     second = F.coalesce(F.ascii(F.substring(col, 2, 1)), F.lit(0)).cast("long")
@@ -99,18 +83,6 @@ def idf_value(n_docs, df_col):
     return F.log((F.lit(n_docs) + 1.0) / (df_col + 1.0)) + 1.0
 
 
-def tfidf_long(df: DataFrame, vocab_idf: DataFrame) -> DataFrame:
-    """``request_id, index, gram, value``: L2-normalised count * idf over vocabulary grams.
-
-    ``df`` carries ``grams``; those outside the vocabulary go before anything is counted.
-    """
-    vocabulary = broadcast_small(vocab_idf.select("gram", "index", "idf"))
-    found = df.select("request_id", F.explode("grams").alias("gram")).join(vocabulary, "gram")
-    raw = found.groupBy("request_id", "index", "gram", "idf").agg((F.count(F.lit(1)) * F.col("idf")).alias("_raw"))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("request_id")))
-    return raw.select("request_id", "index", "gram", (F.col("_raw") / norm).alias("value"))
-
-
 def method_categories(df: DataFrame) -> list[str]:
     """Distinct prepared methods, sorted by code point (one row per method reaches the driver)."""
     return sorted(r["method"] for r in df.select("method").distinct().collect())

@@ -23,6 +23,7 @@ from reqsift.operators.explain import top_coefficients as top_coefs
 from reqsift.operators.explain import top_coefficients_by_direction as top_by_direction
 from reqsift.operators.features import request_features as features_of
 from reqsift.operators.features import with_features
+from reqsift.operators.gram_counts import gram_stats, spread, tfidf_long
 from reqsift.operators.training import ALL_TRAIN, count_grams, fit_logistic, fit_vocabularies, fold_fits, score_with, training_rows
 from reqsift.plans import detector as det
 from reqsift.session import cut_lineage, run_folder
@@ -320,8 +321,8 @@ def word_ngrams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vocabulary(prepared, max_features):
-    rows = vz.with_grams(prepared.select("request_id", "raw_request"))
-    vocab = cut_lineage(vz.select_vocabulary(vz.gram_stats(rows), 10, max_features))
+    rows = spread(prepared.select("request_id", "raw_request"))
+    vocab = cut_lineage(vz.select_vocabulary(gram_stats(rows), 10, max_features))
     if vocab.isEmpty():
         raise ValueError("the n-gram vocabulary is empty")
     return vocab
@@ -336,7 +337,7 @@ def ngram_vocabulary_uncapped(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _prepared_and_idf(spark, folder):
-    prepared = cut_lineage(_prepared(spark, folder))
+    prepared = cut_lineage(_prepared(spark, folder).select("request_id", "method", "raw_request"))
     return prepared, _vocabulary(prepared, 300).withColumn("idf", vz.idf_value(prepared.count(), F.col("df")))
 
 
@@ -346,7 +347,7 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     prepared, vocab = _prepared_and_idf(spark, folder)
-    return vz.tfidf_long(vz.with_grams(prepared.select("request_id", "raw_request")), vocab)
+    return tfidf_long(prepared, vocab)
 
 
 def method_one_hot(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,7 +366,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The design matrix in long form (TF-IDF block, then method block), fitted on all prepared rows."""
     prepared, vocab = _prepared_and_idf(spark, folder)
     m = vocab.count()
-    tfidf = vz.tfidf_long(vz.with_grams(prepared.select("request_id", "raw_request")), vocab).select(
+    tfidf = tfidf_long(prepared, vocab).select(
         "request_id", F.col("index").alias("position"), F.concat(F.lit("tfidf__"), "gram").alias("feature"), "value"
     )
     methods = vz.one_hot_long(prepared, vz.method_categories(prepared), offset=m).select(
