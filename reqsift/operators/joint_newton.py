@@ -29,6 +29,8 @@ from reqsift.operators.gram_counts import sparse_counts
 DENSE_COLUMNS = 384
 WHOLE_HESSIAN = 1_024  # up to so many columns, all of them are dense
 BLOCK_ROWS = 2_048
+STEP_GAIN = 0.01
+LEFT_GAIN = 1e-9  # of the objective: steps that could gain less are not taken
 
 BLOCK_SCHEMA = "fold binary, y binary, method binary, sizes binary, grams binary, counts binary, numeric binary"
 
@@ -236,8 +238,10 @@ class _State:
         return self.beta if self.step is None else self.beta + self.length * self.step
 
 
-def minimise(rows: Rows, wanted: list[tuple[int, float]], penalty: str = "l2", max_iter: int = 60, tol: float = 1e-7) -> list[np.ndarray]:
-    """The coefficients that minimise the objective, for each (fit, C) of ``wanted``.
+def minimise(
+    rows: Rows, wanted: list[tuple[int, float]], penalty: str = "l2", start: np.ndarray | None = None, max_iter: int = 60, tol: float = 1e-7
+) -> list[np.ndarray]:
+    """The coefficients that minimise the objective, for each (fit, C) of ``wanted``, sought from ``start`` (0 if None).
 
     Steps that don't lower an objective are halved. Raises ``ValueError`` for another penalty, or for
     "l1" with more than ``WHOLE_HESSIAN`` columns, and ``RuntimeError`` if a fit does not converge in ``max_iter`` passes.
@@ -248,7 +252,7 @@ def minimise(rows: Rows, wanted: list[tuple[int, float]], penalty: str = "l2", m
     if penalty == "l1" and size > rows.width:
         raise ValueError(f"the l1 penalty takes at most {WHOLE_HESSIAN} columns; set max_features")
     cost = (lambda b: 0.5 * b @ b) if penalty == "l2" else (lambda b: np.abs(b).sum())
-    states = {k: _State(fit, c, np.zeros(size)) for k, (fit, c) in enumerate(wanted)}
+    states = {k: _State(fit, c, np.zeros(size) if start is None else start) for k, (fit, c) in enumerate(wanted)}
     running = dict(states)
     for _ in range(max_iter):
         tried = {k: s.tried() for k, s in running.items()}
@@ -257,6 +261,8 @@ def minimise(rows: Rows, wanted: list[tuple[int, float]], penalty: str = "l2", m
             s = running[k]
             value = cost(tried[k]) + s.c * loss
             small = s.step is not None and np.abs(s.length * s.step).max() <= tol * max(1.0, np.abs(s.beta).max())
+            # Where columns are nearly alike, l1 coefficients may still shift when nothing is left to gain.
+            small = small or penalty == "l1" and 0 <= s.value - value <= 1e-8 * abs(value)
             if value <= s.value + 1e-12 * abs(value):
                 s.beta, s.value = tried[k], value
                 s.gradient, s.diagonal, s.hessian = s.c * gradient, s.c * diagonal, s.c * hessian
@@ -298,10 +304,10 @@ def _solve(rows: Rows, states: dict[int, _State], max_steps: int = 200) -> None:
         size[k] = left[k] @ along[k]
         if len(dense) == len(rows.place):
             s.step = along.pop(k)
-    # The nearer the minimum, the more exactly its steps are worked out.
-    enough = {k: min(0.1, np.sqrt(size[k] / max(1.0, s.value))) ** 2 * size[k] for k, s in states.items()}
+    # Twice what is left to gain, about, is the size of the start; a step need not be exact to win most of it.
+    enough = {k: max(STEP_GAIN * size[k], LEFT_GAIN * s.value) for k, s in states.items()}
     for _ in range(max_steps):
-        along = {k: v for k, v in along.items() if size[k] > max(enough[k], 1e-30)}
+        along = {k: v for k, v in along.items() if size[k] > enough[k]}
         if not along:
             return
         for k, curved in rows.curvature({k: (states[k].fit, states[k].beta, v) for k, v in along.items()}).items():
@@ -315,31 +321,43 @@ def _solve(rows: Rows, states: dict[int, _State], max_steps: int = 200) -> None:
             along[k], size[k] = ahead + new / size[k] * v, new
 
 
-def _l1_target(s: _State, sweeps: int = 1_000) -> np.ndarray:
-    """The minimum of the quadratic model around ``s.beta`` plus the l1 penalty, by coordinate descent.
+def _l1_target(s: _State, tol: float = 1e-7) -> np.ndarray:
+    """The minimum of the quadratic model around ``s.beta`` plus the l1 penalty.
 
-    Between sweeps over all coefficients, only those that are not 0 are worked on.
+    Overlapping grams are nearly alike, which holds up coordinate descent. So the signs of the coefficients are
+    searched instead: with the signs given, the non-zero coefficients solve a linear system; a
+    coefficient that would change its sign on the way stops at 0 if that is lower.
     """
-    out, slope = s.beta.copy(), s.gradient.copy()
-    steep = np.maximum(np.diag(s.hessian), 1e-12)
-
-    def sweep(places: np.ndarray) -> float:
-        most = 0.0
-        for j in places:
-            free = out[j] - slope[j] / steep[j]
-            value = np.sign(free) * (abs(free) - 1 / steep[j]) if abs(free) * steep[j] > 1 else 0.0
-            change = value - out[j]
-            if change:
-                out[j] = value
-                np.add(slope, change * s.hessian[j], out=slope)
-                most = max(most, abs(change))
-        return most
-
-    for _ in range(sweeps):
-        near = 1e-8 * max(1.0, np.abs(out).max())
-        if sweep(np.arange(len(out))) <= near:
-            break
-        for _ in range(sweeps):
-            if sweep(np.flatnonzero(out)) <= near:
+    hessian, x = s.hessian, s.beta.copy()
+    constant = s.gradient - hessian @ x
+    ridge = 1e-10 * max(1.0, np.diag(hessian).max())
+
+    def cost(v: np.ndarray) -> float:
+        return 0.5 * v @ (hessian @ v) + constant @ v + np.abs(v).sum()
+
+    signs, spent = np.sign(x), np.zeros(len(x), dtype=bool)
+    for _ in range(20 * len(x)):
+        slope = hessian @ x + constant
+        active = np.flatnonzero(signs)
+        if not len(active) or np.abs(slope[active] + signs[active]).max() <= tol * max(1.0, np.abs(constant).max()):
+            steepest = np.argmax(np.where((signs == 0) & ~spent, np.abs(slope), 0.0))
+            if signs[steepest] or spent[steepest] or abs(slope[steepest]) <= 1 + tol * max(1.0, np.abs(constant).max()):
                 break
-    return out
+            signs[steepest], spent[steepest] = -np.sign(slope[steepest]), True
+            active = np.flatnonzero(signs)
+        goal = np.zeros(len(x))
+        within = hessian[np.ix_(active, active)] + ridge * np.eye(len(active))
+        goal[active] = np.linalg.solve(within, -(constant + signs)[active])
+        crossing = active[(x[active] != 0) & (np.sign(goal[active]) != np.sign(x[active]))]
+        ways = [goal]
+        for share in np.unique(x[crossing] / (x[crossing] - goal[crossing])):
+            way = x + share * (goal - x)
+            way[crossing[np.isclose(x[crossing] / (x[crossing] - goal[crossing]), share)]] = 0.0
+            ways.append(way)
+        best = min(ways, key=cost)
+        if cost(best) < cost(x):
+            x, spent = best, np.zeros(len(x), dtype=bool)
+        elif not spent.any():
+            break
+        signs = np.sign(x)  # without a gain, the next steepest coefficient has its turn
+    return x

@@ -248,9 +248,9 @@ class SharedRows:
         scale[self._places(ff)] = own
         return FitSpace(scale, (fit.weights.get(0, 1.0), fit.weights.get(1, 1.0)), None if fold == ALL_TRAIN else fold)
 
-    def fit(self, wanted: list[tuple[int, float]], penalty: str = "l2") -> list[np.ndarray]:
+    def fit(self, wanted: list[tuple[int, float]], penalty: str = "l2", start: np.ndarray | None = None) -> list[np.ndarray]:
         """Coefficients over the shared columns for each (fold left out, C)."""
-        return minimise(self.rows, [(self.order.index(f), c) for f, c in wanted], penalty)
+        return minimise(self.rows, [(self.order.index(f), c) for f, c in wanted], penalty, start)
 
     def coefficients(self, fold: int, beta: np.ndarray) -> np.ndarray:
         """``beta`` in the order of the fit's own vectors, the intercept last."""
@@ -265,10 +265,11 @@ class GridSearch:
     c_values: tuple
     shared: SharedRows
     penalty: str
+    betas: dict[float, np.ndarray]  # per C, the mean coefficients of its folds
 
     def refit(self, c: float) -> np.ndarray:
-        """Coefficients of the fit on all training rows."""
-        return self.shared.coefficients(ALL_TRAIN, self.shared.fit([(ALL_TRAIN, c)], self.penalty)[0])
+        """Coefficients of the fit on all training rows, sought from the mean of the folds' fits."""
+        return self.shared.coefficients(ALL_TRAIN, self.shared.fit([(ALL_TRAIN, c)], self.penalty, self.betas[c])[0])
 
 
 def grid_search(
@@ -294,7 +295,8 @@ def grid_search(
     metrics = cut_lineage(grid_metrics(cut_lineage(named), ["c", "fold", "part"]))
     t2 = time.perf_counter()
     timings = [(c, f, (t1 - t0) / len(wanted), (t2 - t1) / len(wanted)) for f, c in wanted]
-    return GridSearch(metrics, timings, fits, grid, shared, penalty)
+    means = {c: np.mean([beta for (_, own), beta in zip(wanted, betas) if own == c], axis=0) for c in grid}
+    return GridSearch(metrics, timings, fits, grid, shared, penalty, means)
 
 
 def grid_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
