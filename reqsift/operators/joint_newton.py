@@ -30,7 +30,7 @@ DENSE_COLUMNS = 384
 WHOLE_HESSIAN = 1_024  # up to so many columns, all of them are dense
 BLOCK_ROWS = 2_048
 STEP_GAIN = 0.01
-LEFT_GAIN = 1e-9  # of the objective: steps that could gain less are not taken
+LEFT_GAIN = 1e-11  # of the objective: conjugate gradients do not go on for less
 
 BLOCK_SCHEMA = "fold binary, y binary, method binary, sizes binary, grams binary, counts binary, numeric binary"
 

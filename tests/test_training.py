@@ -118,6 +118,7 @@ def test_shared_fits_equal_single_fits(requests, monkeypatch, lexical, dense):
     """Also with few dense columns, where conjugate gradients find the steps."""
     monkeypatch.setattr(joint_newton, "WHOLE_HESSIAN", dense)
     monkeypatch.setattr(joint_newton, "DENSE_COLUMNS", dense)
+    monkeypatch.setattr(joint_newton, "LEFT_GAIN", 1e-14)  # as exact as the single fits
     _, df = requests
     fits = fold_fits(df, [0, 1, 2], lexical=lexical, max_features=20)
     shared, counted = SharedRows(df, fits), count_grams(df, fits)
