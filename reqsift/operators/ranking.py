@@ -1,7 +1,7 @@
 """Exact ranks and running sums without a single-partition window.
 
-A window ordered over a whole group puts that group in one task: a label may
-hold a third of all rows, a model version all of its scores. Instead rows carry
+A window ordered over a whole group puts that group in one task: a model
+version may hold a third of all scores. Instead rows carry
 a ``bucket`` that is monotone in the sort order. Per-bucket totals form a small
 table whose prefix sums give every bucket its offset; the window then runs
 inside each (group, bucket), which keeps every task small.
@@ -18,22 +18,6 @@ from pyspark.sql import functions as F
 from reqsift.session import broadcast_small
 
 
-def hash_key(seed: int, purpose: str, id_col: str = "request_id") -> Column:
-    """A seeded pseudo-random sort key that does not depend on partitioning."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), F.col(id_col).cast("string")))
-
-
-def hex_digits_for(n_rows: int, target_per_bucket: int = 20_000, max_digits: int = 5) -> int:
-    """How many leading hex digits of an md5 key to bucket by, for ``n_rows`` rows."""
-    if n_rows <= target_per_bucket:
-        return 1
-    return max(1, min(max_digits, math.ceil(math.log(n_rows / target_per_bucket, 16))))
-
-
-def hash_bucket(key: Column, digits: int) -> Column:
-    return F.conv(F.substring(key, 1, digits), 16, 10).cast("int")
-
-
 def value_bucket(df: DataFrame, value: str, buckets: int = 1024, out: str = "_bucket") -> DataFrame:
     """Add a bucket that never decreases along the number ``value``.
 

@@ -1,20 +1,22 @@
 """Exact-size sampling: stratified subsample, holdout split, k folds, raw sample.
 
 Sizes are decided on the driver from the per-label counts (one small
-aggregate); membership is decided on the executors by each row's rank within
-its label under a seeded hash order (see :mod:`reqsift.operators.ranking`). The
-result does not depend on how the input is partitioned.
+aggregate); a row is in if its seeded hash lies below the cut that gives its label
+this size (see :mod:`reqsift.operators.selection`). The result does not depend on
+how the input is partitioned. Request ids must be distinct.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reqsift.operators.ranking import hash_bucket, hash_key, hex_digits_for, ordered_scan
+from reqsift.operators.selection import key_cuts, order_key, with_part
+from reqsift.session import cut_lineage
 
 
 def label_counts(df: DataFrame, label: str = "y") -> dict[int, int]:
@@ -44,59 +46,40 @@ def test_rows(n: int, test_size: float) -> int:
     return math.ceil(Fraction(str(test_size)) * n)
 
 
-def _ranked(df: DataFrame, seed: int, purpose: str, label: str, n_rows: int) -> DataFrame:
-    digits = hex_digits_for(n_rows)
-    keyed = df.withColumn("_key", hash_key(seed, purpose)).withColumn("_bucket", hash_bucket(F.col("_key"), digits))
-    return ordered_scan(keyed, [label], "_bucket", [F.col("_key"), F.col("request_id")], rank="_rank")
-
-
-def _quota_col(quotas: dict, label: str = "y"):
-    expr = F.lit(0)
-    for c, q in quotas.items():
-        expr = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(expr)
-    return expr
+def _keys(df: DataFrame, group: Column, key: Column) -> DataFrame:
+    """Two short columns of ``df``, computed once: all that finding the cuts reads."""
+    return cut_lineage(df.select(group.alias("group"), key.alias("key")))
 
 
 def stratified_subsample(df: DataFrame, sample_size: int, seed: int = 42, stratify: bool = True, label: str = "y") -> DataFrame:
     """Exactly ``sample_size`` rows (all rows if fewer), keeping each label's share."""
-    counts = label_counts(df, label)
-    n = sum(counts.values())
-    if n <= sample_size:
+    key = order_key(seed, "subsample")
+    keys = _keys(df, F.col(label) if stratify else F.lit(0), key)
+    counts = label_counts(keys, "group")
+    if sum(counts.values()) <= sample_size:
         return df
-    if stratify:
-        quotas = allocate(counts, sample_size)
-        ranked = _ranked(df, seed, "subsample", label, n)
-        return ranked.filter(F.col("_rank") < _quota_col(quotas, label)).select(*df.columns)
-    return df.orderBy(hash_key(seed, "subsample"), "request_id").limit(sample_size)
+    cuts = key_cuts(keys, {c: [n] for c, n in allocate(counts, sample_size).items()})
+    grouped = df.withColumns({"_group": F.col(label) if stratify else F.lit(0), "_key": key})
+    return with_part(grouped, "_group", "_key", cuts, "_part").filter(F.col("_part") == 0).select(*df.columns)
 
 
 def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, stratify: bool = True, label: str = "y") -> DataFrame:
-    """Add ``split`` ('train' or 'test') and ``train_order`` (rank in training order).
+    """Add ``split`` ('train' or 'test') and ``train_order``, a key whose order is the training order.
 
     ``n_test = ceil(test_size * n)``; each label's train share is allocated with
     :func:`allocate`. A label with one row cannot be stratified and is an error.
     """
-    counts = label_counts(df, label)
+    key = order_key(seed, "split")
+    group = F.col(label) if stratify else F.lit(0)
+    keys = _keys(df, group, key)
+    counts = label_counts(keys, "group")
     n = sum(counts.values())
-    n_train = n - test_rows(n, test_size)
-    if stratify:
-        singles = [c for c, k in counts.items() if k < 2]
-        if singles:
-            raise ValueError(f"labels {singles} have a single row; a stratified split needs at least two")
-        quotas = allocate(counts, n_train)
-        ranked = _ranked(df, seed, "split", label, n)
-        train = F.col("_rank") < _quota_col(quotas, label)
-    else:
-        whole = _ranked(df.withColumn("_all", F.lit(0)), seed, "split", "_all", n)
-        whole = whole.withColumn("_place", F.col("_rank")).select(*df.columns, "_place")
-        ranked = _ranked(whole, seed, "split", label, n)  # folds need the rank within a label in either mode
-        train = F.col("_place") < F.lit(n_train)
-    return ranked.select(
-        *df.columns,
-        F.when(train, "train").otherwise("test").alias("split"),
-        F.col("_key").alias("train_order"),
-        F.col("_rank").alias("label_rank"),
-    )
+    singles = [c for c, k in counts.items() if k < 2]
+    if stratify and singles:
+        raise ValueError(f"labels {singles} have a single row; a stratified split needs at least two")
+    cuts = key_cuts(keys, {c: [k] for c, k in allocate(counts, n - test_rows(n, test_size)).items()})
+    dealt = with_part(df.withColumns({"_group": group, "train_order": key}), "_group", "train_order", cuts, "_part")
+    return dealt.select(*df.columns, F.when(F.col("_part") == 0, "train").otherwise("test").alias("split"), "train_order")
 
 
 def fold_sizes(counts_in_order: list[tuple[int, int]], k: int) -> dict[int, list[int]]:
@@ -126,21 +109,51 @@ def stratified_kfold(split: DataFrame, k: int = 5, label: str = "y") -> DataFram
     label first seen in training order first.
     """
     train = split.filter(F.col("split") == "train")
-    counts = label_counts(train, label)
-    first = train.agg(F.min(F.struct("train_order", "request_id", label)).alias("m")).collect()[0]["m"]
-    if first is None:
-        return train.select("request_id", label, F.lit(None).cast("int").alias("fold"))
-    seen_first = first[label]
+    keys = _keys(train, F.col(label), F.col("train_order"))
+    counts = label_counts(keys, "group")
+    if not counts:
+        return train.withColumn("fold", F.lit(None).cast("int"))
+    seen_first = keys.agg(F.min_by("group", "key").alias("label")).first()["label"]
     ordered = [(seen_first, counts[seen_first])] + sorted((c, v) for c, v in counts.items() if c != seen_first)
-    sizes = fold_sizes(ordered, k)
-    ends = {c: [sum(s[: i + 1]) for i in range(k)] for c, s in sizes.items()}
-    ends_col = F.create_map(*[x for c, e in ends.items() for x in (F.lit(c), F.array(*[F.lit(v) for v in e]))])
-    fold = F.expr("size(filter(_ends, e -> e <= label_rank))")
-    return (
-        train.withColumn("_ends", F.element_at(ends_col, F.col(label)))
-        .withColumn("fold", fold.cast("int"))
-        .drop("_ends")
-    )
+    ends = {c: list(accumulate(sizes))[:-1] for c, sizes in fold_sizes(ordered, k).items()}
+    return with_part(train, label, "train_order", key_cuts(keys, ends), "fold")
+
+
+def groups_to_take(kinds: dict[tuple[int, int], int], share: float) -> dict[tuple[int, int], int]:
+    """How many groups of each kind make up ``share`` of either label's rows.
+
+    A kind is a group's number of rows with label 0 and 1, and ``kinds`` says how
+    many such groups there are. Rounding leaves some rows over or short; the next
+    kinds make up for them, groups of both labels first and small groups last.
+    """
+    taken, due = {}, [0.0, 0.0]
+    for kind in sorted(kinds, key=lambda k: (0 in k, -sum(k), k)):
+        exact = share * kinds[kind]
+        owed = sum(d * n for d, n in zip(due, kind)) / sum(n * n for n in kind)
+        taken[kind] = min(max(round(exact + owed), 0), kinds[kind])
+        due = [d + (exact - taken[kind]) * n for d, n in zip(due, kind)]
+    return taken
+
+
+def deal_twins(df: DataFrame, shares: list[float], seed: int = 42, label: str = "y") -> DataFrame:
+    """Deal rows of label 0 or 1 into parts 0, 1, ... of the given ``shares``, equal requests always into the same one.
+
+    Requests are equal, or twins, if method and text are the same, whatever their
+    labels. Each part holds its share of either label's rows but for about the size of the
+    largest group of twins. Adds the column ``part``.
+    """
+    twins = order_key(seed, "twins", "method", "raw_request")
+    sizes = df.groupBy(twins.alias("key")).agg(*[F.count_if(F.col(label) == c).alias(f"n{c}") for c in (0, 1)])
+    groups = cut_lineage(sizes.select(F.concat_ws(":", "n0", "n1").alias("group"), "key"))
+    left = {tuple(map(int, kind.split(":"))): n for kind, n in label_counts(groups, "group").items()}
+    ends: dict[str, list[int]] = {f"{a}:{b}": [] for a, b in left}
+    for i in range(len(shares) - 1):
+        for kind, n in groups_to_take(left, shares[i] / sum(shares[i:])).items():
+            end = ends["{}:{}".format(*kind)]
+            end.append(n + (end[-1] if end else 0))
+            left[kind] -= n
+    parts = with_part(groups, "group", "key", key_cuts(groups, ends)).select(F.col("key").alias("_twins"), "part")
+    return df.withColumn("_twins", twins).join(parts, "_twins").select(*df.columns, "part")
 
 
 def sample_rows(raw: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
@@ -149,7 +162,7 @@ def sample_rows(raw: DataFrame, n: int = 10_000, seed: int = 42) -> DataFrame:
     Identical copies of a request share a key, so either copy may be drawn;
     the top-n is a ``TakeOrderedAndProject`` that keeps n rows per partition.
     """
-    return raw.orderBy(hash_key(seed, "sample"), "request_id").limit(n)
+    return raw.orderBy(order_key(seed, "sample"), "request_id").limit(n)
 
 
 def split_summary(split: DataFrame, seed: int = 42, label: str = "y") -> DataFrame:
