@@ -125,6 +125,38 @@ def roc_auc_approx(scored: DataFrame, by: list[str], points: int = 1000) -> Data
     return roc_auc(sketch.select(*by, F.inline("_q")), by).withColumnRenamed("roc_auc", "roc_auc_approx")
 
 
+def best_thresholds(scored: DataFrame, by: list[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Per group, the score from which on flagging a request gives the highest F1, and what it gives there.
+
+    Every score of the group is tried. If several reach the same F1, the highest is
+    taken, which flags the fewest requests. ``default_f1`` is the F1 of ``pred``'s fixed rule, a score above 0.5.
+    """
+    points = _score_points(scored.filter(~F.isnan("score")), by, buckets)
+    sums = {"pos_below": F.col("pos"), "neg_below": F.col("neg")}
+    scanned = ordered_scan(points, by, "_bucket", [F.col("score")], sums=sums, rank=None)
+    above = F.col("score") > 0.5
+    totals = points.groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"), F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+    )
+
+    def f1(tp: Column, alerts: Column) -> Column:
+        return _safe_div(2 * tp, alerts + F.col("P"))
+
+    tp = F.col("P") - F.col("pos_below")
+    alerts = tp + F.col("N") - F.col("neg_below")
+    tried = scanned.join(broadcast_small(totals), by).select(
+        *by,
+        F.struct(
+            f1(tp, alerts).alias("f1"), F.col("score").alias("threshold"), alerts.alias("alerts"),
+            _safe_div(tp, alerts).alias("precision"), _safe_div(tp, F.col("P")).alias("recall"),
+            f1(F.col("tp"), F.col("tp") + F.col("fp")).alias("default_f1"),
+        ).alias("_t"),
+    )
+    best = tried.groupBy(*by).agg(F.max("_t").alias("_t"))
+    return best.select(*by, *[f"_t.{c}" for c in ("threshold", "alerts", "precision", "recall", "f1", "default_f1")])
+
+
 def _label_pred_grid(groups: DataFrame, by: list[str]) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(a).alias("y"), F.lit(b).alias("pred")) for a in (0, 1) for b in (0, 1)])
     return groups.select(*by, F.explode(cells).alias("_c")).select(*by, "_c.y", "_c.pred")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reqsift.operators.evaluation import predict
+
 
 def coefficient_table(spark: SparkSession, names: list[str], coefficients, classes=(0, 1), attack_label: int = 1) -> DataFrame:
     """``position, feature, coefficient, abs_coefficient`` for every design position.
@@ -60,3 +64,27 @@ def top_coefficients_by_direction(top: DataFrame, k: int = 15) -> DataFrame:
         F.initcap("direction").alias("direction_label"),
         F.row_number().over(order).cast("int").alias("position"),
     )
+
+
+def explain_alerts(model: PipelineModel, names: list[str], requests: DataFrame) -> DataFrame:
+    """What each feature added to the score of every request that ``model`` takes for an attack.
+
+    One row per request and non-zero feature: its ``contribution`` (value times
+    coefficient, so above 0 it speaks for an attack), its ``rank`` from the highest
+    contribution down, and the request's ``score``. A request's contributions and the
+    model's intercept sum to the log-odds of its score. ``names`` are the model's features by position.
+    """
+    classifier = model.stages[-1]
+    weights = [(i, name, float(classifier.coefficients[i])) for i, name in enumerate(names)]  # the intercept's place follows them
+    known = F.broadcast(requests.sparkSession.createDataFrame(weights, "position int, feature string, coefficient double"))  # as long as the model
+    scored = model.transform(requests).select(
+        "request_id", vector_to_array("_probability")[1].alias("score"), F.unwrap_udt(classifier.getFeaturesCol()).alias("v")
+    )
+    places = F.coalesce("v.indices", F.sequence(F.lit(0), F.size("v.values") - 1))  # a dense vector lists no positions
+    entries = scored.filter(predict(F.col("score")) == 1).select(
+        "request_id", "score", F.inline(F.arrays_zip(places.alias("position"), F.col("v.values").alias("value")))
+    ).toDF("request_id", "score", "position", "value")
+    parts = entries.filter(F.col("value") != 0).join(known, "position")
+    parts = parts.withColumn("contribution", F.col("value") * F.col("coefficient"))
+    order = Window.partitionBy("request_id").orderBy(F.desc("contribution"), "feature")
+    return parts.select("request_id", F.row_number().over(order).cast("int").alias("rank"), "feature", "contribution", "score")

@@ -69,6 +69,38 @@ def gram_stats(rows: DataFrame, by: str | None = None, ngram_range: tuple[int, i
     return own.groupBy(*keys, "gram").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf"))
 
 
+def gram_sightings(rows: DataFrame, at: str, ngram_range: tuple[int, int] = (3, 5)) -> DataFrame:
+    """Per gram: ``requests``, how many hold it, and ``first_seen_at``, the earliest timestamp ``at`` among them."""
+    texts = rows.select(F.unix_micros(F.col(at).cast("timestamp")).alias("_at"), F.lower("raw_request").alias("_text"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests: Counter = Counter()
+        first: dict[str, int] = {}
+
+        def sums() -> pa.RecordBatch:
+            columns = [pa.array(list(requests), pa.string()), pa.array(list(requests.values()), pa.int64()), pa.array([first[g] for g in requests], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["gram", "requests", "first"])
+
+        for batch in batches:
+            for when, text in zip(batch.column("_at").to_pylist(), batch.column("_text").to_pylist()):
+                grams = set(grams_of(text, ngram_range))
+                requests.update(grams)
+                first.update((g, when) for g in grams if when < first.get(g, when + 1))
+            if len(requests) > MOST_ENTRIES:
+                yield sums()
+                requests, first = Counter(), {}
+        yield sums()
+
+    own = texts.mapInArrow(count, "gram string, requests long, first long")
+    return own.groupBy("gram").agg(F.sum("requests").alias("requests"), F.timestamp_micros(F.min("first")).alias("first_seen_at"))
+
+
+def new_patterns(live: DataFrame, known: DataFrame, at: str, min_requests: int = 10) -> DataFrame:
+    """:func:`gram_sightings` of the grams that at least ``min_requests`` ``live`` requests hold and no ``known`` one."""
+    spreading = gram_sightings(spread(live), at).filter(F.col("requests") >= min_requests)
+    return spreading.join(gram_stats(spread(known)).select("gram"), "gram", "left_anti")
+
+
 def sparse_counts(texts: list[str], number: dict[str, int], ngram_range: tuple[int, int] = (3, 5)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many numbered grams each lower-cased text holds; and, one text after another, which, and how often."""
     found = [Counter(map(number.get, grams_of(t, ngram_range))) for t in texts]

@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -299,6 +300,18 @@ def grid_search(
     return GridSearch(metrics, timings, fits, grid, shared, penalty, means)
 
 
+def out_of_fold_scores(rows: DataFrame, c: float) -> DataFrame:
+    """``request_id, y, fold, score, pred`` of every row, from a detector fitted on the other folds alone."""
+    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
+    fits = fold_fits(rows, folds)
+    shared = SharedRows(rows, fits)
+    scored = []
+    for fold, beta in zip(folds, shared.fit([(f, c) for f in folds])):
+        model = detector_model(fits[fold].features, as_mllib_model(shared.coefficients(fold, beta)))
+        scored.append(score_with(model, rows.filter(F.col("fold") == fold), keep=("request_id", "y", "fold")))
+    return reduce(DataFrame.unionByName, scored)
+
+
 def grid_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
     """Long form ``*by, metric, value`` for accuracy, f1 and roc_auc."""
     bm = binary_metrics(scored, by)

@@ -24,7 +24,7 @@ from reqsift.operators.explain import coefficient_table, top_coefficients, top_c
 from reqsift.operators.features import with_features
 from reqsift.operators.newton import as_mllib_model
 from reqsift.operators.prepare import label_and_split, prepare_requests, prepared_columns, quarantine
-from reqsift.operators.sampling import sample_rows, split_summary, stratified_kfold, stratified_subsample, train_test_split
+from reqsift.operators.sampling import deal_twins, sample_rows, split_summary, stratified_kfold, stratified_subsample, train_test_split
 from reqsift.operators.training import (
     ALL_TRAIN,
     MAX_FEATURES,
@@ -89,18 +89,26 @@ class DetectorRun:
     model_path: str
 
 
-def training_folds(raw: DataFrame, sample_size: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The prepared log split into train and test rows, and its train rows dealt into folds."""
+def training_folds(raw: DataFrame, sample_size: int | None = None, grouped: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The prepared log split into train and test rows, and its train rows dealt into folds.
+
+    With ``grouped``, requests with equal method and text share a part and a fold, and only labels 0 and 1 are kept.
+    """
     prepared = cut_lineage(prepare_requests(raw))
     if sample_size is not None:
         prepared = cut_lineage(stratified_subsample(prepared, sample_size, SEED))
+    if grouped:
+        shares = [TEST_SHARE, *[(1 - TEST_SHARE) / FOLDS] * FOLDS]
+        dealt = deal_twins(prepared.filter(F.col("y").isin(0, 1)), shares, SEED)
+        dealt = cut_lineage(dealt.withColumn("split", F.when(F.col("part") == 0, "test").otherwise("train")))
+        return dealt.drop("part"), dealt.filter(F.col("part") > 0).withColumn("fold", F.col("part") - 1)
     split = cut_lineage(train_test_split(prepared, TEST_SHARE, SEED))
     return split, cut_lineage(stratified_kfold(split, FOLDS))
 
 
 def train_detector(
     raw: DataFrame, out: str, balanced: bool = True, lexical: bool = False, sample_size: int | None = None,
-    max_features: int | None = MAX_FEATURES, penalty: str = "l2",
+    max_features: int | None = MAX_FEATURES, penalty: str = "l2", grouped: bool = False,
 ) -> DetectorRun:
     """Split, grid-search with k-fold cross-validation, refit the best C on all
     training rows and save the model.
@@ -108,11 +116,11 @@ def train_detector(
     ``balanced`` weighs both classes alike; ``lexical`` adds the lexical features to
     the grams; ``sample_size`` first draws so many prepared rows; ``max_features`` bounds
     the vocabulary (None: every gram that is frequent enough); ``penalty`` is "l2", or "l1" to keep
-    only the features that the detector needs. Writes the split
+    only the features that the detector needs; ``grouped`` keeps equal requests on one side of the split. Writes the split
     summary, grid results, best parameters, the model folder and its coefficients.
     """
     spark = raw.sparkSession
-    split, folded = training_folds(raw, sample_size)
+    split, folded = training_folds(raw, sample_size, grouped)
     write_json_document(split_summary(split, SEED), os.path.join(out, "split_summary.json"))
     search = grid_search(training_rows(folded), balanced=balanced, lexical=lexical, max_features=max_features, penalty=penalty)
     cv = cv_results(search, spark)
@@ -182,6 +190,29 @@ def evaluate_detector(run: DetectorRun, out: str, top_k: int = 25, chart_top_k:
     return report.select("accuracy", "precision", "recall", "f1", "roc_auc")
 
 
+def holdout_with_leaks(run: DetectorRun, name: str, out: str) -> DataFrame:
+    """One row for the split ``name``: its sizes, how many test requests also stand in the training rows, and the holdout metrics.
+
+    Writes the split summary and the evaluation as JSON under ``out``.
+    """
+    rows = run.split.filter(F.col("y").isin(0, 1))
+    write_json_document(split_summary(rows, SEED), os.path.join(out, f"{name}_split.json"))
+    twins = rows.groupBy("method", "raw_request").agg(
+        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test")
+    )
+    sizes = twins.agg(
+        F.sum("train").alias("train_size"), F.sum("test").alias("test_size"),
+        F.sum(F.when(F.col("train") > 0, F.col("test")).otherwise(0)).alias("twins_in_train"),
+    ).withColumn("split", F.lit(name))
+    report = ev.evaluation_report(cut_lineage(score_requests(run).withColumn("split", F.lit(name))), ["split"])
+    path = os.path.join(out, f"{name}_evaluation.json")
+    write_json_document(report, path)
+    metrics = read_json_document(run.split.sparkSession, path, report.schema)
+    return sizes.join(metrics, "split").select(
+        "split", "train_size", "test_size", "twins_in_train", "accuracy", "precision", "recall", "f1", "roc_auc"
+    )
+
+
 def write_evaluation(scored: DataFrame, requests: DataFrame, by: list[str], out: str) -> DataFrame:
     """Write every evaluation table of ``scored`` under ``out``; returns the reports as read from their JSON document.
 

@@ -19,12 +19,13 @@ from reqsift.operators import profiling as pr
 from reqsift.operators import prepare as prep
 from reqsift.operators import sampling as smp
 from reqsift.operators import vectorize as vz
+from reqsift.operators.explain import explain_alerts
 from reqsift.operators.explain import top_coefficients as top_coefs
 from reqsift.operators.explain import top_coefficients_by_direction as top_by_direction
 from reqsift.operators.features import request_features as features_of
 from reqsift.operators.features import with_features
-from reqsift.operators.gram_counts import gram_stats, spread, tfidf_long
-from reqsift.operators.training import ALL_TRAIN, count_grams, fit_logistic, fit_vocabularies, fold_fits, score_with, training_rows
+from reqsift.operators.gram_counts import gram_stats, new_patterns, spread, tfidf_long
+from reqsift.operators.training import ALL_TRAIN, count_grams, fit_logistic, fit_vocabularies, fold_fits, out_of_fold_scores, score_with, training_rows
 from reqsift.plans import detector as det
 from reqsift.session import cut_lineage, run_folder
 from reqsift.sources.csv import read_csv, write_csv
@@ -255,6 +256,11 @@ def compare_deployed_models(spark: SparkSession, folder: str) -> DataFrame:
     return ev.paired_outcomes(_scored(spark, folder))
 
 
+def tune_alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert threshold at which each deployed model does best on its logged scores."""
+    return ev.best_thresholds(_scored(spark, folder), BY_VERSION)
+
+
 def misclassified_review(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of every model version with their cleaned request text; written as two CSVs."""
     scored = cut_lineage(_scored(spark, folder))
@@ -455,6 +461,24 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(run.best_c, run.best_score)], "best_c double, best_score double")
 
 
+def leakage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout metrics of the usual split beside those of a split that keeps equal requests together."""
+    out = run_folder(spark, "leakage_report")
+    plain = det.holdout_with_leaks(det.fitted_run(spark, folder), "plain", out)
+    return plain.unionByName(det.holdout_with_leaks(det.fitted_run(spark, folder, grouped=True), "grouped", out))
+
+
+def find_label_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled request scored by a detector that has seen neither it nor its equals; suspects are written with their text."""
+    prepared = cut_lineage(_prepared(spark, folder).filter(F.col("y").isin(0, 1)))
+    dealt = smp.deal_twins(prepared, [1 / det.FOLDS] * det.FOLDS, det.SEED).withColumnRenamed("part", "fold")
+    scores = out_of_fold_scores(cut_lineage(training_rows(dealt)), det.fitted_run(spark, folder).best_c)
+    judged = cut_lineage(scores.select("request_id", F.col("y").cast("int"), "fold", "score", (F.col("pred") != F.col("y")).alias("suspect")))
+    review = judged.filter("suspect").join(prepared.drop("y"), "request_id")
+    write_table(review, os.path.join(run_folder(spark, "find_label_errors"), "suspects"))
+    return judged
+
+
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return det.score_requests(det.fitted_run(spark, folder)).select("request_id", "y", "score", "pred")
 
@@ -546,6 +570,19 @@ def live_attack_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(sessions.filter(F.col("flagged") > 0), os.path.join(run_folder(spark, "live_attack_sessions"), "sessions"))
 
 
+def explain_live_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which parts of each suspected attack in production traffic raised or lowered its score, written as a table."""
+    run = det.fitted_run(spark, folder)
+    parts = explain_alerts(PipelineModel.load(run.model_path), run.features.feature_names, live_requests_prepared(spark, folder))
+    return write_table(parts, os.path.join(run_folder(spark, "explain_live_alerts"), "explanations"))
+
+
+def new_live_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Text patterns that spread in production traffic but never occurred in the labelled log."""
+    live = _distinct_requests(spark, folder, "live_requests", "logged_at")
+    return new_patterns(live, _distinct_requests(spark, folder, "http_requests"), "logged_at")
+
+
 def live_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each lexical feature of production traffic has moved from the labelled log."""
     log, live = (with_features(_distinct_requests(spark, folder, t)) for t in ("http_requests", "live_requests"))
