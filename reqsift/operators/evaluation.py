@@ -10,6 +10,10 @@ distinct scores never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +29,12 @@ def predict(score: Column, threshold: float = 0.5) -> Column:
     return F.when(score > F.lit(threshold), 1).otherwise(0)
 
 
+def request_labels(requests: DataFrame) -> DataFrame:
+    """``request_id, y`` of every request with a 0/1 label."""
+    labelled = with_label(requests.select("request_id", "classification").dropDuplicates(["request_id"]))
+    return labelled.filter(F.col("y").isin(0, 1)).select("request_id", "y")
+
+
 def scored_set(scores: DataFrame, requests: DataFrame) -> DataFrame:
     """Logged scores joined to request labels: ``model_version, request_id, y, score, pred``.
 
@@ -38,12 +48,7 @@ def scored_set(scores: DataFrame, requests: DataFrame) -> DataFrame:
         .repartition("request_id")
         .dropDuplicates(["request_id", "model_version"])
     )
-    labels = (
-        with_label(requests.select("request_id", "classification").dropDuplicates(["request_id"]))
-        .filter(F.col("y").isin(0, 1))
-        .select("request_id", "y")
-    )
-    joined = distinct_scores.join(labels, "request_id")
+    joined = distinct_scores.join(request_labels(requests), "request_id")
     return joined.select("model_version", "request_id", "y", "score", predict(F.col("score")).alias("pred"))
 
 
@@ -157,6 +162,63 @@ def best_thresholds(scored: DataFrame, by: list[str], buckets: int = SCORE_BUCKE
     return best.select(*by, *[f"_t.{c}" for c in ("threshold", "alerts", "precision", "recall", "f1", "default_f1")])
 
 
+def hourly_points(scored: DataFrame) -> DataFrame:
+    """``model_version, hour, score, pos, neg``: labels counted per distinct score and hour. Points of separate rows can be added up."""
+    return scored.groupBy("model_version", "hour", F.col("score").cast("double").alias("score")).agg(
+        F.sum("y").cast("long").alias("pos"), F.sum(1 - F.col("y")).cast("long").alias("neg")
+    )
+
+
+def _pairs_won(tie: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Per hour, how many pairs of a positive and a negative with a lower ``value`` it adds; equal values count ``tie``."""
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        _, value = np.unique(frame["value"], return_inverse=True)
+        pos, neg = np.zeros((2, value.max() + 1))
+        out, before = [], 0.0
+        for hour, at in sorted(frame.groupby("hour").indices.items()):
+            new_pos, new_neg = frame["pos"].to_numpy()[at], frame["neg"].to_numpy()[at]
+            np.add.at(pos, value[at], new_pos)
+            np.add.at(neg, value[at], new_neg)
+            won = float(pos @ (np.cumsum(neg) - (1 - tie) * neg))
+            out.append((frame["model_version"].iloc[0], frame["_bucket"].iloc[0], hour, new_pos.sum(), new_neg.sum(), won - before))
+            before = won
+        return pd.DataFrame(out, columns=["model_version", "_bucket", "hour", "pos", "neg", "won"])
+
+    return count
+
+
+def evaluation_history(points: DataFrame, since: int | None = None, buckets: int = SCORE_BUCKETS) -> DataFrame:
+    """Metrics of each ``model_version`` over all its rows up to the end of each ``hour`` in which it has some.
+
+    ``points`` are those of :func:`hourly_points`; with ``since``, only hours from there on
+    are worked out, and all earlier ones are first added up. The ROC AUC is exact and null while
+    there is only one label. Scores are cut into buckets; pairs within a bucket are
+    counted bucket by bucket, pairs across buckets from the buckets' totals alone.
+    """
+    hour = F.col("hour") if since is None else F.greatest("hour", F.lit(since - 1))
+    merged = points.groupBy("model_version", hour.cast("long").alias("hour"), "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    merged = cut_lineage(value_bucket(cut_lineage(merged), "score", buckets))
+    schema = "model_version string, _bucket int, hour long, pos long, neg long, won double"
+    within = cut_lineage(merged.withColumnRenamed("score", "value").groupBy("model_version", "_bucket").applyInPandas(_pairs_won(0.5), schema))
+    across = within.withColumn("value", F.col("_bucket")).groupBy("model_version").applyInPandas(_pairs_won(0.0), schema)
+    won = within.unionByName(across).groupBy("model_version", "hour").agg(F.sum("won").alias("won"))
+    above = F.col("score") > 0.5
+    counts = merged.groupBy("model_version", "hour").agg(
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("tp"), F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(above, 0).otherwise(F.col("pos"))).alias("fn"), F.sum(F.when(above, 0).otherwise(F.col("neg"))).alias("tn"),
+    )
+    until = Window.partitionBy("model_version").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)  # one row an hour
+    cells = ("tp", "fp", "fn", "tn", "won")
+    so_far = counts.join(won, ["model_version", "hour"]).select("model_version", "hour", *[F.sum(c).over(until).alias(c) for c in cells])
+    so_far = so_far.withColumn("rows", F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
+    pairs = (F.col("tp") + F.col("fn")).cast("double") * (F.col("fp") + F.col("tn"))
+    so_far = so_far.withColumn("roc_auc", F.when(pairs > 0, F.col("won") / pairs))
+    metrics = metrics_from_counts(so_far, ["model_version", "hour", "roc_auc"])
+    columns = ["model_version", "hour", "rows", "accuracy", "precision", "recall", "f1", "roc_auc"]
+    return metrics.select(*columns) if since is None else metrics.filter(F.col("hour") >= since).select(*columns)
+
+
 def _label_pred_grid(groups: DataFrame, by: list[str]) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(a).alias("y"), F.lit(b).alias("pred")) for a in (0, 1) for b in (0, 1)])
     return groups.select(*by, F.explode(cells).alias("_c")).select(*by, "_c.y", "_c.pred")

@@ -126,3 +126,48 @@ def test_score_drift_counts_each_known_score_once(spark):
     out = ev.score_drift(spark.createDataFrame(scores, "model_version string, request_id long, score double"), logged)
     got = {(r["model_version"], str(r["capture_day"])): tuple(r)[2:] for r in out.collect()}
     assert got == {("v1", "2026-02-01"): (2, 0.625, 0.5), ("v2", "2026-02-02"): (1, 0.25, 0.0)}
+
+
+def test_best_thresholds_match_trying_every_score(spark):
+    rng = random.Random(17)
+    rows = [("a", int(rng.random() < 0.4), round(rng.random(), 2)) for _ in range(500)]
+    rows += [("b", 1, 0.9), ("b", 1, 0.4), ("b", 0, 0.3), ("b", 0, 0.1), ("c", 0, 0.2), ("c", 0, 0.7), ("a", 1, float("nan"))]
+    got = {r["g"]: r for r in ev.best_thresholds(_scored(spark, rows), ["g"], buckets=8).collect()}
+
+    def f1(own, flagged):
+        tp = sum(y for y, _ in flagged)
+        return 2 * tp / (len(flagged) + sum(y for y, _ in own)) if flagged or any(y for y, _ in own) else 0.0
+
+    for g in ("a", "b", "c"):
+        own = [(y, s) for v, y, s in rows if v == g and s == s]
+        best, threshold = max((f1(own, [r for r in own if r[1] >= t]), t) for t in {s for _, s in own})
+        assert (got[g]["f1"], got[g]["threshold"]) == (best, threshold)
+        assert got[g]["alerts"] == sum(s >= threshold for _, s in own)
+        assert got[g]["default_f1"] == f1(own, [r for r in own if r[1] > 0.5]) <= best
+    assert got["b"]["threshold"] == 0.4 and got["c"]["threshold"] == 0.7 and got["c"]["f1"] == 0.0
+
+
+def _history_by_counting(rows):
+    """For each version and hour, the metrics of every row scored until then."""
+    out = {}
+    for v, h in {(v, h) for v, h, _, _ in rows}:
+        own = [(y, s) for w, hour, y, s in rows if w == v and hour <= h]
+        pos, neg = [s for y, s in own if y], [s for y, s in own if not y]
+        right = sum((s > 0.5) == bool(y) for y, s in own)
+        out[v, h] = (len(own), right / len(own), _pairwise_auc(pos, neg) if pos and neg else None)
+    return out
+
+
+@pytest.mark.parametrize("since", [None, 4])
+def test_evaluation_history_covers_all_hours_until_each(spark, since):
+    rng = random.Random(23)
+    rows = [(v, rng.randrange(9), int(rng.random() < 0.4), round(rng.random(), 1)) for v in ("m1", "m2") for _ in range(150)]
+    rows += [("m3", 2, 1, 0.5), ("m3", 5, 0, 0.5)]
+    scored = spark.createDataFrame(rows, "model_version string, hour long, y int, score double")
+    got = ev.evaluation_history(ev.hourly_points(scored), since, buckets=4).collect()
+    expected = {k: v for k, v in _history_by_counting(rows).items() if since is None or k[1] >= since}
+    assert {(r["model_version"], r["hour"]) for r in got} == expected.keys()
+    for r in got:
+        n, accuracy, auc = expected[r["model_version"], r["hour"]]
+        assert (r["rows"], r["accuracy"]) == (n, pytest.approx(accuracy))
+        assert r["roc_auc"] == (None if auc is None else pytest.approx(auc, abs=1e-12))
