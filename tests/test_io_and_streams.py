@@ -1,8 +1,11 @@
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from reqsift.operators.evaluation import evaluation_history, hourly_points
 from reqsift.operators.explain import coefficient_table, top_coefficients, top_coefficients_by_direction
 from reqsift.operators.vectorize import idf_value
 from reqsift.plans.ingest import ingest_request_csv
@@ -112,3 +115,30 @@ def test_ingest_splits_files_without_line_breaks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(tuple(r) for r in got) == [(i, f"/{i}", i % 2) for i in range(5000)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_evaluation_history_is_the_same_for_any_batches(spark, scratch, files):
+    """Scores made up for the test; the last file repeats the first and brings one late score."""
+    rng = random.Random(2)
+    rows = [(i, f"v{i % 2}", 1_772_323_200 + 600 * i, round(rng.random(), 1)) for i in range(60)]
+    rows[7] = (*rows[7][:3], None)
+    deliveries = [rows[:20], rows[20:40], rows[40:], [*rows[:20], (100, "v0", rows[5][2], 0.9)]]
+    frames = [
+        spark.createDataFrame(d, "request_id long, model_version string, at long, score double").select(
+            "request_id", "model_version", F.timestamp_seconds("at").alias("scored_at"), "score"
+        )
+        for d in deliveries
+    ]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(101)], "request_id long, y int")
+    source, out, checkpoint = (os.path.join(scratch, n) for n in ("source", "out", "checkpoint"))
+    for half in (frames[:2], frames[2:]):
+        for frame in half:
+            frame.coalesce(1).write.mode("append").parquet(source)
+        jobs.run_to_end(jobs.evaluation_history_stream(spark, source, frames[0].schema, labels, out, checkpoint, files))
+    got = {(r["model_version"], int(r["scored_hour"].timestamp()) // 3600): tuple(r)[2:] for r in jobs.read_evaluation_history(spark, out).collect()}
+    whole = frames[2].union(frames[1]).union(frames[3]).filter("score is not null").join(labels, "request_id")
+    points = hourly_points(whole.withColumn("hour", F.floor(F.unix_timestamp("scored_at") / 3600)))
+    expected = {(r["model_version"], r["hour"]): tuple(r)[2:] for r in evaluation_history(points).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == pytest.approx(expected[k]) for k in got)
