@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators.features import request_features, with_features
+from reqsift.operators.gram_counts import new_patterns
 from reqsift.operators.profiling import feature_drift
 from reqsift.operators.vectorize import grams_column
 
@@ -119,3 +120,21 @@ def test_feature_drift_is_the_largest_gap_between_shares(spark):
         assert (got[name]["log_mean"], got[name]["live_mean"]) == pytest.approx((sum(a) / len(a), sum(b) / len(b)))
     empty = feature_drift(log, live.limit(0)).first()
     assert empty["live_mean"] is None and empty["distance"] is None and empty["log_mean"] is not None
+
+
+def test_new_patterns_are_spreading_and_unknown(spark):
+    """Requests made up for the test; case is ignored, accents are not."""
+    live = [(i, 1_000_000 * (50 - i), "/Shop?q=café" if i % 2 else "/x y") for i in range(24)] + [(99, 5, "/rare")]
+    known = [(1, "/SHOP?q=cafe"), (2, "/x")]
+    live_rows = spark.createDataFrame(live, "request_id long, us long, raw_request string").withColumn("at", F.timestamp_micros("us"))
+    known_rows = spark.createDataFrame(known, "request_id long, raw_request string")
+    holds, first = Counter(), {}
+    for _, us, text in live:
+        for g in set(char_wb(text)):
+            holds[g] += 1
+            first[g] = min(us, first.get(g, us))
+    old = {g for _, text in known for g in char_wb(text)}
+    expected = {g: (n, first[g]) for g, n in holds.items() if n >= 10 and g not in old}
+    got = new_patterns(live_rows, known_rows, "at").select("gram", "requests", F.unix_micros("first_seen_at").alias("us")).collect()
+    assert {r["gram"]: (r["requests"], r["us"]) for r in got} == expected and "fé " in expected
+    assert {r["gram"] for r in new_patterns(live_rows, known_rows.limit(0), "at").collect()} == {g for g, n in holds.items() if n >= 10}

@@ -8,8 +8,21 @@ from pyspark.ml.linalg import Vectors
 from reference_python import char_wb
 
 from reqsift.operators import joint_newton
+from reqsift.operators.explain import explain_alerts
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
-from reqsift.operators.training import ALL_TRAIN, SharedRows, best_c, count_grams, fit_logistic, fold_fits, grid_search, score_with, weights_for
+from reqsift.operators.training import (
+    ALL_TRAIN,
+    SharedRows,
+    best_c,
+    count_grams,
+    detector_model,
+    fit_logistic,
+    fold_fits,
+    grid_search,
+    out_of_fold_scores,
+    score_with,
+    weights_for,
+)
 from reqsift.operators.vectorize import feature_pipeline
 from pyspark.sql import functions as F
 
@@ -160,3 +173,33 @@ def test_grid_search_tells_attacks_apart(requests):
     search = grid_search(requests[1], c_values=(0.1, 1.0))
     assert search.metrics.count() == 2 * 3 * 2 * 3
     assert best_c(search)[1] > 0.85
+
+
+def test_explanations_sum_to_the_score(requests):
+    _, df = requests
+    fits = fold_fits(df, [], max_features=30)
+    shared = SharedRows(df, fits)
+    beta = shared.coefficients(ALL_TRAIN, shared.fit([(ALL_TRAIN, 10.0)])[0])
+    features = fits[ALL_TRAIN].features
+    model = detector_model(features, as_mllib_model(beta))
+    alerts = {r["request_id"]: r["score"] for r in score_with(model, df).collect() if r["pred"] == 1}
+    parts = {}
+    for r in explain_alerts(model, features.feature_names, df).orderBy("request_id", "rank").collect():
+        parts.setdefault(r["request_id"], []).append(r)
+    assert parts.keys() == alerts.keys() and alerts
+    for i, own in parts.items():
+        assert [r["rank"] for r in own] == list(range(1, len(own) + 1))
+        assert own == sorted(own, key=lambda r: (-r["contribution"], r["feature"]))
+        total = sum(r["contribution"] for r in own) + beta[-1]
+        assert math.log(alerts[i] / (1 - alerts[i])) == pytest.approx(total)
+
+
+def test_out_of_fold_scores_come_from_the_other_folds(requests):
+    _, df = requests
+    got = {r["request_id"]: r for r in out_of_fold_scores(df, 1.0).collect()}
+    fits = fold_fits(df, [0, 1, 2])
+    vectors = count_grams(df, fits).vectors(fits[1].features)
+    lr, _ = fit_logistic(vectors.where("fold != 1"), 1.0, fits[1].weights)
+    expected = score_with(lr, vectors.where("fold = 1")).collect()
+    assert len(got) == 240 and expected
+    assert all(got[r["request_id"]]["score"] == pytest.approx(r["score"], abs=1e-3) and got[r["request_id"]]["fold"] == 1 for r in expected)
