@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reqsift.llm import url_filter
 from reqsift.llm.fingerprints import fingerprint, likeness
 from reqsift.llm.language import fit_languages, language_of
 from reqsift.llm.mixing import OTHER, leaf_budgets, mix_sources
@@ -237,3 +238,22 @@ def test_longest_rule_decides_and_hosts_are_cut_out(spark):
     assert got[0] == ("a.example.net", "/en/x", "example.net/en/", "allow")
     assert got[1] == ("example.net", "/de", "net/", "block") and got[2] == ("other.net", "/", "net/", "block")
     assert got[3][:3] == got[4][:3] == ("", "", None) and got[5][:3] == ("x.org", "", None)
+
+
+def test_url_models_learn_from_every_ruled_url(spark, monkeypatch):
+    """Addresses made up for the test."""
+    rules = [Rule("block", "net", "/"), Rule("allow", "org", "/")]
+    urls = [f"http://s{i}.net/x" for i in range(40)] + [f"http://s{i}.org/x" for i in range(40)]
+    learned = []
+    fit = url_filter.fit_url_models
+    monkeypatch.setattr(url_filter, "fit_url_models", lambda counted: learned.append(counted) or fit(counted))
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://s1.com/x"])), "page_id long, url string")
+    judge_urls(pages, rules).collect()
+    ends = [c.where("gram like '%$'").agg(F.sum("yes"), F.sum("no")).first() for c in learned]
+    assert tuple(ends[-1]) == (40, 40)  # every URL has one end
+    assert tuple(map(sum, zip(*ends[:-1]))) == (40, 40)  # each half is scored by the other
+
+
+def test_middle_scores_weigh_every_url(spark):
+    rows = [(True, 0.5)] * 3 + [(True, 2.0)] * 2 + [(False, -1.0), (False, -3.0)]
+    assert url_filter.middle_scores(spark.createDataFrame(rows, "accepted boolean, score double")) == {True: 0.5, False: -2.0}
