@@ -10,7 +10,7 @@ from reqsift.functions.lexical import FEATURE_NAMES
 from reqsift.operators.features import request_features, with_features
 from reqsift.operators.gram_counts import new_patterns
 from reqsift.operators.profiling import feature_drift
-from reqsift.operators.vectorize import grams_column
+from reqsift.operators.vectorize import gram_counts, grams_column
 
 from reference_python import char, char_wb, features, word
 
@@ -138,3 +138,21 @@ def test_new_patterns_are_spreading_and_unknown(spark):
     got = new_patterns(live_rows, known_rows, "at").select("gram", "requests", F.unix_micros("first_seen_at").alias("us")).collect()
     assert {r["gram"]: (r["requests"], r["us"]) for r in got} == expected and "fé " in expected
     assert {r["gram"] for r in new_patterns(live_rows, known_rows.limit(0), "at").collect()} == {g for g, n in holds.items() if n >= 10}
+
+
+# Made-up requests: odd spaces and characters, and one with more different characters than fit the number of a gram.
+GRAM_TEXTS = ["", "a", "Ab", "  x\t\ty  İé\U0001F600 ", "/q?a=%27" * 40, "one two THREE two one two three x four_5", "".join(map(chr, range(0x3400, 0x9FFF))) * 2]
+
+
+def check_gram_rows(spark, analyzer, reference):
+    df = spark.createDataFrame(list(enumerate(GRAM_TEXTS)), "request_id long, raw_request string")
+    out = gram_counts(df, analyzer)
+    assert "Aggregate" not in out._jdf.queryExecution().toString()  # a request's grams are counted in place
+    lowered = {r["request_id"]: r["t"] for r in df.select("request_id", F.lower("raw_request").alias("t")).collect()}
+    expected = {(i, g): n for i, t in lowered.items() for g, n in Counter(reference(t)).items()}
+    rows = out.collect()
+    assert len(rows) == len(expected) and {(r["request_id"], r["gram"]): r["count"] for r in rows} == expected
+
+
+def test_grams_within_words_are_counted_in_place(spark):
+    check_gram_rows(spark, "char_wb", char_wb)
