@@ -156,3 +156,7 @@ def check_gram_rows(spark, analyzer, reference):
 
 def test_grams_within_words_are_counted_in_place(spark):
     check_gram_rows(spark, "char_wb", char_wb)
+
+
+def test_grams_across_spaces_are_counted_in_place(spark):
+    check_gram_rows(spark, "char", char)
