@@ -144,8 +144,8 @@ def test_new_patterns_are_spreading_and_unknown(spark):
 GRAM_TEXTS = ["", "a", "Ab", "  x\t\ty  İé\U0001F600 ", "/q?a=%27" * 40, "one two THREE two one two three x four_5", "".join(map(chr, range(0x3400, 0x9FFF))) * 2]
 
 
-def check_gram_rows(spark, analyzer, reference):
-    df = spark.createDataFrame(list(enumerate(GRAM_TEXTS)), "request_id long, raw_request string")
+def check_gram_rows(spark, analyzer, reference, texts=GRAM_TEXTS):
+    df = spark.createDataFrame(list(enumerate(texts)), "request_id long, raw_request string")
     out = gram_counts(df, analyzer)
     assert "Aggregate" not in out._jdf.queryExecution().toString()  # a request's grams are counted in place
     lowered = {r["request_id"]: r["t"] for r in df.select("request_id", F.lower("raw_request").alias("t")).collect()}
@@ -160,3 +160,7 @@ def test_grams_within_words_are_counted_in_place(spark):
 
 def test_grams_across_spaces_are_counted_in_place(spark):
     check_gram_rows(spark, "char", char)
+
+
+def test_word_grams_are_counted_in_place(spark):
+    check_gram_rows(spark, "word", word, GRAM_TEXTS[:-1])  # what counts as a letter in the last depends on the Unicode version
