@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from reference_python import char_wb
 
-from reqsift.operators import joint_newton
+from reqsift.operators import joint_newton, training
 from reqsift.operators.explain import explain_alerts
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
 from reqsift.operators.training import (
@@ -203,3 +203,12 @@ def test_out_of_fold_scores_come_from_the_other_folds(requests):
     expected = score_with(lr, vectors.where("fold = 1")).collect()
     assert len(got) == 240 and expected
     assert all(got[r["request_id"]]["score"] == pytest.approx(r["score"], abs=1e-3) and got[r["request_id"]]["fold"] == 1 for r in expected)
+
+
+def test_fits_without_a_fold_start_from_the_fit_on_all_rows(requests, monkeypatch):
+    _, df = requests
+    seen, minimise = [], training.minimise
+    monkeypatch.setattr(training, "minimise", lambda rows, wanted, penalty="l2", starts=None: seen.append(starts) or minimise(rows, wanted, penalty, starts))
+    shared = SharedRows(df, fold_fits(df, [0, 1, 2], max_features=20))
+    shared.fit([(0, 1.0), (1, 1.0)])
+    assert seen[0] is None and all(s is shared.whole[1.0, "l2"] for s in seen[1])
