@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from reference_python import char_wb
 
-from reqsift.operators import joint_newton, training
+from reqsift.operators import gram_counts, joint_newton, training
+from reqsift.operators.evaluation import binary_metrics, roc_auc
 from reqsift.operators.explain import explain_alerts
 from reqsift.operators.newton import as_mllib_model, design_arrays, newton_logistic
 from reqsift.operators.training import (
@@ -175,6 +176,40 @@ def test_grid_search_tells_attacks_apart(requests):
     assert best_c(search)[1] > 0.85
 
 
+def test_grid_metrics_are_those_of_all_scores(spark, requests):
+    """Each fold's metrics are the ones that the general operators find from the single scores, ties included."""
+    _, df = requests
+    fits = fold_fits(df, [0, 1, 2], max_features=20)
+    shared = SharedRows(df, fits)
+    wanted = [(0, 0.1), (2, 10.0)]
+    packed = shared.rows.scores([(shared.order.index(f), b) for (f, _), b in zip(wanted, shared.fit(wanted))])
+    found = {(r["c"], r["fold"], r["part"], r["metric"]): r["value"] for r in training.grid_metrics(packed, wanted).collect()}
+    single = []
+    for r in packed.collect():
+        pairs = zip(np.frombuffer(r["scores"]).tolist(), np.frombuffer(r["labels"], dtype=np.uint8).tolist())
+        single += [(r["model"], "test" if r["held_out"] else "train", s, y, int(s > 0.5)) for s, y in pairs]
+    assert len(single) == 2 * 240 and len({s[2] for s in single}) < 2 * 240
+    scored = spark.createDataFrame(single, "model int, part string, score double, y int, pred int")
+    by = ["model", "part"]
+    for r in binary_metrics(scored, by).join(roc_auc(scored, by), by).collect():
+        fold, c = wanted[r["model"]]
+        for metric in ("accuracy", "f1", "roc_auc"):
+            assert found.pop((c, fold, r["part"], metric)) == pytest.approx(r[metric], abs=1e-12)
+    assert not found
+
+
+def test_grams_of_a_vocabulary_are_found_in_texts(monkeypatch):
+    texts = ["", " ", "a bc", "union  select union", "caf\u00e9 \U0001f600x union"]
+    number = {" un": 3, "union": 0, "ion ": 1, " a ": 2, "\U0001f600x ": 5, "zzz": 4}
+    for table in (1_000_000, 0):
+        monkeypatch.setattr(gram_counts, "STEP_TABLE", table)
+        sizes, grams, counts = gram_counts.GramFinder(number).count(texts)
+        found = iter(zip(grams.tolist(), counts.tolist()))
+        for text, size in zip(texts, sizes):
+            expected = Counter(number[g] for g in char_wb(text) if g in number)
+            assert dict(next(found) for _ in range(size)) == expected
+
+
 def test_explanations_sum_to_the_score(requests):
     _, df = requests
     fits = fold_fits(df, [], max_features=30)
