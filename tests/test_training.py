@@ -247,3 +247,20 @@ def test_fits_without_a_fold_start_from_the_fit_on_all_rows(requests, monkeypatc
     shared = SharedRows(df, fold_fits(df, [0, 1, 2], max_features=20))
     shared.fit([(0, 1.0), (1, 1.0)])
     assert seen[0] is None and all(s is shared.whole[1.0, "l2"] for s in seen[1])
+
+
+def test_statistics_of_a_fit_leave_out_its_fold(spark):
+    texts = ["/a?x=1 /a?x=1", "/a?x=2", "/b", "/a?x=1&y=3"] * 12
+    rows = spark.createDataFrame([(i, t, i % 5 % 3) for i, t in enumerate(texts)], "request_id long, raw_request string, fold int")
+    found = {(r["fit"], r["gram"]): (r["df"], r["tf"]) for r in training.fit_statistics(rows, [0, 1, 2]).collect()}
+    counted = [(i % 5 % 3, Counter(char_wb(t))) for i, t in enumerate(texts)]
+    frequent = {g for _, c in counted for g in c if sum(g in other for _, other in counted) >= training.MIN_DF}
+    for fit in (0, 1, 2, ALL_TRAIN):
+        own = [c for fold, c in counted if fold != fit]
+        assert {g: n for (f, g), n in found.items() if f == fit} == {g: (sum(g in c for c in own), sum(c[g] for c in own)) for g in frequent}
+
+
+def test_gram_sums_leave_a_task_once_for_all_folds(spark):
+    rows = spark.createDataFrame([(i, "/same?q=1", i % 5) for i in range(50)], "request_id long, raw_request string, fold int")
+    plan = training.fit_statistics(rows, [0, 1, 2, 3, 4])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
