@@ -25,6 +25,8 @@ from reqsift.operators.training import (
     weights_for,
 )
 from reqsift.operators.vectorize import feature_pipeline
+from reqsift.plans import detector
+from reqsift.session import cut_lineage
 from pyspark.sql import functions as F
 
 
@@ -264,3 +266,21 @@ def test_gram_sums_leave_a_task_once_for_all_folds(spark):
     rows = spark.createDataFrame([(i, "/same?q=1", i % 5) for i in range(50)], "request_id long, raw_request string, fold int")
     plan = training.fit_statistics(rows, [0, 1, 2, 3, 4])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_searches_from_one_place_share_a_hessian(requests):
+    _, df = requests
+    rows = SharedRows(df, fold_fits(df, [])).rows
+    start = np.zeros(len(rows.place))
+    found = rows.slopes({0: (0, start, True), 1: (0, start.copy(), True), 2: (0, start + 0.1, True), 3: (0, start, False)})
+    assert found[0][2] is found[1][2] and found[3][2] is None
+    assert not np.allclose(found[0][2], found[2][2])
+
+
+def test_texts_are_stored_once_for_split_and_folds(spark, monkeypatch):
+    rows = [(i, "GET", f"/shop?id={i}", None, str(i % 2), i) for i in range(200)]
+    raw = spark.createDataFrame(rows, "request_id long, method string, url string, content string, classification string, received_at long")
+    stored = []
+    monkeypatch.setattr(detector, "cut_lineage", lambda df: stored.append(df.columns) or cut_lineage(df))
+    split, folded = detector.training_folds(raw)
+    assert len(stored) == 1 and split.count() == 200 and folded.count() == 160
