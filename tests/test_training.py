@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from reference_python import char_wb
 
@@ -212,6 +213,17 @@ def test_grams_of_a_vocabulary_are_found_in_texts(monkeypatch):
             assert dict(next(found) for _ in range(size)) == expected
 
 
+@pytest.mark.parametrize("lexical", [False, True])
+def test_scores_need_no_list_of_every_gram(requests, lexical):
+    _, df = requests
+    features = fold_fits(df, [], lexical=lexical)[ALL_TRAIN].features
+    model = detector_model(features, as_mllib_model(np.linspace(-3, 3, len(features.feature_names) + 1)))
+    scores = score_with(model, df)
+    assert "regexp_extract_all" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    expected = model.transform(df).select("request_id", vector_to_array("_probability")[1].alias("score"))
+    assert scores.select("request_id", "score").orderBy("request_id").collect() == expected.orderBy("request_id").collect()
+
+
 def test_explanations_sum_to_the_score(requests):
     _, df = requests
     fits = fold_fits(df, [], max_features=30)
